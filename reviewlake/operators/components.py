@@ -1,0 +1,68 @@
+"""Connected components by randomised contraction.
+
+See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each pass
+merges every node into a neighbour, which shrinks the graph by a constant factor whatever its shape.
+A chain therefore takes a logarithmic number of passes, each cheaper than the one before.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlake.scratch import Stored, materialize, store
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to ``nodes`` the ``component``, named after its smallest node, and its ``size``.
+
+    ``nodes`` has a unique bigint ``node``. ``edges`` has ``src`` and ``dst``; their direction,
+    repeats and loops do not matter.
+    """
+    merges = []
+    graph = _store_graph(edges)
+    while not graph.rows.isEmpty():
+        leaders = _choose_leaders(graph.rows, seed=len(merges))
+        merges.append(leaders)
+        contracted = _store_graph(_follow(_follow(graph.rows, "src", leaders), "dst", leaders))
+        graph.release()
+        graph = contracted
+
+    members = nodes.withColumn("_root", F.col("node"))
+    if merges:
+        # Later passes have fewer nodes, so composing backwards joins each table only once.
+        roots = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
+        members = materialize(_follow(members, "_root", roots))
+    summary = members.groupBy("_root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return members.join(materialize(summary), "_root").drop("_root")
+
+
+def _store_graph(edges: DataFrame) -> Stored:
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return store(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Point each node at the lowest hash around it, then follow those pointers twice more."""
+    src_wins = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
+    offers = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"),
+        F.when(src_wins, F.col("src")).otherwise(F.col("dst")).alias("leader"),
+    )
+    best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+    pointers = store(offers.groupBy("node").agg(best))
+    one_hop = pointers.rows
+    leaders = materialize(_follow(_follow(one_hop, "leader", one_hop), "leader", one_hop))
+    pointers.release()
+    return leaders
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    followed = rows.join(lookup, column, "left")
+    return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
