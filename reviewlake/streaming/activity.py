@@ -115,7 +115,8 @@ class LiveTipPairs:
         """
         keys, fortnight = ["user_id", "business_id"], 2 * PAIRING_SECONDS
         tip_seconds, review_seconds = clock_seconds("tip_time"), clock_seconds("review_time")
-        earliest = F.floor((tip_seconds - PAIRING_SECONDS) / fortnight)
+        # Were this nullable, a batch without tips would get another state schema and fail.
+        earliest = F.coalesce(F.floor((tip_seconds - PAIRING_SECONDS) / fortnight), F.lit(0))
         time = exact_time("date")
         tips = (
             tips.select(*keys, time.alias("tip_time"), F.col("text").alias("tip_text"))

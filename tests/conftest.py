@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reviewlake.session import create_session
+from reviewlake.sources import files
 from tests import awkward
 
 
@@ -52,3 +53,20 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward.write_extracts(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def fail_next_commit(monkeypatch):
+    """A function that makes the next commit below a folder stop just before its marker."""
+    touch = files.touch
+
+    def arm(folder: str = "") -> None:
+        def touch_or_stop(spark, path: str) -> None:
+            if folder in path:
+                monkeypatch.setattr(files, "touch", touch)
+                raise InterruptedError(path)
+            touch(spark, path)
+
+        monkeypatch.setattr(files, "touch", touch_or_stop)
+
+    return arm
