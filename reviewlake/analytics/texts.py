@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import leading_day
 from reviewlake.functions.numbers import is_positive, valid_stars
-from reviewlake.functions.text import phrases, words
+from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_reviews
 from reviewlake.operators.ranking import top_k_per_group
@@ -17,6 +17,9 @@ from reviewlake.scratch import materialize
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A lexicon up to this size goes to every task, which spares shuffling all words of all texts.
+MAX_BROADCAST_WORDS = 1_000_000
+
 
 def all_texts(reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """Reviews and tips as one table, whose ``source`` tells them apart."""
@@ -36,6 +39,8 @@ def lexicon_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     That mean is the total of all word scores over the number of texts, so words are summed straight
     into their business, without regrouping them by text.
     """
+    if lexicon.count() <= MAX_BROADCAST_WORDS:
+        lexicon = F.broadcast(lexicon)
     occurrences = texts.select(
         "business_id", "source", F.posexplode_outer(words("text")).alias("position", "word")
     )
@@ -95,12 +100,13 @@ def frequent_phrases(reviews: DataFrame, min_share: float) -> DataFrame:
     """The two-word phrases that make up at least ``min_share`` of all phrases of their tone."""
     tone = F.when(is_positive(), "positive").otherwise("critical").alias("tone")
     rated = distinct_reviews(reviews.where(valid_stars().isNotNull()), tone, "text")
+    next_word = F.get("words", F.col("position") + 1)
     counts = materialize(
         rated.select("tone", words("text").alias("words"))
-        .select("tone", F.explode(phrases("words")).alias("phrase"))
-        .groupBy("tone", "phrase")
+        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        .groupBy("tone", F.concat("word", F.lit(" "), next_word).alias("phrase"))
         .agg(F.count("*").alias("approx_count"))
-    )
+    ).dropna(subset="phrase")
     two_totals = counts.groupBy("tone").agg(F.sum("approx_count").alias("n_total"))
     with_total = counts.join(F.broadcast(two_totals), "tone")
     return with_total.where(F.col("approx_count") >= F.col("n_total") * min_share)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import dates, lists
-from reviewlake.functions.hours import is_open_at, opening_periods
+from reviewlake.functions.hours import has_opening_period, is_open_at, opening_periods
 from reviewlake.lake.catalog import Catalog
 from reviewlake.operators.ranking import top_k_per_group
 
@@ -55,7 +55,7 @@ def late_openings(businesses: DataFrame, cutoff: str) -> DataFrame:
     """``(b_id, day, hours)`` for each opening period that ends later than ``HH:MM`` of its day."""
     clock = datetime.strptime(cutoff, "%H:%M")
     minutes = clock.hour * 60 + clock.minute
-    periods = businesses.select("b_id", F.inline(F.array_distinct(opening_periods("hours"))))
+    periods = businesses.select("b_id", F.inline(opening_periods("hours")))
     return periods.where(F.col("closes") > minutes).select("b_id", "day", "hours")
 
 
@@ -66,10 +66,11 @@ def visits_while_closed(businesses: DataFrame, checkins: DataFrame) -> DataFrame
     """
     minute = dates.minute_of_week("visit_time").alias("minute")
     minutes = real_visits(checkins).groupBy(F.col("business_id").alias("b_id"), minute).count()
-    schedules = businesses.select("b_id", opening_periods("hours").alias("periods"))
+    scheduled = businesses.where(has_opening_period("hours"))
+    schedules = scheduled.select("b_id", opening_periods("hours").alias("periods"))
     outside = F.when(is_open_at("periods", "minute"), 0).otherwise(F.col("count"))
     return (
-        minutes.join(schedules.where(F.size("periods") > 0), "b_id")
+        minutes.join(schedules, "b_id")
         .groupBy("b_id")
         .agg(F.sum("count").alias("n_visits"), F.sum(outside).alias("n_outside"))
     )

@@ -48,7 +48,8 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage a folder of downloaded JSON-lines files into the raw zone."""
     download = downloads.read_download(spark, args.download)
     sample_lines = None if args.all_lines else args.sample_lines
-    return staging.stage(download, RawZone(spark, args.raw), sample_lines)
+    extra_fields = {dataset: names.split(",") for dataset, names in args.keep}
+    return staging.stage(download, RawZone(spark, args.raw), sample_lines, extra_fields)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -58,19 +59,23 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     landing.require_landed(raw, list(schemas.DATASETS))
 
 
+def _build_options(args: Namespace) -> builds.BuildOptions:
+    return builds.BuildOptions(resume=args.resume, infer_schemas=args.infer_schemas)
+
+
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace and check all six lake tables."""
-    return builds.load_all(spark, args.raw, args.lake, args.resume)
+    return builds.load_all(spark, args.raw, args.lake, _build_options(args))
 
 
 def _load_activity(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace and check the tip, checkin and user tables."""
-    return builds.load_activity(spark, args.raw, args.lake, args.resume)
+    return builds.load_activity(spark, args.raw, args.lake, _build_options(args))
 
 
 def _load_businesses(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace and check the business, restaurant and review tables."""
-    return builds.load_businesses(spark, args.raw, args.lake, args.resume)
+    return builds.load_businesses(spark, args.raw, args.lake, _build_options(args))
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -143,7 +148,7 @@ def _print_reports() -> None:
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
-        formats.replace_table(result, args.output)
+        result.write.parquet(args.output, mode="overwrite" if args.overwrite else "error")
     else:
         result.show(args.rows, truncate=60)
 
@@ -160,7 +165,8 @@ def _parser() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     shared.add_argument("--conf", help="a Spark setting", **pairs)
-    shared.add_argument("--output", help="replace this Parquet table with the result")
+    shared.add_argument("--output", help="write the result to this new Parquet table")
+    shared.add_argument("--overwrite", action="store_true", help="let --output replace a table")
     shared.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
     parser = ArgumentParser(prog="reviewlake", description=__doc__)
@@ -175,7 +181,9 @@ def _parser() -> ArgumentParser:
             added.add_argument(positional)
         return added
 
-    sampling = command("stage", _stage, "download", "raw").add_mutually_exclusive_group()
+    stage = command("stage", _stage, "download", "raw")
+    stage.add_argument("--keep", help="further fields for CSV, such as tip=mobile,likes", **pairs)
+    sampling = stage.add_mutually_exclusive_group()
     sampling.add_argument("--sample-lines", type=int, default=downloads.DEFAULT_SAMPLE_LINES)
     sampling.add_argument("--all-lines", action="store_true", help="keep all reviews and users")
 
@@ -184,6 +192,7 @@ def _parser() -> ArgumentParser:
     for name, handler in loads.items():
         load = command(name, handler, "raw", "lake")
         load.add_argument("--resume", action="store_true", help="keep tables that are up to date")
+        load.add_argument("--infer-schemas", action="store_true", help="keep all JSON fields")
     command("check", _check, "lake")
 
     periods = [partitions.BY_YEAR, partitions.BY_MONTH]

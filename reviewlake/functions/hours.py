@@ -12,37 +12,34 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 _CLOCK = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]"
 _ENTRY = rf"""(['"])({"|".join(WEEKDAYS)})\1: *(['"])({_CLOCK}-{_CLOCK})\3"""
-_DAY_GROUP, _RANGE_GROUP = 2, 4
+
+
+def has_opening_period(hours: ColumnOrName) -> Column:
+    """Whether any entry is readable."""
+    return as_column(hours).rlike(_ENTRY)
 
 
 def opening_periods(hours: ColumnOrName) -> Column:
-    """The readable entries, as an array of ``(day, hours, weekday, opens, closes)``.
+    """The distinct readable entries, as an array of ``(day, hours, weekday, opens, closes)``.
 
     Entries are matched one by one, so a ``None`` or ``'closed'`` spoils no other day. ``weekday``
     is 0 for Monday. ``opens`` and ``closes`` are minutes after that day's midnight; a closing time
     at or before the opening time falls on the next day.
     """
     entries = F.regexp_extract_all(hours, F.lit(_ENTRY), 0)
-    return F.transform(F.transform(entries, _split_entry), _period)
-
-
-def _split_entry(entry: Column) -> Column:
-    numbers = F.regexp_extract_all(entry, F.lit("[0-9]+"), 0).cast("array<int>")
-    return F.struct(
-        F.regexp_extract(entry, _ENTRY, _DAY_GROUP).alias("day"),
-        F.regexp_extract(entry, _ENTRY, _RANGE_GROUP).alias("hours"),
-        numbers.alias("numbers"),
-    )
+    tokens = F.transform(entries, lambda entry: F.regexp_extract_all(entry, F.lit(r"\w+"), 0))
+    return F.transform(F.array_distinct(tokens), _period)
 
 
-def _period(entry: Column) -> Column:
-    numbers = entry["numbers"]
-    opens = numbers[0] * 60 + numbers[1]
-    closes = numbers[2] * 60 + numbers[3]
+def _period(tokens: Column) -> Column:
+    day, from_hour, from_minute, to_hour, to_minute = (tokens[index] for index in range(5))
+    opens = from_hour.cast("int") * 60 + from_minute.cast("int")
+    closes = to_hour.cast("int") * 60 + to_minute.cast("int")
+    clocks = F.concat_ws(":", from_hour, from_minute), F.concat_ws(":", to_hour, to_minute)
     return F.struct(
-        entry["day"].alias("day"),
-        entry["hours"].alias("hours"),
-        (F.find_in_set(entry["day"], F.lit(",".join(WEEKDAYS))) - 1).alias("weekday"),
+        day.alias("day"),
+        F.concat_ws("-", *clocks).alias("hours"),
+        (F.find_in_set(day, F.lit(",".join(WEEKDAYS))) - 1).alias("weekday"),
         opens.alias("opens"),
         F.when(closes <= opens, closes + MINUTES_PER_DAY).otherwise(closes).alias("closes"),
     )

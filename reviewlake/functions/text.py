@@ -1,4 +1,4 @@
-"""Words, phrases and names in free text."""
+"""Words and names in free text."""
 
 from __future__ import annotations
 
@@ -18,16 +18,6 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
-def phrases(word_list: ColumnOrName) -> Column:
-    """Every two consecutive words of an array, joined by a space."""
-    length = F.greatest(F.size(word_list) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(word_list, 1, length),
-        F.slice(word_list, 2, length),
-        lambda first, second: F.concat_ws(" ", first, second),
-    )
-
-
 def plain_name(name: ColumnOrName) -> Column:
     """A name in lower case with nothing but its letters and digits."""
     return F.regexp_replace(F.lower(name), r"[^\p{L}0-9]", "")

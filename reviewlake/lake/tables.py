@@ -37,12 +37,17 @@ def business_table(raw_business: DataFrame) -> DataFrame:
     return kept.withColumns(category_columns())
 
 
+def has_restaurant_column() -> Column:
+    """Whether one of the three category columns is exactly ``Restaurants``."""
+    return F.coalesce(F.lit(RESTAURANTS).isin(*map(F.col, CATEGORY_COLUMNS)), F.lit(False))
+
+
 def restaurant_table(businesses: DataFrame) -> DataFrame:
-    """The businesses with exactly ``Restaurants`` in one of the three category columns.
+    """The businesses whose category columns make them a restaurant.
 
     ``'Pizza, Restaurants'`` does not qualify, because of its space. `in_category` finds those too.
     """
-    return businesses.where(F.lit(RESTAURANTS).isin(*map(F.col, CATEGORY_COLUMNS)))
+    return businesses.where(has_restaurant_column())
 
 
 def in_category(businesses: DataFrame, category: str) -> DataFrame:

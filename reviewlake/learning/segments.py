@@ -18,23 +18,24 @@ COUNTERS = ("review_count", "useful", "funny", "cool", "fans")
 def assign_segments(users: DataFrame, k: int) -> DataFrame:
     """``(user_id, segment)`` from k-means, numbered from 1 for those who review least.
 
-    The counters span orders of magnitude, so their logarithms are clustered.
+    The counters span orders of magnitude, so their logarithms are clustered. Most users have the
+    same few small values, so each distinct point is trained on once, weighted by its users.
     """
-    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in COUNTERS]
-    (extent,) = users.agg(sum(F.max(value) - F.min(value) for value in logarithms)).first()
-    if not extent or k == 1:
+    point = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in COUNTERS]).alias("point")
+    features = array_to_vector(F.col("point")).alias("features")
+    weighted = materialize(users.groupBy(point).count())
+    if k == 1 or weighted.count() < 2:
         # MLlib's k-means fails without two different points.
         return users.select("user_id", F.lit(1).alias("segment"))
-    points = users.select(
-        "user_id",
-        logarithms[0].alias("activity"),
-        array_to_vector(F.array(*logarithms)).alias("features"),
-    )
-    model = KMeans(k=k, seed=SEED, maxIter=30, tol=5e-3, predictionCol="cluster").fit(points)
+    kmeans = KMeans(k=k, seed=SEED, maxIter=30, tol=5e-3, weightCol="count")
+    model = kmeans.fit(weighted.select(features, "count"))
+
+    activity = F.col("point")[0].alias("activity")
+    points = users.select("user_id", point).select("user_id", activity, features)
     assigned = materialize(model.transform(points).drop("features"))
-    clusters = assigned.groupBy("cluster").agg(F.avg("activity").alias("activity"))
-    numbers = top_k(clusters, ["activity", "cluster"], k).select("cluster", "rank")
-    numbered = assigned.join(F.broadcast(numbers), "cluster")
+    clusters = assigned.groupBy("prediction").agg(F.avg("activity").alias("activity"))
+    numbers = top_k(clusters, ["activity", "prediction"], k).select("prediction", "rank")
+    numbered = assigned.join(F.broadcast(numbers), "prediction")
     return numbered.select("user_id", F.col("rank").alias("segment"))
 
 

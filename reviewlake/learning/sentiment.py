@@ -1,56 +1,67 @@
 """Sentiment learned from the stars that come with reviews, with no word list.
 
-Texts become hashed counts of their words and two-word phrases, so "wasn't bad" is not read as
+Texts become hashed sets of their words and two-word phrases, so "wasn't bad" is not read as
 "bad", and a model has the same size whatever the vocabulary.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import leading_day
 from reviewlake.functions.numbers import NEUTRAL_STARS, clamp_stars, is_positive, valid_stars
-from reviewlake.functions.text import phrases, words
+from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_reviews
 from reviewlake.learning import DEFAULT_CUTOFF
 
-N_FEATURES = 2**17
+N_FEATURES = 2**16
 
 # Standardising would let rare phrases escape the penalty, so features are left as they are.
-_TRAINING = {"maxIter": 20, "regParam": 1e-4, "standardization": False}
+_TRAINING = {"maxIter": 10, "regParam": 1e-4, "standardization": False}
 
 
 def with_features(texts: DataFrame) -> DataFrame:
     """Add ``features`` of unit length, which makes short tips comparable with long reviews."""
-    terms = texts.withColumn("_words", words("text")).withColumn(
-        "_terms", F.concat("_words", phrases("_words"))
-    )
-    counted = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=N_FEATURES, binary=True)
-    scaled = Normalizer(inputCol="_counts", outputCol="features")
-    return scaled.transform(counted.transform(terms)).select(*texts.columns, "features")
+    split = texts.withColumn("_words", words("text"))
+    paired = NGram(n=2, inputCol="_words", outputCol="_phrases").transform(split)
+    terms = paired.withColumn("_terms", F.concat("_words", "_phrases"))
+    hashed = HashingTF(inputCol="_terms", outputCol="_seen", numFeatures=N_FEATURES, binary=True)
+    scaled = Normalizer(inputCol="_seen", outputCol="features")
+    return scaled.transform(hashed.transform(terms)).select(*texts.columns, "features")
+
+
+def _fit(estimator: Estimator, training: DataFrame, label: Column) -> Model | None:
+    """The trained model, or None without examples. Texts are turned into features only once."""
+    examples = with_features(training).select("features", label.cast("double").alias("label"))
+    examples.persist()
+    try:
+        return estimator.fit(examples) if examples.count() else None
+    finally:
+        examples.unpersist()
 
 
 def classify_texts(training: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``p_positive`` to ``texts``, learned from rows of ``text`` and valid ``stars``."""
-    if training.isEmpty():
+    model = _fit(LogisticRegression(**_TRAINING), training, is_positive())
+    if model is None:
         return texts.withColumn("p_positive", F.lit(0.5))
-    examples = with_features(training).withColumn("label", is_positive().cast("double"))
-    scored = LogisticRegression(**_TRAINING).fit(examples).transform(with_features(texts))
+    scored = model.transform(with_features(texts))
     return scored.select(*texts.columns, vector_to_array("probability")[1].alias("p_positive"))
 
 
 def rate_texts(training: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``predicted_stars`` to ``texts``, learned from rows of ``text`` and valid ``stars``."""
-    if training.isEmpty():
+    model = _fit(LinearRegression(solver="l-bfgs", **_TRAINING), training, F.col("stars"))
+    if model is None:
         return texts.withColumn("predicted_stars", F.lit(NEUTRAL_STARS))
-    regression = LinearRegression(labelCol="stars", solver="l-bfgs", **_TRAINING)
-    scored = regression.fit(with_features(training)).transform(with_features(texts))
+    scored = model.transform(with_features(texts))
     return scored.select(*texts.columns, clamp_stars("prediction").alias("predicted_stars"))
 
 

@@ -1,9 +1,9 @@
-"""Joins for the two kinds of skew that adaptive execution does not remove.
+"""Joins for the kinds of skew that adaptive execution does not remove.
 
 Spark splits an oversized partition by itself when both sides of a join come straight from a
 shuffle, and the library's plain lookups are written that way. It cannot do so when one side is an
-aggregate by the join key, as in every iteration of a graph algorithm. Nor does it notice a key
-with modest inputs and a huge output.
+aggregate by the join key, as in every iteration of a graph algorithm, or in a stateful stream. Nor
+does it notice a key with modest inputs and a huge output.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions import ColumnOrName
 from reviewlake.scratch import materialize
 from reviewlake.session import shuffle_partitions
 
@@ -22,6 +23,11 @@ MIN_SHARD_ROWS = 250_000
 # One tile of a many-to-many join meets about this many rows of each side.
 TILE_ROWS = 1024
 
+# A stream's lookup table is broadcast up to this size, and salted this many ways beyond it.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+STREAM_SALTS = 32
+_ROW_OVERHEAD_BYTES = 64
+
 
 class SaltedTable:
     """A stored table, prepared for being joined again and again on one key.
@@ -39,12 +45,16 @@ class SaltedTable:
             self._rows = materialize(self._with_shards(rows).select(*rows.columns, salt))
 
     def join(self, values: DataFrame) -> DataFrame:
-        """The inner join with a table that has one row per key."""
-        if self._hot_keys is None:
-            return self._rows.join(values, self._key)
-        salt = _each_of("_shards").alias("_salt")
-        copies = self._with_shards(values).select(*values.columns, salt)
-        return self._rows.join(copies, [self._key, "_salt"]).drop("_salt")
+        """The inner join with a table that has one row per key.
+
+        ``values`` is the hashed side, so the large table is not sorted anew for every join.
+        """
+        keys = [self._key]
+        if self._hot_keys is not None:
+            keys.append("_salt")
+            salt = _each_of("_shards").alias("_salt")
+            values = self._with_shards(values).select(*values.columns, salt)
+        return self._rows.join(values.hint("shuffle_hash"), keys).drop("_salt")
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._hot_keys), self._key, "left")
@@ -99,9 +109,24 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), list(keys))
 
 
-def _one_of(count: str, columns: Sequence[str]) -> Column:
+def stream_join(stream: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The inner join of a stateful stream, which runs without adaptive execution, and a lookup.
+
+    The lookup is broadcast if it measures small. Otherwise it is copied once per salt, so that each
+    key's rows, salted by their ``spread_by`` column, go to that many tasks.
+    """
+    row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.concat_ws("", *lookup.columns))
+    (n_bytes,) = lookup.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return stream.join(F.broadcast(lookup), key)
+    salted = stream.withColumn("_salt", _one_of(F.lit(STREAM_SALTS), [spread_by]))
+    copies = lookup.withColumn("_salt", _each_of(F.lit(STREAM_SALTS)))
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def _one_of(count: ColumnOrName, columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.coalesce(count, F.lit(1)))
 
 
-def _each_of(count: str) -> Column:
+def _each_of(count: ColumnOrName) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))

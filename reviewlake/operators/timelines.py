@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import clock_seconds
+from reviewlake.scratch import materialize
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def as_of_join(probes: DataFrame, events: DataFrame, keys: list[str], time: str) -> DataFrame:
     """Add ``prior`` to each probe: the latest event with its keys at or before its time.
 
     ``prior`` is a struct of the event's time and remaining columns, which also break ties, smallest
     first. It is null if there is no such event, or if the probe has a null key or time.
     """
     moment = [*keys, time]
+    asked = probes.select(*moment, F.lit(True).alias("_asked"))
+    # Most events belong to keys that nobody asks about, and go no further than this join.
+    relevant = materialize(events.join(materialize(asked.select(*keys).distinct()), keys, "semi"))
     event = F.struct(time, *[name for name in events.columns if name not in moment])
     moments = (
-        events.select(*moment, event.alias("_event"))
-        .unionByName(probes.select(*moment, F.lit(True).alias("_asked")), allowMissingColumns=True)
+        relevant.select(*moment, event.alias("_event"))
+        .unionByName(asked, allowMissingColumns=True)
         .dropna(subset=moment)
         .groupBy(moment)
         .agg(F.min("_event").alias("_event"), F.max("_asked").alias("_asked"))

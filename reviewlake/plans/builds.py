@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,6 @@ from reviewlake.sources.formats import replace_table
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.sources.schemas import DATASETS
 
-TableWriter = Callable[[DataFrame, str], DataFrame]
-
 # The raw datasets behind each table.
 INPUTS = {
     "tip": ("tip",),
@@ -42,34 +41,46 @@ _BUSINESS_WAVES = (("business",), ("business_rest", "review"))
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """How a job treats its inputs and the tables it finds.
+
+    ``resume`` keeps the tables that were finished from the very same input files. ``infer_schemas``
+    keeps JSON fields that the declared schemas lack, at the price of an extra pass. ``write``
+    stores one table and returns it.
+    """
+
+    resume: bool = False
+    infer_schemas: bool = False
+    write: Callable[[DataFrame, str], DataFrame] = replace_table
+
+
+FULL_REFRESH = BuildOptions()
+
+
 def load_activity(
-    spark: SparkSession, raw_root: str, lake_root: str, resume: bool = False
+    spark: SparkSession, raw_root: str, lake_root: str, options: BuildOptions = FULL_REFRESH
 ) -> DataFrame:
     """Replace ``tip``, ``checkin`` and ``user`` once the whole delivery has landed."""
-    return _run(RawZone(spark, raw_root), lake_root, tuple(DATASETS), _ACTIVITY_WAVES, resume)
+    return _run(spark, raw_root, lake_root, tuple(DATASETS), _ACTIVITY_WAVES, options)
 
 
 def load_businesses(
-    spark: SparkSession, raw_root: str, lake_root: str, resume: bool = False
+    spark: SparkSession, raw_root: str, lake_root: str, options: BuildOptions = FULL_REFRESH
 ) -> DataFrame:
     """Replace ``business``, ``business_rest`` and ``review``, leaving other tables alone."""
-    return _run(RawZone(spark, raw_root), lake_root, INPUTS["review"], _BUSINESS_WAVES, resume)
+    return _run(spark, raw_root, lake_root, INPUTS["review"], _BUSINESS_WAVES, options)
 
 
 def load_all(
-    spark: SparkSession,
-    raw_root: str,
-    lake_root: str,
-    resume: bool = False,
-    write: TableWriter = replace_table,
+    spark: SparkSession, raw_root: str, lake_root: str, options: BuildOptions = FULL_REFRESH
 ) -> DataFrame:
     """Replace all six tables and return ``(table_name, n_columns, n_rows, status)`` for each.
 
-    A stopped build is restarted by calling this again. With ``resume``, the tables that were
-    finished from the very same input files are kept; all others are written afresh.
+    A stopped build is restarted by calling this again, with no clean-up in between.
     """
     waves = _ACTIVITY_WAVES + _BUSINESS_WAVES
-    return _run(RawZone(spark, raw_root), lake_root, tuple(DATASETS), waves, resume, write)
+    return _run(spark, raw_root, lake_root, tuple(DATASETS), waves, options)
 
 
 def define_table(
@@ -90,14 +101,14 @@ def define_table(
 
 
 def _run(
-    raw: RawZone,
+    spark: SparkSession,
+    raw_root: str,
     lake_root: str,
     required: Sequence[str],
     waves: Sequence[Sequence[str]],
-    resume: bool,
-    write: TableWriter = replace_table,
+    options: BuildOptions,
 ) -> DataFrame:
-    spark = raw.spark
+    raw = RawZone(spark, raw_root, options.infer_schemas)
     fingerprints = require_landed(raw, required)
     inputs = dict(zip(required, side_by_side(spark, lambda name: _read_rows(raw, name), required)))
     built: dict[str, DataFrame] = {}
@@ -105,11 +116,11 @@ def _run(
     def build(name: str) -> DataFrame:
         path = files.join(lake_root, name)
         origin = [fingerprints[dataset] for dataset in INPUTS[name]]
-        if resume and _is_finished(spark, path, origin):
+        if options.resume and _is_finished(spark, path, origin):
             log.info("Keeping %s, which is up to date", name)
             return spark.read.parquet(path)
         log.info("Writing %s", name)
-        written = write(define_table(name, inputs.__getitem__, built.get("business")), path)
+        written = options.write(define_table(name, inputs.__getitem__, built.get("business")), path)
         files.touch(spark, _receipt(spark, path, origin))
         return written
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.scratch import new_folder
 from reviewlake.session import side_by_side, small_table
@@ -30,18 +33,21 @@ def stage(
     download: downloads.Download,
     raw: RawZone,
     sample_lines: int | None = downloads.DEFAULT_SAMPLE_LINES,
+    extra_fields: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Replace the raw zone's datasets by a download's, and report what went in and came out.
 
-    Businesses, check-ins and tips become CSV, and lines that are no JSON object are rejected.
-    Reviews and users are copied unparsed: their first ``sample_lines``, or all if that is None.
+    Businesses, check-ins and tips become CSV with their declared fields and any ``extra_fields``;
+    lines that are no JSON object are rejected. Reviews and users are copied unparsed: their first
+    ``sample_lines``, or all if that is None.
     """
 
     def stage_dataset(dataset: str) -> tuple:
         lines = download[dataset]
         n_files, n_lines = lines.agg(F.count_distinct("file_name"), F.count("*")).first()
         if FORMATS[dataset] == "csv":
-            n_staged = convert_to_csv(lines, raw, dataset).count()
+            extras = (extra_fields or {}).get(dataset, ())
+            n_staged = convert_to_csv(lines, raw, dataset, extras).count()
             return dataset, "csv", n_files, n_lines, n_staged, n_lines - n_staged
         if sample_lines is not None and n_lines > sample_lines:
             lines = downloads.first_lines(lines, sample_lines)
@@ -52,9 +58,11 @@ def stage(
     return small_table(raw.spark, side_by_side(raw.spark, stage_dataset, DATASETS), _REPORT_SCHEMA)
 
 
-def convert_to_csv(lines: DataFrame, raw: RawZone, dataset: str) -> DataFrame:
-    """Land a dataset's JSON lines as CSV with its declared fields, and return what was written."""
-    raw.land(dataset, json_lines.text_records(lines, DATASETS[dataset].names))
+def convert_to_csv(
+    lines: DataFrame, raw: RawZone, dataset: str, extra_fields: Sequence[str] = ()
+) -> DataFrame:
+    """Land a dataset's JSON lines as CSV, and return what was written."""
+    raw.land(dataset, json_lines.text_records(lines, [*DATASETS[dataset].names, *extra_fields]))
     return raw.read(dataset)
 
 
@@ -64,6 +72,15 @@ def stage_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(download, RawZone(spark, new_folder(spark, "raw")))
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that staging rejects and where they stand, so that they can be asked for again."""
+    lines = read_extract(spark, data_dir, "download_lines")
+    converted = [name for name, file_format in FORMATS.items() if file_format == "csv"]
+    routed = lines.select(downloads.dataset_of(F.col("file_name")).alias("dataset"), "*")
+    parsed = json_lines.parse_objects(routed.where(F.col("dataset").isin(converted)), StructType())
+    return parsed.where(F.col("record").isNull()).drop("record")
+
+
 def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the downloaded businesses to CSV and return its rows, numbers as numbers."""
     lines = downloads.lines_mentioning(spark, data_dir, "business")

@@ -28,7 +28,7 @@ def as_originals(reviews: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame, **aggregates: Column) -> DataFrame:
     """The newest row of each review, with any ``aggregates`` over all of its rows."""
-    carried = [name for name in versions.columns if name not in ("review_id", *aggregates)]
+    carried = versions.drop("review_id").columns
     grouped = versions.groupBy("review_id").agg(
         F.max_by(F.struct(*carried), version()).alias("latest"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],

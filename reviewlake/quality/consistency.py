@@ -8,10 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.lists import names_where
+from reviewlake.functions.lists import items, names_where
 from reviewlake.functions.numbers import decimal_number, valid_stars, whole_number
 from reviewlake.lake.catalog import Catalog
-from reviewlake.lake.tables import distinct_reviews
+from reviewlake.lake.tables import (
+    CATEGORY_COLUMNS,
+    RESTAURANTS,
+    distinct_reviews,
+    has_restaurant_column,
+    in_category,
+)
 from reviewlake.session import small_table
 from reviewlake.sources.extracts import read_extract
 
@@ -112,6 +118,14 @@ def reconcile_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_counters(data.businesses(), data.reviews())
 
 
+def missed_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurants that ``business_rest`` lacks, for their category's spacing or position."""
+    restaurants = in_category(Catalog(spark, data_dir).businesses(), RESTAURANTS)
+    is_late = F.array_position(items("categories"), RESTAURANTS) > len(CATEGORY_COLUMNS)
+    reason = F.when(is_late, "position").otherwise("spacing").alias("reason")
+    return restaurants.where(~has_restaurant_column()).select("b_id", "name", "categories", reason)
+
+
 def business_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that next month's delivery adds, removes or changes."""
     old = read_extract(spark, data_dir, "raw_business")

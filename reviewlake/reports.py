@@ -12,8 +12,8 @@ Report = Callable[..., DataFrame]
 
 _MODULES = {
     "sources": ["downloads"],
-    "lake": ["previews", "tip_ids"],
-    "plans": ["staging", "from_extracts", "partitions", "subsets", "upserts"],
+    "lake": ["previews", "tip_ids", "attributes"],
+    "plans": ["staging", "from_extracts", "partitions", "subsets", "upserts", "history"],
     "quality": ["profiles", "consistency", "validation", "duplicates"],
     "analytics": [
         "frequencies",

@@ -20,6 +20,7 @@ class RawZone:
 
     spark: SparkSession
     root: str
+    infer_schemas: bool = False
 
     def folder(self, dataset: str) -> str:
         """The folder that a dataset is written to."""
@@ -42,13 +43,14 @@ class RawZone:
         return reader.load(self.locate(dataset)).drop("content").where("length > 0")
 
     def read(self, dataset: str) -> DataFrame:
-        """A dataset's rows: CSV by its header, JSON lines by the declared schema."""
+        """A dataset's rows: CSV by its header, JSON lines by a declared or inferred schema."""
         paths = self.locate(dataset)
         if not paths:
             raise FileNotFoundError(f"No {dataset} data under {self.root}")
         if FORMATS[dataset] == "csv":
             return formats.read_csv(self.spark, paths)
-        return formats.read_json_lines(self.spark, paths, DATASETS[dataset])
+        schema = None if self.infer_schemas else DATASETS[dataset]
+        return formats.read_json_lines(self.spark, paths, schema)
 
     def land(self, dataset: str, rows: DataFrame) -> None:
         """Replace a dataset with ``rows``, in the dataset's format."""

@@ -9,13 +9,13 @@ from pyspark.sql.types import LongType, StructType
 
 from reviewlake.functions.numbers import is_positive, valid_stars
 from reviewlake.lake.catalog import Catalog
-from reviewlake.lake.tables import review_table
+from reviewlake.operators.skew import stream_join
 from reviewlake.plans.upserts import as_originals, latest_versions
 from reviewlake.scratch import new_folder, store
 from reviewlake.sources import files, schemas
 from reviewlake.sources.extracts import read_extract
 from reviewlake.sources.keyed_table import KeyedTable
-from reviewlake.streaming.runtime import append_to, merge_into, replay
+from reviewlake.streaming.runtime import append_to, merge_into, replay, upsert_into
 
 # Decimals add and subtract exactly, so a withdrawn rating leaves no rounding error behind.
 _STAR_TOTAL = "decimal(38,16)"
@@ -25,12 +25,14 @@ class LiveReviews:
     """The review table, growing by each new review once, however far apart its copies arrive."""
 
     def __init__(self, spark: SparkSession, path: str, businesses: DataFrame):
-        self._spark, self._path, self._businesses = spark, path, businesses
+        self._spark, self._path = spark, path
+        self._names = businesses.select(F.col("b_id").alias("business_id"), "name")
 
     def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw reviews. The state holds only the ids seen so far."""
-        first_copies = review_table(reviews, self._businesses).dropDuplicates(["review_id"])
-        return append_to(first_copies, self._path, every)
+        first_copies = reviews.dropDuplicates(["review_id"])
+        named = stream_join(first_copies, self._names, "business_id", spread_by="review_id")
+        return append_to(named.select(*reviews.columns, "name"), self._path, every)
 
     def read(self) -> DataFrame:
         """The reviews of known businesses so far, each with its business's ``name``."""
@@ -47,21 +49,13 @@ class LiveVersions:
         self._table = KeyedTable(spark, path, ["review_id"], schema)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of review updates."""
-        counted = updates.withColumn("n_versions", F.lit(1))
-        return merge_into(counted, self._table.path, self._combine, self._merge, every)
+        """Follow a stream of review updates. A batch costs the same however large the table is."""
+        return upsert_into(latest_versions(updates, n_versions=F.count("*")), self._table, every)
 
     def read(self) -> DataFrame:
         """Each review's newest version, with the number of versions received."""
         return self._table.read()
 
-    @staticmethod
-    def _combine(versions: DataFrame) -> DataFrame:
-        return latest_versions(versions, n_versions=F.sum("n_versions"))
-
-    def _merge(self, latest: DataFrame, version: int) -> None:
-        self._table.commit(version, self._combine(latest.unionByName(self._table.lookup(latest))))
-
 
 class LiveRatings:
     """Each business's rating, moved by what every new or edited review adds and withdraws.

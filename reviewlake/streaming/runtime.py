@@ -14,6 +14,7 @@ from reviewlake.scratch import new_folder, store
 from reviewlake.session import overridden, shuffle_partitions, side_by_side
 from reviewlake.sources import files
 from reviewlake.sources.formats import CSV_READ_OPTIONS
+from reviewlake.sources.keyed_table import KeyedTable
 
 # State that is never evicted must be able to outgrow the heap.
 _STATE_SETTINGS = {
@@ -21,25 +22,37 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_REPLAY_PARTITION_BYTES = 16 * 1024 * 1024
+_REPLAY_PARTITION_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which deliveries are moved, as files or as folders of files."""
+    """A folder into which deliveries are moved, as files or as folders of files.
+
+    A backlog is worked off in batches of ``batch_bytes``, so a failure never costs all of it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "json"
+    batch_bytes: int = 256 * 1024**3
 
     def stream(self) -> DataFrame:
         """The rows of all past and future deliveries."""
-        options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
-        reader = self.spark.readStream.options(**options).option("recursiveFileLookup", True)
-        return reader.load(self.path, self.file_format, self.schema)
+        return self.spark.readStream.load(
+            self.path,
+            self.file_format,
+            self.schema,
+            recursiveFileLookup=True,
+            maxBytesPerTrigger=self.batch_bytes,
+            # By default Spark skips a file that was written a week before the newest one it saw.
+            maxFileAge="36500d",
+            **(CSV_READ_OPTIONS if self.file_format == "csv" else {}),
+        )
 
 
 def append_to(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -51,6 +64,21 @@ def append_to(rows: DataFrame, path: str, every: str | None = None) -> Streaming
         return _writer(rows, path, every).start(path, "parquet")
 
 
+def upsert_into(totals: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+    """Start committing the rows of a streaming aggregate that each batch changes."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > table.version():
+            table.commit(batch_id, changed)
+        else:
+            # The table has this batch already, but Spark saves its state only by computing it.
+            changed.write.save(format="noop", mode="append")
+
+    writer = _writer(totals, table.path, every).outputMode("update")
+    with overridden(totals.sparkSession, _STATE_SETTINGS):
+        return writer.foreachBatch(handle).start()
+
+
 def merge_into(
     rows: DataFrame,
     path: str,

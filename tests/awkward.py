@@ -37,6 +37,10 @@ CATEGORIES = [
     *["restaurants", "Pop-Up Restaurants", "\tRestaurants", "Shopping,, Shopping ,Restaurants"],
     *["NaN,Restaurants", "A,, B,A", ", ".join(["Shopping", *[f"C{n}" for n in range(70)]])],
 ]
+ATTRIBUTES = [
+    *[None, "", "{}", "{'cut': 'o", "{'Parking': {'lot': True, 'kerb': None}, 'Wireless': 'free'}"],
+    *['{"Parking":{"lot":false},"Band":2,"Wireless":null}', "{'Empty': {}, 'Note': 'None left'}"],
+]
 HOURS = [
     *[None, "", "{}", "{'Monday': '10:00-22:00', 'Friday': '9:0-22:30', 'Sunday': '18:0-2:45'}"],
     '{"Sunday":"0:0-0:0", "Monday": None, "Tuesday": "closed", "Saturday":  "23:59-2:30"}',
@@ -104,7 +108,7 @@ class _Maker(random.Random):
             "stars": self.choice(NUMBERS),
             "review_count": self.choice(COUNTS),
             "is_open": self.choice(["1"] * 8 + ["0", "0", "True", " 1", None]),
-            "attributes": self.choice([None, "{'Parking': {'lot': True}, 'Wireless': 'free'}"]),
+            "attributes": self.choice(ATTRIBUTES),
             "categories": self.choice(CATEGORIES),
             "hours": self.choice(HOURS),
         }
@@ -115,7 +119,7 @@ class _Maker(random.Random):
             friends = USER_IDS[:45]
         elif index < 60:
             near = USER_IDS[max(index - 4, 0) : min(index + 5, 60)]
-            friends = [self.choice(["hub", "hub", "", "None", "stranger"]), *self.choices(near, k=7)]
+            friends = [self.choice(["hub", "hub", "", "None", "unknown"]), *self.choices(near, k=7)]
         else:
             friends = [USER_IDS[index + 1]] if index < 110 else [self.choice(["None", ""])]
         counts = {f.name: self.choice([None, -1, 0, 3, 40, 900]) for f in schemas.USER}

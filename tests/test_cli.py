@@ -34,6 +34,16 @@ def test_checks_set_the_exit_code(site, tmp_path):
     assert run("load-activity", tmp_path, tmp_path / "lake") == 1
 
 
+def test_undeclared_fields_can_be_kept(spark, site, tmp_path):
+    raw, lake = tmp_path / "raw", tmp_path / "lake"
+    assert run("stage", site / "download", raw, "--keep", "tip=mobile") == 0
+    (raw / "user" / "more.json").write_text('{"user_id": "new", "joined": "2020"}\n')
+    assert run("load-activity", raw, lake, "--infer-schemas") == 0
+    assert "mobile" in spark.read.parquet(str(lake / "tip")).columns
+    users = spark.read.parquet(str(lake / "user"))
+    assert users.where("user_id = 'new'").first().joined == "2020"
+
+
 def test_a_report_runs_on_the_built_lake(spark, site, tmp_path):
     arguments = "report", "top_positive_names", site / "lake", "--set", "k=3"
     assert run(*arguments, "--output", tmp_path / "report") == 0
@@ -66,7 +76,7 @@ def test_updates_reach_the_store_and_the_live_ratings(spark, site, tmp_path):
     run("upsert", tmp_path / "store", inbox, "--start-from", site / "raw", "--output", result)
     assert added().update_id == 7
     sources = "--inbox", inbox, "--lake", site / "lake"
-    run("stream", "ratings", tmp_path / "live", *sources, "--output", result)
+    run("stream", "ratings", tmp_path / "live", *sources, "--output", result, "--overwrite")
     assert added().avg_stars == 2
 
 

@@ -68,9 +68,8 @@ def test_nan_is_found_in_text(check):
     check(lambda c: numbers.is_nan(c, StringType()), expected)
 
 
-def test_words_and_phrases(check):
+def test_words_are_runs_of_letters(check):
     check(text.words, {"Wasn't GROß4you": ["wasn", "t", "groß", "you"], "42 👍": [], None: []})
-    check(lambda c: text.phrases(text.words(c)), {"A, b\nc": ["a b", "b c"], "a": [], None: []})
 
 
 def test_an_unreadable_opening_period_spoils_no_other(check):

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from reviewlake.lake import tables
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tip_ids import with_stable_ids
-from reviewlake.plans import builds, partitions, staging, subsets
+from reviewlake.plans import builds, history, partitions, staging, subsets
+from reviewlake.plans.builds import BuildOptions
 from reviewlake.plans.from_extracts import land_extracts, table_tip
 from reviewlake.plans.upserts import ReviewStore
 from reviewlake.quality.landing import MissingInputError, audit
 from reviewlake.quality.stored_tables import TableCheckError, check_tables
 from reviewlake.quality.validation import quarantine_reviews
+from reviewlake.session import small_table
 from reviewlake.sources import downloads, schemas
 from reviewlake.sources.formats import replace_table
 from reviewlake.sources.raw_zone import RawZone
@@ -56,9 +58,9 @@ class TestBuild:
             raise InterruptedError
 
         with pytest.raises(InterruptedError):
-            builds.load_all(spark, raw.root, str(tmp_path), write=write_until_stopped)
+            builds.load_all(spark, raw.root, str(tmp_path), BuildOptions(write=write_until_stopped))
         finished, partial = data_files(tmp_path / "tip"), data_files(tmp_path / stop_at)
-        builds.load_all(spark, raw.root, str(tmp_path), resume=True)
+        builds.load_all(spark, raw.root, str(tmp_path), BuildOptions(resume=True))
         assert contents(spark, tmp_path) == undisturbed
         assert data_files(tmp_path / "tip") == finished and not partial & data_files(tmp_path)
 
@@ -66,7 +68,7 @@ class TestBuild:
         builds.load_all(spark, raw.root, str(tmp_path))
         data_files(tmp_path / "user").pop().write_bytes(b"")
         raw.land("tip", table_of(spark, schemas.TIP, {"text": "new"}))
-        builds.load_all(spark, raw.root, str(tmp_path), resume=True)
+        builds.load_all(spark, raw.root, str(tmp_path), BuildOptions(resume=True))
         assert contents(spark, tmp_path) == undisturbed | {"tip": [(None, None, "new", None, None)]}
 
     def test_the_two_monthly_jobs_make_one_lake(self, spark, raw, tmp_path, undisturbed):
@@ -248,3 +250,20 @@ def test_a_user_sample_is_fair_repeatable_and_complete(spark, sample_dir, tmp_pa
     fewer = data.users().where("user_id < 'a'").repartition(3)
     again, _ = subsets.write_user_sample(fewer, data.reviews(), str(tmp_path), 0.1)
     assert {row.user_id for row in again.collect()} == {user for user in counts if user < "a"}
+
+
+def test_history_follows_changes_removals_and_returns(spark):
+    def delivery(**names: str | None):
+        return small_table(spark, list(names.items()), "id string, name string")
+
+    versions = history.start_history(delivery(a="x", b=None, c="x"), 1)
+    second, third = delivery(a="y", b=None), delivery(a="y", b=None, c="x")
+    for number, rows in [(2, second), (2, second), (3, third)]:
+        versions = history.extend_history(versions, rows, "id", number)
+    assert rows_of(versions) == [
+        ("a", "x", 1, 2),
+        ("a", "y", 2, None),
+        ("b", None, 1, None),
+        ("c", "x", 1, 2),
+        ("c", "x", 3, None),
+    ]

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from reviewlake.analytics import categories
+from reviewlake.analytics import categories, texts
 from reviewlake.operators import copies, overlap, proximity, ranking, skew
 from reviewlake.reports import all_reports
 from reviewlake.session import overridden
@@ -35,7 +35,9 @@ NOTHING_IS_SMALL = {
         "friend_suggestions",
         "nearby_competitors",
         "positive_reviews_by_name",
+        "sentiment_by_business",
         "stable_tip_ids",
+        "stream_review_table",
         "tip_prior_review",
         "upsert_reviews",
         "user_pagerank",
@@ -44,6 +46,8 @@ NOTHING_IS_SMALL = {
 def test_results_stay_exact_when_hot_keys_are_split(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 5)
     monkeypatch.setattr(skew, "TILE_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(texts, "MAX_BROADCAST_WORDS", 0)
     monkeypatch.setattr(overlap, "HUB_SIZE", 5)
     monkeypatch.setattr(overlap, "SIGNATURE_SIZE", 3)
     monkeypatch.setattr(proximity, "CROWD", 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from reviewlake.lake.tables import business_table
 from reviewlake.sources import schemas
+from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.activity import LiveSessions, LiveTipPairs, LiveWeeklyVisits
 from reviewlake.streaming.reviews import LiveRatings, LiveReviews, LiveVersions
 from reviewlake.streaming.runtime import Inbox, merge_into
@@ -29,8 +31,10 @@ def businesses(spark):
     return business_table(table_of(spark, schemas.BUSINESS, shop))
 
 
-def deliver(inbox: Inbox, *rows: dict) -> None:
-    Path(inbox.path, f"{uuid4()}.json").write_text("\n".join(map(json.dumps, rows)))
+def deliver(inbox: Inbox, *rows: dict) -> Path:
+    path = Path(inbox.path, f"{uuid4()}.json")
+    path.write_text("\n".join(map(json.dumps, rows)))
+    return path
 
 
 def catch_up(table, *inboxes: Inbox) -> list[tuple]:
@@ -57,12 +61,29 @@ def test_a_running_job_stores_each_review_once(spark, tmp_path, inbox, businesse
     assert [(row[0], row[-1]) for row in catch_up(table, reviews)] == [("1", "Shop"), ("2", "Shop")]
 
 
-def test_an_older_version_is_counted_but_does_not_win(spark, tmp_path, inbox):
+def test_an_older_version_is_counted_once_and_does_not_win(spark, tmp_path, inbox, monkeypatch):
     table, updates = LiveVersions(spark, str(tmp_path)), inbox(schemas.REVIEW_UPDATE)
-    for version in (update(2, text=None), update(1, text="older")):
+    commit = KeyedTable.commit
+
+    def commit_and_stop(*arguments) -> None:
+        commit(*arguments)
+        raise InterruptedError
+
+    for version in (update(3, text=None), update(1, text="oldest"), update(2, text="older")):
         deliver(updates, version)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(KeyedTable, "commit", commit_and_stop)
+            catch_up(table, updates)
         catch_up(table, updates)
-    assert rows_of(table.read().select("text", "update_id", "n_versions")) == [(None, 2, 2)]
+    assert rows_of(table.read().select("text", "update_id", "n_versions")) == [(None, 3, 3)]
+
+
+def test_a_file_written_long_ago_is_not_skipped(spark, tmp_path, inbox):
+    table, updates = LiveVersions(spark, str(tmp_path)), inbox(schemas.REVIEW_UPDATE)
+    deliver(updates, update(2))
+    catch_up(table, updates)
+    os.utime(deliver(updates, update(1)), (1e9, 1e9))
+    assert catch_up(table, updates)[0][-1] == 2
 
 
 @pytest.mark.parametrize("stops_in", ["/totals/", "/votes/"])
