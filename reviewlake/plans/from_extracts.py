@@ -22,9 +22,7 @@ from reviewlake.sources.raw_zone import RawZone
 from reviewlake.sources.schemas import DATASETS
 
 
-def land_extracts(
-    spark: SparkSession, data_dir: str, datasets: Iterable[str] = DATASETS
-) -> RawZone:
+def land_extracts(spark: SparkSession, data_dir: str, datasets: Iterable[str]) -> RawZone:
     """A new raw zone that holds the given datasets."""
     raw = RawZone(spark, new_folder(spark, "raw"))
 
@@ -81,7 +79,7 @@ def _report_of(job: Callable[[SparkSession, str, str], DataFrame], raw: RawZone)
 
 def load_activity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly job for tips, check-ins and users, and return its report."""
-    return _report_of(builds.load_activity, land_extracts(spark, data_dir))
+    return _report_of(builds.load_activity, land_extracts(spark, data_dir, DATASETS))
 
 
 def load_business_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +90,7 @@ def load_business_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all six tables in one run, and return its report."""
-    return _report_of(builds.load_all, land_extracts(spark, data_dir))
+    return _report_of(builds.load_all, land_extracts(spark, data_dir, DATASETS))
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
 -- The versions of each business across two deliveries.
-WITH versions AS (
-    SELECT *, 1 AS valid_from, NULL::INTEGER AS valid_to
-    FROM (FROM raw_business INTERSECT FROM raw_business_next)
-    UNION ALL SELECT *, 1, 2 FROM (FROM raw_business EXCEPT FROM raw_business_next)
-    UNION ALL SELECT *, 2, NULL FROM (FROM raw_business_next EXCEPT FROM raw_business)
-), shaped AS (
+WITH delivered AS (
     SELECT * EXCLUDE attributes RENAME (business_id AS b_id, stars AS star),
            string_split(categories, ',')[1] AS category_1,
            string_split(categories, ',')[2] AS category_2,
            string_split(categories, ',')[3] AS category_3
-    FROM versions
+    FROM (SELECT *, 1 AS number FROM raw_business UNION ALL SELECT *, 2 FROM raw_business_next)
 )
-SELECT * EXCLUDE (valid_from, valid_to), valid_from, valid_to FROM shaped
+SELECT * EXCLUDE number, min(number) AS valid_from, nullif(max(number), 2) + 1 AS valid_to
+FROM delivered
+GROUP BY ALL

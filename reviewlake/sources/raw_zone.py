@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewlake.sources import files, formats
 from reviewlake.sources.schemas import DATASETS, FORMATS
@@ -43,12 +44,17 @@ class RawZone:
         return reader.load(self.locate(dataset)).drop("content").where("length > 0")
 
     def read(self, dataset: str) -> DataFrame:
-        """A dataset's rows: CSV by its header, JSON lines by a declared or inferred schema."""
+        """A dataset's rows: CSV by its header, JSON lines by a declared or inferred schema.
+
+        However a CSV file orders its columns, the declared ones come first, in their usual order.
+        """
         paths = self.locate(dataset)
         if not paths:
             raise FileNotFoundError(f"No {dataset} data under {self.root}")
         if FORMATS[dataset] == "csv":
-            return formats.read_csv(self.spark, paths)
+            rows = formats.read_csv(self.spark, paths)
+            declared = [field for field in DATASETS[dataset] if field.name in rows.columns]
+            return rows.to(StructType(declared + [f for f in rows.schema if f not in declared]))
         schema = None if self.infer_schemas else DATASETS[dataset]
         return formats.read_json_lines(self.spark, paths, schema)
 

@@ -12,8 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reviewlake.reports import all_reports
 from reviewlake.sources.extracts import EXTRACTS, extract_path
 
+REPORTS = all_reports()
+
+# Columns whose values are not fixed. Their own tests check what must hold for them.
+FREE_COLUMNS = {
+    "table_tip": ["tip_id"],
+    "surrogate_id": ["tip_id"],
+    "stable_tip_ids": ["tip_id"],
+    "json_to_csv": ["attributes", "hours"],
+}
+
 
 def table_of(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
     """A table whose rows name only the columns that matter; the others are null."""
@@ -47,6 +58,12 @@ def sql_file(report) -> Path:
     return Path(inspect.getfile(report)).parent / "sql" / f"{report.__name__}.sql"
 
 
+def check_report(spark: SparkSession, name: str, data_dir: str) -> None:
+    """A report gives what its SQL file states."""
+    result = REPORTS[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
+    assert_matches_sql(result, data_dir, sql_file(REPORTS[name]).read_text("utf-8"))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the statement's columns, types and rows, in any row order."""
     expected = run_sql(data_dir, statement).to_arrow_table()

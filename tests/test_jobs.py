@@ -8,6 +8,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from reviewlake.lake import tables
@@ -29,7 +30,7 @@ from tests.support import final_plan, rows_of, table_of
 
 @pytest.fixture
 def raw(spark, tiny_dir) -> RawZone:
-    return land_extracts(spark, tiny_dir)
+    return land_extracts(spark, tiny_dir, schemas.DATASETS)
 
 
 def contents(spark, lake: Path) -> dict[str, list[tuple]]:
@@ -44,7 +45,7 @@ def data_files(folder: Path) -> set[Path]:
 @pytest.fixture(scope="module")
 def undisturbed(spark, tiny_dir, tmp_path_factory) -> dict[str, list[tuple]]:
     lake = tmp_path_factory.mktemp("lake")
-    builds.load_all(spark, land_extracts(spark, tiny_dir).root, str(lake))
+    builds.load_all(spark, land_extracts(spark, tiny_dir, schemas.DATASETS).root, str(lake))
     return contents(spark, lake)
 
 
@@ -96,7 +97,7 @@ class TestBuild:
     def test_csv_columns_may_be_reordered_and_added_to(self, spark, tmp_path):
         (tmp_path / "tip.csv").write_text("mobile,text,business_id\nyes,hi,b\n")
         tip = builds.define_table("tip", RawZone(spark, str(tmp_path)).read).first()
-        assert (tip.mobile, tip.text, tip.business_id) == ("yes", "hi", "b")
+        assert tip == Row(business_id="b", text="hi", mobile="yes", tip_id=0)
 
 
 def test_a_business_id_listed_twice_doubles_its_reviews(spark):

@@ -8,28 +8,13 @@ import pytest
 
 import reviewlake
 from reviewlake.quality.landing import MissingInputError
-from reviewlake.reports import all_reports
-from tests.support import assert_matches_sql, sql_file
+from tests.support import REPORTS, check_report, sql_file
 
-WITH_SQL = {name: report for name, report in all_reports().items() if sql_file(report).exists()}
-
-# Columns whose values are not fixed. Their own tests check what must hold for them.
-FREE_COLUMNS = {
-    "table_tip": ["tip_id"],
-    "surrogate_id": ["tip_id"],
-    "stable_tip_ids": ["tip_id"],
-    "json_to_csv": ["attributes", "hours"],
-}
+WITH_SQL = {name: report for name, report in REPORTS.items() if sql_file(report).exists()}
 
 REFUSE_NO_INPUT = {"load_activity_tables", "load_business_tables", "build_lake", "monthly_refresh"}
 
 
-def check_report(spark, name: str, data_dir: str) -> None:
-    report = WITH_SQL[name]
-    result = report(spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
-    assert_matches_sql(result, data_dir, sql_file(report).read_text("utf-8"))
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_tables(spark, sample_dir, name):
     check_report(spark, name, sample_dir)

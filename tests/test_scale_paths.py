@@ -8,12 +8,8 @@ import pytest
 
 from reviewlake.analytics import categories, texts
 from reviewlake.operators import copies, overlap, proximity, ranking, skew
-from reviewlake.reports import all_reports
 from reviewlake.session import overridden
-from tests.support import final_plan
-from tests.test_reports_match_sql import check_report
-
-REPORTS = all_reports()
+from tests.support import REPORTS, check_report, final_plan
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
