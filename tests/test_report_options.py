@@ -22,7 +22,7 @@ BUSINESSES = [
 def data_dir(tmp_path_factory) -> str:
     columns = ["business_id", "city", "stars", "review_count", "categories", "hours"]
     tables = {
-        "raw_business": [dict(zip(columns, row), name="Chain") for row in BUSINESSES],
+        "raw_business": [dict(zip(columns, row), name="Chain", state="PT") for row in BUSINESSES],
         "raw_review": [{"review_id": b, "business_id": b, "stars": 4.0} for b in "ab"],
     }
     return write_extracts(tmp_path_factory.mktemp("options"), tables)
