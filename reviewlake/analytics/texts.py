@@ -11,15 +11,13 @@ from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_reviews
 from reviewlake.operators.ranking import top_k_per_group
+from reviewlake.operators.skew import fits_broadcast
 from reviewlake.scratch import materialize
 
 # Quantile sketches are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A lexicon up to this size goes to every task, which spares shuffling all words of all texts.
-MAX_BROADCAST_WORDS = 1_000_000
-
 
 def all_texts(reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """Reviews and tips as one table, whose ``source`` tells them apart."""
@@ -39,17 +37,22 @@ def lexicon_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     That mean is the total of all word scores over the number of texts, so words are summed straight
     into their business, without regrouping them by text.
     """
-    if lexicon.count() <= MAX_BROADCAST_WORDS:
-        lexicon = F.broadcast(lexicon)
-    occurrences = texts.select(
-        "business_id", "source", F.posexplode_outer(words("text")).alias("position", "word")
+    group = ["business_id", "source"]
+    starts_text = (F.coalesce("position", F.lit(0)) == 0).cast("int")
+    uses = (
+        texts.select(*group, F.posexplode_outer(words("text")).alias("position", "word"))
+        .withColumns({"n_uses": F.lit(1), "n_texts": starts_text})
+        .drop("position")
     )
-    n_texts = F.count_if(F.coalesce("position", F.lit(0)) == 0)
-    total = F.coalesce(F.sum("score"), F.lit(0))
+    if fits_broadcast(lexicon):
+        lexicon = F.broadcast(lexicon)
+    else:
+        uses = uses.groupBy(*group, "word").sum("n_uses", "n_texts").toDF(*uses.columns)
+    total = F.coalesce(F.sum(F.col("score") * F.col("n_uses")), F.lit(0))
     return (
-        occurrences.join(lexicon, "word", "left")
-        .groupBy("business_id", "source")
-        .agg(n_texts.alias("n_texts"), (total / n_texts).alias("avg_sentiment"))
+        uses.join(lexicon, "word", "left")
+        .groupBy(group)
+        .agg(F.sum("n_texts").alias("n_texts"), (total / F.sum("n_texts")).alias("avg_sentiment"))
     )
 
 

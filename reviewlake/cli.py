@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import scratch
@@ -21,7 +22,7 @@ from reviewlake.session import create_session
 from reviewlake.sources import downloads, formats, schemas
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.streaming import activity, reviews
-from reviewlake.streaming.runtime import Inbox
+from reviewlake.streaming.runtime import Inbox, RunMode
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -118,7 +119,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         Inbox(spark, path, _FEED_SCHEMAS[feed], _FEED_FORMATS[feed]).stream()
         for path, feed in zip(args.inbox, feeds)
     ]
-    table.start(*streams, every=args.every).awaitTermination()
+    table.start(*streams, RunMode(args.every, args.state_partitions)).awaitTermination()
     return table.read()
 
 
@@ -210,6 +211,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", action="append", required=True, help="a folder to follow")
     stream.add_argument("--lake", help="where the businesses or the first reviews come from")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--state-partitions", type=int, help="fixed at a table's first start")
 
     command("report", _report, "name", "data").add_argument("--set", help="an option", **pairs)
     command("sql", _sql, "data", "statement")
@@ -229,11 +231,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     with scratch.released_afterwards(spark):
         try:
             result = args.handler(spark, args)
+            if result is not None:
+                _deliver(result, args)
         except UsageError as error:
             parser.error(str(error))
-        except (FileNotFoundError, FileExistsError, TableCheckError) as error:
+        except (FileNotFoundError, FileExistsError, TableCheckError, AnalysisException) as error:
+            if isinstance(error, TableCheckError):
+                error.report.show()
             log.error("%s", error)
             return 1
-        if result is not None:
-            _deliver(result, args)
     return 0

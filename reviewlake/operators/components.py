@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 from reviewlake.scratch import Stored, materialize, store
 
+_FURTHER_HOPS = 3
+
+
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row twice, as it is and with two columns swapped, from one pass over the input."""
+    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    others = [name for name in pairs.columns if name not in (first, second)]
+    return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *others)
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` the ``component``, named after its smallest node, and its ``size``.
@@ -47,16 +56,19 @@ def _store_graph(edges: DataFrame) -> Stored:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the lowest hash around it, then follow those pointers twice more."""
-    src_wins = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src_wins, F.col("src")).otherwise(F.col("dst")).alias("leader"),
-    )
-    best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
-    pointers = store(offers.groupBy("node").agg(best))
-    one_hop = pointers.rows
-    leaders = materialize(_follow(_follow(one_hop, "leader", one_hop), "leader", one_hop))
+    """Point each node at its neighbour with the lowest hash, and follow the pointers a few hops.
+
+    Every trail ends in two nodes that point at each other. Taking the smaller of a trail's last two
+    nodes gives all that got that far the same leader, so a star collapses in a single pass.
+    """
+    neighbours = both_ways(edges, "src", "dst").groupBy(F.col("src").alias("node"))
+    lowest = F.min_by("dst", F.xxhash64(F.lit(seed), "dst"))
+    pointers = store(neighbours.agg(lowest.alias("leader")))
+    trails = pointers.rows
+    for _ in range(_FURTHER_HOPS):
+        reached = trails.select("node", F.col("leader").alias("previous"))
+        trails = reached.join(pointers.rows.withColumnRenamed("node", "previous"), "previous")
+    leaders = materialize(trails.select("node", F.least("previous", "leader").alias("leader")))
     pointers.release()
     return leaders
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.components import both_ways
 from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.operators.skew import fan_out_join, tiled_join
 from reviewlake.scratch import materialize
@@ -46,8 +47,7 @@ def overlap_candidates(
     pairs = pairs.where(F.col("n_shared") >= min_shared)
     if excluded is not None:
         pairs = pairs.join(excluded, ["item", "other"], "left_anti")
-    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "n_shared")
+    return both_ways(pairs, "item", "other")
 
 
 def _pairs_with_hubs(

@@ -18,14 +18,15 @@ from reviewlake.scratch import materialize
 from reviewlake.session import shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
-MIN_SHARD_ROWS = 250_000
+MIN_SHARD_ROWS = 100_000
 
 # One tile of a many-to-many join meets about this many rows of each side.
 TILE_ROWS = 1024
 
-# A stream's lookup table is broadcast up to this size, and salted this many ways beyond it.
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# The number of tasks that share each key when a stream's lookup is too large to broadcast.
 STREAM_SALTS = 32
+
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -109,15 +110,20 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), list(keys))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure whether a table of plain values is small enough to send to every task."""
+    row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.concat_ws("", *lookup.columns))
+    (n_bytes,) = lookup.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def stream_join(stream: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The inner join of a stateful stream, which runs without adaptive execution, and a lookup.
 
     The lookup is broadcast if it measures small. Otherwise it is copied once per salt, so that each
     key's rows, salted by their ``spread_by`` column, go to that many tasks.
     """
-    row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length(F.concat_ws("", *lookup.columns))
-    (n_bytes,) = lookup.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return stream.join(F.broadcast(lookup), key)
     salted = stream.withColumn("_salt", _one_of(F.lit(STREAM_SALTS), [spread_by]))
     copies = lookup.withColumn("_salt", _each_of(F.lit(STREAM_SALTS)))

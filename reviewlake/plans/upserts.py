@@ -61,10 +61,9 @@ class ReviewStore:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in the versions of a delivery that are newer than the stored ones."""
-        latest = store(latest_versions(delivery))
-        winners = newer_than_stored(latest.rows, self._table.lookup(latest.rows))
-        self._table.commit(self._table.version() + 1, winners)
-        latest.release()
+        with store(latest_versions(delivery)) as latest:
+            winners = newer_than_stored(latest, self._table.lookup(latest))
+            self._table.commit(self._table.version() + 1, winners)
 
     def read(self) -> DataFrame:
         """One row per review, with the ``update_id`` it came from, or null for an original."""

@@ -61,6 +61,27 @@ def count_orphans(children: Mapping[str, DataFrame], parents: Mapping[str, DataF
     )
 
 
+def check_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row that says how far a column is from identifying the rows of a table.
+
+    A *repeated* value stands in several rows; it is *conflicting* if they are not all copies.
+    """
+    content = F.sha2(F.to_json(F.struct(*rows.columns)), 256)
+    per_value = (
+        rows.groupBy(F.col(key).alias("value"), F.unhex(content))
+        .count()
+        .groupBy("value")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
+    )
+    is_set = F.col("value").isNotNull()
+    return per_value.agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(~is_set, F.col("n_rows"))).alias("n_null"),
+        F.count_if(is_set & (F.col("n_rows") > 1)).alias("n_repeated"),
+        F.count_if(is_set & (F.col("n_variants") > 1)).alias("n_conflicting"),
+    ).fillna(0)
+
+
 def compare_counters(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each business's stated review count and rating beside those of its delivered reviews."""
     found = (
@@ -112,6 +133,18 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null, repeated and conflicting ids of businesses, users and reviews.
+
+    The load enforces no keys, but reports take business and user ids to be unique, and rows with
+    one review id to be copies.
+    """
+    data = Catalog(spark, data_dir)
+    keyed = {"b_id": data.businesses(), "user_id": data.users(), "review_id": data.reviews()}
+    each = [check_key(keyed[key], key).select(F.lit(key).alias("key"), "*") for key in keyed]
+    return reduce(DataFrame.unionByName, each)
+
+
 def reconcile_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the site's own review counts and ratings differ from the delivered reviews."""
     data = Catalog(spark, data_dir)

@@ -16,7 +16,7 @@ from reviewlake.sources import files
 SUCCESS, FAIL, MISSING = "SUCCESS", "FAIL", "MISSING"
 
 _REPORT_SCHEMA = "table_name string, n_columns int, n_rows bigint, status string"
-_NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 log = logging.getLogger(__name__)
 
@@ -60,11 +60,14 @@ def _inspect_all(spark: SparkSession, lake_root: str, names: Sequence[str]) -> l
 
 
 def _inspect(spark: SparkSession, lake_root: str, name: str) -> _Finding:
+    path = files.join(lake_root, name)
+    if not files.exists(spark, path):
+        return _Finding(name, 0, 0, MISSING)
     try:
-        table = spark.read.parquet(files.join(lake_root, name), pathGlobFilter="*.parquet")
+        table = spark.read.parquet(path, pathGlobFilter="*.parquet")
         n_columns, n_rows = len(table.columns), table.count()
     except (PySparkException, Py4JJavaError) as error:
-        if isinstance(error, PySparkException) and error.getCondition() in _NO_FILES:
+        if isinstance(error, PySparkException) and error.getCondition() == _NO_FILES:
             return _Finding(name, 0, 0, MISSING)
         log.exception("Table %s cannot be read", name)
         return _Finding(name, 0, 0, FAIL)

@@ -68,7 +68,7 @@ def _release(spark: SparkSession, path: str) -> None:
 
 @dataclass(frozen=True)
 class Stored:
-    """An intermediate table that can be freed before the job ends."""
+    """An intermediate table that can be freed early, explicitly or by a ``with`` block."""
 
     rows: DataFrame
     path: str
@@ -77,6 +77,12 @@ class Stored:
         """Free the table's files. ``rows`` cannot be read afterwards."""
         _release(self.rows.sparkSession, self.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *exception: object) -> None:
+        self.release()
+
 
 def store(rows: DataFrame) -> Stored:
     """Write ``rows`` to the shared folder."""

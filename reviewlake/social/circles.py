@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.lake.catalog import Catalog
-from reviewlake.operators.components import connected_components
+from reviewlake.operators.components import both_ways, connected_components
 from reviewlake.operators.iteration import iterate
 from reviewlake.operators.skew import SaltedTable
 from reviewlake.scratch import materialize
-from reviewlake.social.network import FriendGraph, both_ways
+from reviewlake.social.network import FriendGraph
 
 
 def find_networks(graph: FriendGraph) -> DataFrame:
@@ -33,13 +33,13 @@ def propagate_labels(graph: FriendGraph, iterations: int) -> DataFrame:
     with very many friends needs no list of them.
     """
     own_vote = graph.nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    friends = both_ways(graph.friendships().drop("is_mutual"))
+    friends = both_ways(graph.friendships().drop("is_mutual"), "src", "dst")
     voters = SaltedTable(materialize(friends.unionByName(own_vote)), "src")
+    winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
 
     def vote(labels: DataFrame) -> DataFrame:
         tally = voters.join(labels).groupBy("dst", "label").count()
-        winner = F.min(F.struct(-F.col("count"), "label"))["label"]
-        return tally.groupBy(F.col("dst").alias("src")).agg(winner.alias("label"))
+        return tally.groupBy("dst").agg(winner).withColumnRenamed("dst", "src")
 
     labels = iterate(own_vote.toDF("src", "label"), vote, iterations)
     communities = (

@@ -26,10 +26,10 @@ def pagerank(graph: FriendGraph, iterations: int, damping: float = DAMPING) -> D
     n_users, n_pooled = users.agg(F.count("*"), F.count_if(F.col("n_links") == 0)).first()
     even_share = 1 / max(n_users, 1)
     flows = SaltedTable(materialize(_flows(users, links, damping, even_share)), "src")
+    received = F.sum(F.col("score") * F.col("rate") + F.col("base")).alias("score")
 
     def pass_on(scores: DataFrame) -> DataFrame:
-        received = F.sum(F.col("score") * F.col("rate") + F.col("base")).alias("score")
-        return flows.join(scores).groupBy(F.col("dst").alias("src")).agg(received)
+        return flows.join(scores).groupBy("dst").agg(received).withColumnRenamed("dst", "src")
 
     start = users.select(F.col("node").alias("src"), F.lit(even_share).alias("score")).union(
         users.sparkSession.range(1).select(F.lit(_POOL), F.lit(n_pooled * even_share))

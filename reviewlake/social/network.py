@@ -21,13 +21,6 @@ def _listed(users: DataFrame) -> DataFrame:
     return listed.where(F.col("friend_id") != F.col("user_id")).drop("friends")
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row as it is and with ``src`` and ``dst`` swapped."""
-    swapped = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    others = pairs.drop("src", "dst").columns
-    return pairs.select(F.inline(F.array(F.struct("src", "dst"), swapped)), *others)
-
-
 @dataclass(frozen=True)
 class FriendGraph:
     """Users as bigint nodes, which shuffle and compare faster than their ids.

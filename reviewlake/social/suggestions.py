@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.lake.catalog import Catalog
+from reviewlake.operators.components import both_ways
 from reviewlake.operators.overlap import overlap_candidates
 from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.scratch import materialize
-from reviewlake.social.network import FriendGraph, both_ways
+from reviewlake.social.network import FriendGraph
 
 
 def suggest_friends(graph: FriendGraph, k: int) -> DataFrame:
@@ -17,7 +18,7 @@ def suggest_friends(graph: FriendGraph, k: int) -> DataFrame:
 
     Two users are strangers if neither lists the other.
     """
-    linked = both_ways(materialize(graph.friendships()))
+    linked = both_ways(materialize(graph.friendships()), "src", "dst")
     candidates = overlap_candidates(
         memberships=linked.where("is_mutual").drop("is_mutual").toDF("item", "via"),
         k=k,

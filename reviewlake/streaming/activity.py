@@ -13,7 +13,7 @@ from reviewlake.lake.catalog import Catalog
 from reviewlake.operators.timelines import merge_spans
 from reviewlake.scratch import new_folder
 from reviewlake.sources.keyed_table import KeyedTable
-from reviewlake.streaming.runtime import append_to, merge_into, replay
+from reviewlake.streaming.runtime import ONCE, RunMode, append_to, merge_into, replay
 
 WINDOW_DAYS = 7
 SESSION_GAP_SECONDS = 30 * 60
@@ -28,9 +28,9 @@ class LiveWeeklyVisits:
         schema = "state string, window_start date, n_visits bigint"
         self._table = KeyedTable(spark, path, ["state", "window_start"], schema)
 
-    def start(self, checkins: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, checkins: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of raw check-in lists."""
-        return merge_into(checkins, self._table.path, self._count, self._merge, every)
+        return merge_into(checkins, self._table.path, self._count, self._merge, mode)
 
     def read(self) -> DataFrame:
         """``(state, window_start, n_visits)`` for each window with a visit."""
@@ -70,16 +70,14 @@ class LiveSessions:
         )
         self._table = KeyedTable(spark, path, ["user_id"], schema)
 
-    def start(
-        self, reviews: DataFrame, tips: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
+    def start(self, reviews: DataFrame, tips: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of raw reviews and one of raw tips."""
         time = exact_time("date")
         span = "user_id", time.alias("session_start"), time.alias("session_end")
         events = reviews.select(*span, F.lit(1).alias("n_reviews"), F.lit(0).alias("n_tips")).union(
             tips.select(*span, F.lit(0), F.lit(1))
         )
-        return merge_into(events.dropna(), self._table.path, self._combine, self._merge, every)
+        return merge_into(events.dropna(), self._table.path, self._combine, self._merge, mode)
 
     def read(self) -> DataFrame:
         """One row per session, with its first and last time and its reviews and tips."""
@@ -105,9 +103,7 @@ class LiveTipPairs:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
 
-    def start(
-        self, reviews: DataFrame, tips: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
+    def start(self, reviews: DataFrame, tips: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of raw reviews and one of raw tips.
 
         The join key includes a fortnight, of which a tip's range touches exactly two. That spreads
@@ -130,7 +126,7 @@ class LiveTipPairs:
         )
         is_close = F.abs(tip_seconds - review_seconds) <= PAIRING_SECONDS
         pairs = tips.join(reviews, [*keys, "fortnight"]).where(is_close).drop("fortnight")
-        return append_to(pairs, self._path, every)
+        return append_to(pairs, self._path, mode)
 
     def read(self) -> DataFrame:
         """One row per pair of a tip row and a review row."""

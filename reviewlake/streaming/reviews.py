@@ -15,7 +15,7 @@ from reviewlake.scratch import new_folder, store
 from reviewlake.sources import files, schemas
 from reviewlake.sources.extracts import read_extract
 from reviewlake.sources.keyed_table import KeyedTable
-from reviewlake.streaming.runtime import append_to, merge_into, replay, upsert_into
+from reviewlake.streaming.runtime import ONCE, RunMode, append_to, merge_into, replay, upsert_into
 
 # Decimals add and subtract exactly, so a withdrawn rating leaves no rounding error behind.
 _STAR_TOTAL = "decimal(38,16)"
@@ -28,11 +28,11 @@ class LiveReviews:
         self._spark, self._path = spark, path
         self._names = businesses.select(F.col("b_id").alias("business_id"), "name")
 
-    def start(self, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, reviews: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of raw reviews. The state holds only the ids seen so far."""
         first_copies = reviews.dropDuplicates(["review_id"])
         named = stream_join(first_copies, self._names, "business_id", spread_by="review_id")
-        return append_to(named.select(*reviews.columns, "name"), self._path, every)
+        return append_to(named.select(*reviews.columns, "name"), self._path, mode)
 
     def read(self) -> DataFrame:
         """The reviews of known businesses so far, each with its business's ``name``."""
@@ -48,9 +48,9 @@ class LiveVersions:
         schema = StructType([*schemas.REVIEW, *version]).add("n_versions", LongType())
         self._table = KeyedTable(spark, path, ["review_id"], schema)
 
-    def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, updates: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of review updates. A batch costs the same however large the table is."""
-        return upsert_into(latest_versions(updates, n_versions=F.count("*")), self._table, every)
+        return upsert_into(latest_versions(updates, n_versions=F.count("*")), self._table, mode)
 
     def read(self) -> DataFrame:
         """Each review's newest version, with the number of versions received."""
@@ -80,14 +80,14 @@ class LiveRatings:
             f"business_id string, n_reviews bigint, n_positive bigint, stars {_STAR_TOTAL}",
         )
 
-    def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, updates: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of review updates."""
         originals = as_originals(self._reviews.select("review_id", "business_id", "stars"))
         if self._totals.version() < 0:
             self._votes.commit(0, originals)
             self._totals.add(0, _tally(self._votes.read().withColumn("sign", F.lit(1))))
         votes = updates.select(originals.columns)
-        return merge_into(votes, self._path, latest_versions, self._merge, every)
+        return merge_into(votes, self._path, latest_versions, self._merge, mode)
 
     def read(self) -> DataFrame:
         """Count, positive count and mean of each business's currently valid ratings."""
@@ -98,11 +98,10 @@ class LiveRatings:
     def _merge(self, latest: DataFrame, version: int) -> None:
         old = self._votes.lookup(latest)
         new = latest_versions(latest.unionByName(old)).withColumn("sign", F.lit(1))
-        signed = store(new.unionByName(old.withColumn("sign", F.lit(-1))))
-        # The totals go first: until the votes change, a repeated batch finds the same difference.
-        self._totals.add(version, _tally(signed.rows))
-        self._votes.commit(version, signed.rows.where(F.col("sign") > 0))
-        signed.release()
+        with store(new.unionByName(old.withColumn("sign", F.lit(-1)))) as signed:
+            # Totals go first: until the votes change, a repeated batch finds the same difference.
+            self._totals.add(version, _tally(signed))
+            self._votes.commit(version, signed.where(F.col("sign") > 0))
 
 
 def _tally(signed_votes: DataFrame) -> DataFrame:

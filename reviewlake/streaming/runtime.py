@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their input folders, their launch, and replays of history."""
+"""What the streaming jobs share: their input folders, their sinks, and replays of history."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_REPLAY_PARTITION_BYTES = 2 * 1024 * 1024
+_REPLAY_BYTES_PER_PARTITION = 2 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,29 @@ class Inbox:
         )
 
 
-def append_to(rows: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Start appending a stream to a Parquet table, exactly once.
+@dataclass(frozen=True)
+class RunMode:
+    """How a streaming job runs.
 
-    With an interval such as ``"5 minutes"`` the query runs on; without, it stops once caught up.
+    With an interval such as ``"5 minutes"`` for ``every`` it runs on; without, it stops once it has
+    caught up. A job's first start fixes ``state_partitions``, by default as the session's shuffle
+    partitions.
     """
-    with overridden(rows.sparkSession, _STATE_SETTINGS):
-        return _writer(rows, path, every).start(path, "parquet")
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+ONCE = RunMode()
 
 
-def upsert_into(totals: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+def append_to(rows: DataFrame, path: str, mode: RunMode) -> StreamingQuery:
+    """Start appending a stateful stream to a Parquet table, exactly once."""
+    writer = _writer(rows, path, mode).format("parquet").option("path", path)
+    return _start_stateful(rows.sparkSession, writer, mode)
+
+
+def upsert_into(totals: DataFrame, table: KeyedTable, mode: RunMode) -> StreamingQuery:
     """Start committing the rows of a streaming aggregate that each batch changes."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
@@ -74,9 +87,8 @@ def upsert_into(totals: DataFrame, table: KeyedTable, every: str | None = None)
             # The table has this batch already, but Spark saves its state only by computing it.
             changed.write.save(format="noop", mode="append")
 
-    writer = _writer(totals, table.path, every).outputMode("update")
-    with overridden(totals.sparkSession, _STATE_SETTINGS):
-        return writer.foreachBatch(handle).start()
+    writer = _writer(totals, table.path, mode).outputMode("update").foreachBatch(handle)
+    return _start_stateful(totals.sparkSession, writer, mode)
 
 
 def merge_into(
@@ -84,7 +96,7 @@ def merge_into(
     path: str,
     reduce_batch: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, int], None],
-    every: str | None = None,
+    mode: RunMode,
 ) -> StreamingQuery:
     """Start a query that reduces each batch and hands it to ``merge`` with a version from 1.
 
@@ -94,16 +106,23 @@ def merge_into(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reduced = store(reduce_batch(batch))
-        merge(reduced.rows, batch_id + 1)
-        reduced.release()
+        with store(reduce_batch(batch)) as reduced:
+            merge(reduced, batch_id + 1)
+
+    return _writer(rows, path, mode).foreachBatch(handle).start()
+
 
-    return _writer(rows, path, every).foreachBatch(handle).start()
+def _writer(rows: DataFrame, path: str, mode: RunMode) -> DataStreamWriter:
+    trigger = {"processingTime": mode.every} if mode.every else {"availableNow": True}
+    progress = files.join(path, "_progress")
+    return rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
 
 
-def _writer(rows: DataFrame, path: str, every: str | None) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", files.join(path, "_progress"))
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def _start_stateful(spark: SparkSession, writer: DataStreamWriter, mode: RunMode) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the caller's are restored at once."""
+    n_partitions = mode.state_partitions or shuffle_partitions(spark)
+    with overridden(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}):
+        return writer.start()
 
 
 def replay(
@@ -128,12 +147,11 @@ def replay(
     inboxes = side_by_side(spark, prepare, tables)
     # Every partition has its own state store to load and commit, so a short history gets few.
     n_bytes = sum(files.size_in_bytes(spark, inbox.path) for inbox in inboxes)
-    n_partitions = min(shuffle_partitions(spark), 2 + n_bytes // _REPLAY_PARTITION_BYTES)
+    worthwhile = 2 + n_bytes // _REPLAY_BYTES_PER_PARTITION
+    mode = RunMode(state_partitions=min(worthwhile, shuffle_partitions(spark)))
     for batch in range(n_batches):
         for inbox in inboxes:
             held = files.join(inbox.path, "_held", f"batch={batch}")
             if files.exists(spark, held):
                 files.move(spark, held, files.join(inbox.path, f"batch-{batch}"))
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
-            query = start(*[inbox.stream() for inbox in inboxes])
-        query.awaitTermination()
+        start(*[inbox.stream() for inbox in inboxes], mode).awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -48,9 +49,15 @@ def in_order(rows) -> list[tuple]:
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB with each extract as a view."""
+    return _connect(data_dir).sql(statement)
+
+
+@cache
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
     for name in EXTRACTS:
-        duckdb.read_parquet(extract_path(data_dir, name)).create_view(name, replace=True)
-    return duckdb.sql(statement)
+        connection.read_parquet(extract_path(data_dir, name)).create_view(name)
+    return connection
 
 
 def sql_file(report) -> Path:
@@ -69,15 +76,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = run_sql(data_dir, statement).to_arrow_table()
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (actual, expected)))
-
-
-def assert_same_rows(actual, expected) -> None:
-    """Equal as multisets, allowing floats to differ by rounding."""
-    actual, expected = in_order(actual), in_order(expected)
-    for found, wanted in zip(actual, expected):
-        assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    found, wanted = (in_order(tuple(r.values()) for r in t.to_pylist()) for t in (actual, expected))
+    for ours, theirs in zip(found, wanted):
+        assert all(map(_same_value, ours, theirs)), f"{ours} != {theirs} on {data_dir}"
+    assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}, on {data_dir}"
 
 
 def _same_value(a, b) -> bool:

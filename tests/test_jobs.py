@@ -18,6 +18,7 @@ from reviewlake.plans import builds, history, partitions, staging, subsets
 from reviewlake.plans.builds import BuildOptions
 from reviewlake.plans.from_extracts import land_extracts, table_tip
 from reviewlake.plans.upserts import ReviewStore
+from reviewlake.quality.consistency import check_key
 from reviewlake.quality.landing import MissingInputError, audit
 from reviewlake.quality.stored_tables import TableCheckError, check_tables
 from reviewlake.quality.validation import quarantine_reviews
@@ -166,6 +167,12 @@ def test_one_bad_table_hides_no_other(spark, tmp_path):
     ]
 
 
+def test_a_key_check_tells_copies_from_conflicts(spark):
+    rows = [("once", ""), ("copy", "x"), ("copy", "x"), ("clash", ""), ("clash", None)]
+    table = small_table(spark, [*rows, (None, "x"), (None, "y")], "id string, text string")
+    assert check_key(table, "id").first() == Row(n_rows=7, n_null=2, n_repeated=2, n_conflicting=1)
+
+
 def test_every_review_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     data = Catalog(spark, awkward_dir)
     clean, held = quarantine_reviews(data.reviews(), data.businesses(), data.users(), str(tmp_path))

@@ -83,7 +83,7 @@ def test_components_of_a_long_chain_take_few_passes(spark, monkeypatch):
     )
     found = components.connected_components(nodes, small_table(spark, edges, "src long, dst long"))
     assert rows_of(found) == [(node, min(group), len(group)) for group in groups for node in group]
-    assert len(seeds) <= 12
+    assert len(seeds) <= 8
 
 
 def best_partners(vias_of: dict[int, set], k: int, min_shared: int, excluded: set) -> list[tuple]:

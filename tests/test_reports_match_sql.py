@@ -8,6 +8,7 @@ import pytest
 
 import reviewlake
 from reviewlake.quality.landing import MissingInputError
+from reviewlake.session import side_by_side
 from tests.support import REPORTS, check_report, sql_file
 
 WITH_SQL = {name: report for name, report in REPORTS.items() if sql_file(report).exists()}
@@ -15,23 +16,22 @@ WITH_SQL = {name: report for name, report in REPORTS.items() if sql_file(report)
 REFUSE_NO_INPUT = {"load_activity_tables", "load_business_tables", "build_lake", "monthly_refresh"}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    check_report(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check_report(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, empty_dir) -> dict:
+    """A session for each folder, so that the three can be checked at the same time."""
+    return {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in REFUSE_NO_INPUT:
-        with pytest.raises(MissingInputError):
-            WITH_SQL[name](spark, empty_dir)
-    else:
-        check_report(spark, name, empty_dir)
+def test_report_matches_its_sql(spark, sessions, empty_dir, name):
+    def check(folder: str) -> None:
+        if folder == empty_dir and name in REFUSE_NO_INPUT:
+            with pytest.raises(MissingInputError):
+                WITH_SQL[name](sessions[folder], folder)
+        else:
+            check_report(sessions[folder], name, folder)
+
+    side_by_side(spark, check, sessions)
 
 
 def test_every_sql_file_belongs_to_a_report():

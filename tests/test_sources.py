@@ -104,7 +104,7 @@ def test_first_lines_of_a_stored_download_span_blocks(spark):
 def test_a_raw_zone_may_hold_single_files(spark, tmp_path):
     (tmp_path / "export_tip.csv").write_text("text,user_id\nhi,u\n")
     raw = RawZone(spark, str(tmp_path))
-    assert rows_of(raw.read("tip")) == [("hi", "u")]
+    assert [row.asDict() for row in raw.read("tip").collect()] == [{"text": "hi", "user_id": "u"}]
     with pytest.raises(FileNotFoundError):
         raw.read("review")
 

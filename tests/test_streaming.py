@@ -16,7 +16,7 @@ from reviewlake.sources import schemas
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.activity import LiveSessions, LiveTipPairs, LiveWeeklyVisits
 from reviewlake.streaming.reviews import LiveRatings, LiveReviews, LiveVersions
-from reviewlake.streaming.runtime import Inbox, merge_into
+from reviewlake.streaming.runtime import Inbox, RunMode, merge_into, replay
 from tests.support import rows_of, table_of
 
 
@@ -50,7 +50,7 @@ def test_a_running_job_stores_each_review_once(spark, tmp_path, inbox, businesse
     table, reviews = LiveReviews(spark, str(tmp_path), businesses), inbox(schemas.REVIEW)
     first, second = ({"review_id": name, "business_id": "b"} for name in "12")
     deliver(reviews, first, {"review_id": "3", "business_id": "unknown"})
-    query = table.start(reviews.stream(), every="100 milliseconds")
+    query = table.start(reviews.stream(), RunMode(every="100 milliseconds"))
     try:
         query.processAllAvailable()
         deliver(reviews, first, second)
@@ -141,12 +141,16 @@ def test_a_partner_that_is_years_late_is_still_found(spark, tmp_path, inbox, tip
     assert sorted(times) == [datetime(2012, 1, 1), datetime(2012, 1, 8)]
 
 
-def test_batches_are_merged_with_adaptive_execution(spark, tmp_path, inbox):
-    tips, seen = inbox(schemas.TIP), []
+def test_a_replay_delivers_each_row_once_in_three_adaptive_batches(spark, tmp_path):
+    batches = {}
 
-    def note_setting(batch, version: int) -> None:
-        seen.append((version, batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+    def note(batch, version: int) -> None:
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        batches[version] = [row.id for row in batch.collect()]
 
-    deliver(tips, {})
-    merge_into(tips.stream(), str(tmp_path), lambda batch: batch, note_setting).awaitTermination()
-    assert seen == [(1, "true")]
+    def start(numbers, mode: RunMode):
+        return merge_into(numbers, str(tmp_path), lambda batch: batch, note, mode)
+
+    replay(start, [spark.range(100)])
+    assert list(batches) == [1, 2, 3] and all(batches.values())
+    assert sorted(number for batch in batches.values() for number in batch) == list(range(100))
