@@ -15,7 +15,7 @@ from reviewlake.functions import geo
 from reviewlake.functions.numbers import decimal_number
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import RESTAURANTS, in_category
-from reviewlake.operators.components import connected_components
+from reviewlake.operators.graphs import connected_components
 from reviewlake.operators.proximity import surroundings
 from reviewlake.operators.ranking import with_ordered_ids
 from reviewlake.scratch import materialize

@@ -28,16 +28,15 @@ def real_visits(checkins: DataFrame) -> DataFrame:
 def visits_per_period(checkins: DataFrame) -> DataFrame:
     """Each business's number of visits at three grains: ``day``, ``weekday`` and ``month``."""
     day = F.col("visit_time").cast("date")
-    daily = real_visits(checkins).groupBy("business_id", day.alias("date")).count()
-    periods = [
-        F.col("date").cast("string").alias("day"),
-        F.dayname("date").alias("weekday"),
-        dates.month_label("date").alias("month"),
-    ]
+    grains = {"day": day, "weekday": F.dayname(day), "month": F.trunc(day, "month")}
+    grain = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in grains])
+    period = F.coalesce(F.col("day").cast("string"), "weekday", dates.month_label("month"))
     return (
-        daily.unpivot(["business_id", "count"], periods, "grain", "period")
-        .groupBy("business_id", "grain", "period")
-        .agg(F.sum("count").alias("n"))
+        real_visits(checkins)
+        .withColumns(grains)
+        .groupingSets([("business_id", name) for name in grains], "business_id", *grains)
+        .agg(F.count("*").alias("n"))
+        .select("business_id", grain.alias("grain"), period.alias("period"), "n")
     )
 
 

@@ -100,6 +100,6 @@ def _features(today: int) -> Column:
 
 
 def predict_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every business's probability of having closed, judging by its ratings and activity."""
+    """Every business's probability of having closed, going by its ratings and activity."""
     data = Catalog(spark, data_dir)
     return closure_risk(data.businesses(), data.reviews(), data.checkins())

@@ -31,26 +31,28 @@ class BiasModel:
     @classmethod
     def fit(cls, ratings: DataFrame, iterations: int) -> BiasModel:
         """Fit rows of ``user_id``, ``business_id`` and ``stars`` by alternating least squares."""
-        stored = materialize(ratings.select("user_id", "business_id", "stars"))
-        (mean,) = stored.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()
-        by_user = SaltedTable(stored, "user_id")
-        by_business = SaltedTable(stored, "business_id")
-
-        def solve(key: str, with_other_offset: DataFrame) -> DataFrame:
-            unexplained = F.sum(F.col("stars") - mean - F.col("offset"))
-            return with_other_offset.groupBy(key).agg(
-                F.count("*").alias("n_reviews"),
-                F.avg("stars").alias("avg_stars"),
-                (unexplained / (F.count("*") + SHRINKAGE)).alias("offset"),
+        n_reviews, stars = F.sum("n"), F.sum("stars")
+        pairs = materialize(
+            ratings.groupBy("user_id", "business_id").agg(
+                F.count("*").alias("n"), stars.alias("stars")
             )
+        )
+        (mean,) = pairs.agg(F.coalesce(stars / n_reviews, F.lit(NEUTRAL_STARS))).first()
+        by_user, by_business = SaltedTable(pairs, "user_id"), SaltedTable(pairs, "business_id")
+        unexplained = F.sum(F.col("stars") - F.col("n") * (mean + F.col("offset")))
+        measures = (
+            n_reviews.alias("n_reviews"),
+            (stars / n_reviews).alias("avg_stars"),
+            (unexplained / (n_reviews + SHRINKAGE)).alias("offset"),
+        )
 
         def solve_users(businesses: DataFrame) -> DataFrame:
-            return solve("user_id", by_business.join(businesses))
+            return by_business.join(businesses).groupBy("user_id").agg(*measures)
 
         def refine(businesses: DataFrame) -> DataFrame:
-            return solve("business_id", by_user.join(solve_users(businesses)))
+            return by_user.join(solve_users(businesses)).groupBy("business_id").agg(*measures)
 
-        first = solve("business_id", stored.withColumn("offset", F.lit(0.0)))
+        first = pairs.withColumn("offset", F.lit(0.0)).groupBy("business_id").agg(*measures)
         businesses = iterate(first, refine, iterations - 1, steps_per_plan=3)
         return cls(mean, businesses, solve_users(businesses))
 

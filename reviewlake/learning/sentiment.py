@@ -78,7 +78,7 @@ def learn_review_sentiment(
 
 
 def learn_tip_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean number of stars that each business's tips read like, judging by reviews."""
+    """The mean number of stars that each business's tips read like, going by reviews."""
     data = Catalog(spark, data_dir)
     training = distinct_reviews(data.reviews(), "text", valid_stars().alias("stars")).dropna()
     scored = rate_texts(training, data.tips().select("business_id", "text").dropna())

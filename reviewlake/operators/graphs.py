@@ -1,9 +1,4 @@
-"""Connected components by randomised contraction.
-
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Each pass
-merges every node into a neighbour, which shrinks the graph by a constant factor whatever its shape.
-A chain therefore takes a logarithmic number of passes, each cheaper than the one before.
-"""
+"""Graphs that are given as tables of edges."""
 
 from __future__ import annotations
 
@@ -29,6 +24,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has a unique bigint ``node``. ``edges`` has ``src`` and ``dst``; their direction,
     repeats and loops do not matter.
+
+    Each pass merges every node into a neighbour, which shrinks the graph by a constant factor, so
+    even a chain takes a logarithmic number of ever cheaper passes (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020).
     """
     merges = []
     graph = _store_graph(edges)

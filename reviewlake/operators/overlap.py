@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.components import both_ways
+from reviewlake.operators.graphs import both_ways
 from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.operators.skew import fan_out_join, tiled_join
 from reviewlake.scratch import materialize

@@ -18,7 +18,7 @@ from reviewlake.scratch import materialize
 from reviewlake.session import shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
-MIN_SHARD_ROWS = 100_000
+MIN_SHARD_ROWS = 250_000
 
 # One tile of a many-to-many join meets about this many rows of each side.
 TILE_ROWS = 1024
@@ -46,16 +46,13 @@ class SaltedTable:
             self._rows = materialize(self._with_shards(rows).select(*rows.columns, salt))
 
     def join(self, values: DataFrame) -> DataFrame:
-        """The inner join with a table that has one row per key.
-
-        ``values`` is the hashed side, so the large table is not sorted anew for every join.
-        """
+        """The inner join with a table that has one row per key."""
         keys = [self._key]
         if self._hot_keys is not None:
             keys.append("_salt")
             salt = _each_of("_shards").alias("_salt")
             values = self._with_shards(values).select(*values.columns, salt)
-        return self._rows.join(values.hint("shuffle_hash"), keys).drop("_salt")
+        return self._rows.join(values, keys).drop("_salt")
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._hot_keys), self._key, "left")

@@ -108,6 +108,8 @@ def _run(
     waves: Sequence[Sequence[str]],
     options: BuildOptions,
 ) -> DataFrame:
+    if files.same_path(spark, raw_root, lake_root):
+        raise FileExistsError(f"A lake in {lake_root} would replace the raw data")
     raw = RawZone(spark, raw_root, options.infer_schemas)
     fingerprints = require_landed(raw, required)
     inputs = dict(zip(required, side_by_side(spark, lambda name: _read_rows(raw, name), required)))

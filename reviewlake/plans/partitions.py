@@ -45,14 +45,18 @@ def reload_years(reviews: DataFrame, path: str, years: Sequence[str]) -> DataFra
         raise ValueError(f"Years must have four digits or be {UNKNOWN!r}, unlike {invalid}")
     spark = reviews.sparkSession
     chosen = with_period(reviews, BY_YEAR).where(F.col(BY_YEAR).isin(list(years)))
+    if years and UNKNOWN not in years:
+        # Unlike the parsed year, this implied range lets a Parquet scan skip whole row groups.
+        chosen = chosen.where(F.col("date").between(min(years), f"{max(years)}-13"))
 
+    folders = [files.join(path, f"{BY_YEAR}={year}") for year in years]
+    old_files = {folder: files.names_in(spark, folder) for folder in folders}
     writer = chosen.hint("rebalance", BY_YEAR).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=BY_YEAR)
 
-    (filled,) = chosen.agg(F.collect_set(BY_YEAR)).first()
-    for year in set(years) - set(filled):
-        folder = files.join(path, f"{BY_YEAR}={year}")
-        if files.exists(spark, folder):
+    # Every write names its files anew, so a folder that looks the same received no rows.
+    for folder, names in old_files.items():
+        if names and files.names_in(spark, folder) == names:
             replace_table(reviews.where(F.lit(False)), folder)
     return spark.read.schema(chosen.schema).parquet(path)
 
@@ -69,13 +73,11 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reload_partitions(
-    spark: SparkSession, data_dir: str, years: Sequence[str] = ("2018", "2019")
-) -> DataFrame:
+def reload_partitions(spark: SparkSession, data_dir: str, years: str = "2018,2019") -> DataFrame:
     """Write the review table by year, then reload some years with next month's businesses."""
     data = Catalog(spark, data_dir)
     path = new_folder(spark, "review")
     write_by_period(review_table(data.reviews(), data.businesses()), path, BY_YEAR)
     next_businesses = business_table(read_extract(spark, data_dir, "raw_business_next"))
-    table = reload_years(review_table(data.reviews(), next_businesses), path, years)
+    table = reload_years(review_table(data.reviews(), next_businesses), path, years.split(","))
     return table.select("review_id", "business_id", BY_YEAR, "name")

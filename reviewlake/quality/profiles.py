@@ -34,7 +34,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*map(_cell, rows.schema))))
         for name, rows in tables.items()
     ]
-    values = reduce(DataFrame.unionByName, cells).groupBy(*column, "value", "length").count()
+    is_long = F.octet_length("text") >= _DIGEST_BYTES
+    value = F.when(is_long, F.unhex(F.sha2("text", 256))).otherwise(F.col("text").cast("binary"))
+    length = F.when(F.col("is_text"), F.length("text"))
+    values = (
+        reduce(DataFrame.unionByName, cells)
+        .groupBy(*column, value.alias("value"), length.alias("length"))
+        .count()
+    )
     # A row that counts for nothing keeps the columns of an empty table in the report.
     placeholders = small_table(
         values.sparkSession,
@@ -54,17 +61,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cell(field: StructField) -> Column:
-    """A value of any type as bytes that are equal exactly when the values are."""
-    value, length = F.col(field.name), F.lit(None).cast("int")
-    if isinstance(field.dataType, StringType):
-        length = F.length(value)
-    elif isinstance(field.dataType, (FloatType, DoubleType)):
+    """A value of any type as text that is equal exactly when the values are, as 0.0 and -0.0."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, (FloatType, DoubleType)):
         value = F.when(value == 0, 0.0).otherwise(value)
-    content = value.cast("string").cast("binary")
-    is_long = F.octet_length(content) >= _DIGEST_BYTES
-    compact = F.when(is_long, F.unhex(F.sha2(content, 256))).otherwise(content)
     return F.struct(
-        F.lit(field.name).alias("column_name"), compact.alias("value"), length.alias("length")
+        F.lit(field.name).alias("column_name"),
+        F.lit(isinstance(field.dataType, StringType)).alias("is_text"),
+        value.cast("string").alias("text"),
     )
 
 

@@ -29,7 +29,7 @@ def find_faults(reviews: DataFrame, businesses: DataFrame, users: DataFrame) ->
     }
     flags = [fault.alias(name) for name, fault in own_faults.items()]
     user_ids = users.select(F.col("user_id").alias("u_id"))
-    judged = (
+    checked = (
         reviews.groupBy("review_id", "business_id", "user_id", *flags)
         .agg(F.count("*").alias("n_copies"))
         .join(businesses.select("b_id"), F.col("business_id") == F.col("b_id"), "left")
@@ -37,7 +37,7 @@ def find_faults(reviews: DataFrame, businesses: DataFrame, users: DataFrame) ->
     )
     faults = {"business": F.col("b_id").isNull(), "user": F.col("u_id").isNull()}
     reasons = names_where(faults | {name: F.col(name) for name in own_faults})
-    return judged.where(reasons != "").select("review_id", reasons.alias("reasons"), "n_copies")
+    return checked.where(reasons != "").select("review_id", reasons.alias("reasons"), "n_copies")
 
 
 def quarantine_reviews(
@@ -45,17 +45,17 @@ def quarantine_reviews(
 ) -> tuple[DataFrame, DataFrame]:
     """Write each review once, to ``review_clean`` or with its reasons to ``review_quarantine``."""
     faults = find_faults(reviews, businesses, users)
-    judged = reviews.dropDuplicates(["review_id"]).join(faults, "review_id", "left")
+    checked = reviews.dropDuplicates(["review_id"]).join(faults, "review_id", "left")
     is_clean = F.col("reasons").isNull()
-    judged.persist(StorageLevel.DISK_ONLY)
+    checked.persist(StorageLevel.DISK_ONLY)
     try:
-        clean = judged.where(is_clean).select(reviews.columns)
+        clean = checked.where(is_clean).select(reviews.columns)
         return (
             replace_table(clean, files.join(root, "review_clean")),
-            replace_table(judged.where(~is_clean), files.join(root, "review_quarantine")),
+            replace_table(checked.where(~is_clean), files.join(root, "review_quarantine")),
         )
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
 
 def with_types(businesses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.lake.catalog import Catalog
-from reviewlake.operators.components import both_ways, connected_components
+from reviewlake.operators.graphs import both_ways, connected_components
 from reviewlake.operators.iteration import iterate
 from reviewlake.operators.skew import SaltedTable
 from reviewlake.scratch import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.lake.catalog import Catalog
-from reviewlake.operators.components import both_ways
+from reviewlake.operators.graphs import both_ways
 from reviewlake.operators.overlap import overlap_candidates
 from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.scratch import materialize

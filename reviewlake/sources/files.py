@@ -17,6 +17,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings, such as a relative and an absolute one, name the same place."""
+    places = [resolve(spark, path) for path in (first, second)]
+    return len({system.makeQualified(location).toString() for system, location in places}) == 1
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = resolve(spark, path)

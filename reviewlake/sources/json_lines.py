@@ -86,7 +86,14 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     # apart; where the pattern meets a closing quote instead, the space is only whitespace.
     marked = lines.select("dataset", F.regexp_replace("line", r'(:\s*")', "$1 ").alias("line"))
     records = parse_objects(marked, MapType(StringType(), StringType()))
-    members = records.select("dataset", F.inline(_last_entry_per_key(F.col("record"))))
+    keys = F.map_keys("record")
+    # Where a line repeats a key, its last value counts.
+    comes_again = F.array_contains(F.slice(keys, F.col("pos") + 2, F.size(keys)), F.col("key"))
+    members = (
+        records.withColumn("has_repeats", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode_outer("record"))
+        .where(F.col("key").isNotNull() & ~(F.col("has_repeats") & comes_again))
+    )
     found = (
         members.groupBy("dataset", F.col("key").alias("field"), _type_of("value").alias("type"))
         .agg(F.count("value").alias("n"))
@@ -101,15 +108,6 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     return found.select("dataset", "field", data_type.alias("data_type"), "n_values")
 
 
-def _last_entry_per_key(record: Column) -> Column:
-    keys, entries = F.map_keys(record), F.map_entries(record)
-    last_ones = F.filter(
-        entries,
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry.key),
-    )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
-
-
 def _type_of(marked_value: str) -> Column:
     value = F.col(marked_value)
     return (

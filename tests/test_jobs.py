@@ -89,6 +89,10 @@ class TestBuild:
             builds.load_activity(spark, raw.root, str(tmp_path))
         assert not list(tmp_path.iterdir())
 
+    def test_the_lake_may_not_replace_the_raw_zone(self, spark, raw):
+        with pytest.raises(FileExistsError):
+            builds.load_all(spark, raw.root, f"file://{raw.root}/")
+
     def test_an_empty_table_fails_the_job(self, spark, raw, tmp_path):
         raw.land("review", table_of(spark, schemas.REVIEW, {"business_id": "unknown"}))
         with pytest.raises(TableCheckError, match="review: FAIL") as failure:

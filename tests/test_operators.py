@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.operators import components, copies, overlap, proximity, ranking, skew
+from reviewlake.operators import copies, graphs, overlap, proximity, ranking, skew
 from reviewlake.operators.iteration import iterate
 from reviewlake.operators.timelines import as_of_join, merge_spans
 from reviewlake.session import overridden, small_table
@@ -77,11 +77,11 @@ def test_components_of_a_long_chain_take_few_passes(spark, monkeypatch):
     groups = [range(3000), range(3500, 4500), [5000, 5001], [5002], [5003]]
     nodes = small_table(spark, [(node,) for group in groups for node in group], "node bigint")
 
-    seeds, choose = [], components._choose_leaders
+    seeds, choose = [], graphs._choose_leaders
     monkeypatch.setattr(
-        components, "_choose_leaders", lambda rows, seed: seeds.append(seed) or choose(rows, seed)
+        graphs, "_choose_leaders", lambda rows, seed: seeds.append(seed) or choose(rows, seed)
     )
-    found = components.connected_components(nodes, small_table(spark, edges, "src long, dst long"))
+    found = graphs.connected_components(nodes, small_table(spark, edges, "src long, dst long"))
     assert rows_of(found) == [(node, min(group), len(group)) for group in groups for node in group]
     assert len(seeds) <= 8
 
