@@ -6,8 +6,6 @@ map position costs as much as a single business.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from reviewlake.functions import geo
 from reviewlake.functions.numbers import decimal_number
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import RESTAURANTS, in_category
-from reviewlake.operators.graphs import connected_components
+from reviewlake.operators.density import density_clusters
 from reviewlake.operators.proximity import surroundings
 from reviewlake.operators.ranking import with_ordered_ids
 from reviewlake.scratch import materialize
@@ -54,44 +52,13 @@ def find_neighbourhoods(businesses: DataFrame, radius_m: float, min_neighbours:
     reach and joins the first such cluster by name, and the rest is ``noise``.
     """
     located = _located(businesses)
-    sites = located.groupBy(_SPOT).agg(F.count("*").alias("weight"), F.min("b_id").alias("first"))
-
-    # The cores of one block are all in reach of each other, so blocks are what has to be linked.
-    block = geo.cube(geo.position(), (geo.chord_m(radius_m) - geo.SLACK_M) / math.sqrt(3))
-    sites = materialize(
-        surroundings(materialize(sites), radius_m)
-        .groupBy(sites.columns)
-        .agg(F.when(F.sum("other.weight") > min_neighbours, block).alias("block"))
-    )
-    in_reach = materialize(
-        surroundings(sites.drop("first"), radius_m, labels=["block"])
-        .select(*_SPOT, "block", F.col("other.block").alias("core_block"))
-        .dropna(subset="core_block")
-        .distinct()
-    )
-    role = F.when(F.col("block").isNotNull(), "core").otherwise("border")
-    assigned = (
-        in_reach.join(_name_clusters(sites, in_reach), "core_block")
-        .groupBy(*_SPOT, role.alias("role"))
-        .agg(F.min("neighbourhood_id").alias("neighbourhood_id"))
-    )
-    return located.join(assigned, _SPOT, "left").drop(*_SPOT).fillna("noise", "role")
-
-
-def _name_clusters(sites: DataFrame, in_reach: DataFrame) -> DataFrame:
-    """``(core_block, neighbourhood_id)`` for each block that holds a core."""
-    firsts = sites.dropna(subset="block").groupBy("block").agg(F.min("first").alias("first"))
-    blocks = with_ordered_ids(firsts, ["first"], "node")
-    ids = blocks.select("block", "node")
-    links = (
-        in_reach.select("block", "core_block")
-        .distinct()
-        .join(ids.toDF("block", "src"), "block")
-        .join(ids.toDF("core_block", "dst"), "core_block")
-    )
-    names = blocks.select("node", "first").toDF("component", "neighbourhood_id")
-    named = connected_components(ids, links).join(names, "component")
-    return named.select(F.col("block").alias("core_block"), "neighbourhood_id")
+    spots = located.groupBy(_SPOT).agg(F.count("*").alias("weight"), F.min("b_id").alias("first"))
+    sites = with_ordered_ids(spots, ["first"], "node")
+    names = sites.select("node", "first").toDF("cluster", "neighbourhood_id")
+    clustered = density_clusters(sites, radius_m, min_neighbours + 1).join(names, "cluster")
+    is_core = F.col("is_core")
+    role = F.when(is_core, "core").when(~is_core, "border").otherwise("noise").alias("role")
+    return located.join(clustered, _SPOT, "left").select("b_id", role, "neighbourhood_id")
 
 
 def nearby_competitors(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,3 +73,28 @@ def cubes_in_reach(point: ColumnOrName, side_m: float, reach_m: float) -> Column
         for axis in AXES
     )
     return F.array_distinct(F.array(*[F.struct(x, y, z) for x in xs for y in ys for z in zs]))
+
+
+def box_around(point: ColumnOrName) -> Column:
+    """An aggregate: the ``low`` and ``high`` corners of the smallest box around positions."""
+    low, high = (
+        F.struct(*[extreme(as_column(point)[axis]).alias(axis) for axis in AXES])
+        for extreme in (F.min, F.max)
+    )
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def box_gap_m(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The shortest straight line between two boxes, which is 0 if they meet."""
+    a, b = as_column(a), as_column(b)
+    return _length(F.greatest(a.low[i] - b.high[i], b.low[i] - a.high[i], F.lit(0)) for i in AXES)
+
+
+def box_span_m(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The longest straight line from one box to another, or of a box with itself its diagonal."""
+    a, b = as_column(a), as_column(b)
+    return _length(F.greatest(a.high[i] - b.low[i], b.high[i] - a.low[i]) for i in AXES)
+
+
+def _length(components: Iterable[Column]) -> Column:
+    return F.sqrt(sum(component * component for component in components))

@@ -8,7 +8,7 @@ and along the circle's edge.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,17 @@ DEEPEST_LEVEL = 8
 _CELL = ["level", "cube"]
 
 
+def pairs_within(sparse: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """The rows of two tables that lie within the radius, as the structs ``site`` and ``other``.
+
+    ``sites`` may be of any density, but ``sparse`` must have few rows in any one circle.
+    """
+    reach = geo.chord_m(radius_m)
+    visits = _first_visits(_points(sparse, reach), reach).select("site", *_CELL)
+    met = tiled_join(visits, _residents(_points(sites, reach)), _CELL)
+    return met.where(geo.distance_m("site", "other") <= radius_m).select("site", "other")
+
+
 def surroundings(sites: DataFrame, radius_m: float, labels: Sequence[str] = ()) -> DataFrame:
     """For each site, rows that together cover every site within the radius exactly once.
 
@@ -35,18 +46,16 @@ def surroundings(sites: DataFrame, radius_m: float, labels: Sequence[str] = ())
     null for such totals and for the site itself. The nearest site is never part of a total.
     """
     reach = geo.chord_m(radius_m)
-    top_side = 2 * reach + 1
-    points = sites.select(F.struct("*").alias("site"), geo.position().alias("at"))
-    points = points.withColumns({"level": F.lit(0), "cube": geo.cube("at", top_side)})
+    points = _points(sites, reach)
     crowded = points.groupBy("cube").count().where(F.col("count") > CROWD)
     if crowded.isEmpty():
-        visits = _first_visits(points, top_side, reach).select("site", *_CELL)
+        visits = _first_visits(points, reach).select("site", *_CELL)
         return _compare(fan_out_join(visits, _residents(points), _CELL), radius_m, labels)
 
-    paths = _paths(points, materialize(crowded), top_side)
+    paths = _paths(points, materialize(crowded), reach)
     cells = materialize(_cells(paths))
     homes = materialize(_homes(paths, cells))
-    visits = _descend(_first_visits(homes, top_side, reach), cells, reach)
+    visits = _descend(_first_visits(homes, reach), cells, reach)
 
     one_by_one = visits.where(F.col("action") == "compare").drop("action")
     compared = _compare(tiled_join(one_by_one, _residents(homes), _CELL), radius_m, labels)
@@ -60,8 +69,17 @@ def surroundings(sites: DataFrame, radius_m: float, labels: Sequence[str] = ())
     return compared.unionByName(totalled.select("site.*", "other"), allowMissingColumns=True)
 
 
-def _first_visits(points: DataFrame, top_side: float, reach: float) -> DataFrame:
-    adjoining = F.explode(geo.cubes_in_reach("at", top_side, reach))
+def _top_side(reach: float) -> float:
+    return 2 * reach + 1
+
+
+def _points(sites: DataFrame, reach: float) -> DataFrame:
+    points = sites.select(F.struct("*").alias("site"), geo.position().alias("at"))
+    return points.withColumns({"level": F.lit(0), "cube": geo.cube("at", _top_side(reach))})
+
+
+def _first_visits(points: DataFrame, reach: float) -> DataFrame:
+    adjoining = F.explode(geo.cubes_in_reach("at", _top_side(reach), reach))
     return points.withColumn("level", F.lit(0)).withColumn("cube", adjoining)
 
 
@@ -79,10 +97,10 @@ def _compare(pairs: DataFrame, radius_m: float, labels: Sequence[str]) -> DataFr
     )
 
 
-def _paths(points: DataFrame, crowded: DataFrame, top_side: float) -> DataFrame:
+def _paths(points: DataFrame, crowded: DataFrame, reach: float) -> DataFrame:
     """Each site's cube at the top level and, if that is crowded, at every level below."""
     deepest = F.when(F.col("count").isNull(), 0).otherwise(DEEPEST_LEVEL)
-    side = top_side / F.pow(F.lit(DIVISIONS), "level")
+    side = _top_side(reach) / F.pow(F.lit(DIVISIONS), "level")
     return (
         points.join(crowded, "cube", "left")
         .select("site", "at", F.explode(F.sequence(F.lit(0), deepest)).alias("level"))
@@ -91,14 +109,9 @@ def _paths(points: DataFrame, crowded: DataFrame, top_side: float) -> DataFrame:
 
 
 def _cells(paths: DataFrame) -> DataFrame:
-    """The number of sites in each cube and the corners of the smallest box around them."""
-    low, high = (
-        F.struct(*[extreme(F.col("at")[axis]).alias(axis) for axis in geo.AXES])
-        for extreme in (F.min, F.max)
-    )
-    return paths.groupBy(*_CELL, "parent").agg(
-        F.count("*").alias("n_sites"), low.alias("low"), high.alias("high")
-    )
+    """The number of sites in each cube and the smallest box around them."""
+    contents = F.count("*").alias("n_sites"), geo.box_around("at").alias("box")
+    return paths.groupBy(*_CELL, "parent").agg(*contents)
 
 
 def _is_leaf() -> Column:
@@ -107,7 +120,7 @@ def _is_leaf() -> Column:
 
 def _homes(paths: DataFrame, cells: DataFrame) -> DataFrame:
     """Each site's undivided cube, and a distance within which it is sure to have company."""
-    diagonal = _length(F.col("high")[axis] - F.col("low")[axis] for axis in geo.AXES)
+    diagonal = geo.box_span_m("box", "box")
     return (
         paths.join(cells.drop("parent"), _CELL)
         .groupBy("site", "at")
@@ -121,9 +134,8 @@ def _homes(paths: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _descend(visits: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     """Walk all sites down the levels at once, settling what to do about each cube they meet."""
-    at, low, high = F.col("at"), F.col("low"), F.col("high")
-    nearest = _length(F.greatest(low[a] - at[a], at[a] - high[a], F.lit(0.0)) for a in geo.AXES)
-    farthest = _length(F.greatest(at[a] - low[a], high[a] - at[a]) for a in geo.AXES)
+    here = F.struct(F.col("at").alias("low"), F.col("at").alias("high"))
+    nearest, farthest = geo.box_gap_m(here, "box"), geo.box_span_m(here, "box")
     inside = (farthest < reach - geo.SLACK_M) & (nearest > F.col("company_m") + geo.SLACK_M)
     action = F.when(inside, "total").when(_is_leaf(), "compare").otherwise("divide")
     visitor = ["site", "at", "company_m"]
@@ -139,7 +151,3 @@ def _descend(visits: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
         if deeper.isEmpty():
             return reduce(DataFrame.unionByName, levels)
         met = deeper.join(cells.where(F.col("level") == len(levels)), "parent")
-
-
-def _length(components: Iterable[Column]) -> Column:
-    return F.sqrt(sum(component * component for component in components))

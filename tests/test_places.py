@@ -7,9 +7,10 @@ from itertools import product
 
 import pytest
 
+from reviewlake.analytics.places import business_neighbourhoods
 from reviewlake.operators import proximity
 from tests.awkward import write_extracts
-from tests.support import check_report
+from tests.support import check_report, rows_of
 
 
 def restaurant(number: int, latitude: float, longitude: float, **columns: str | None) -> dict:
@@ -40,3 +41,17 @@ def test_clumps_of_every_density_are_counted_exactly(spark, tmp_path, monkeypatc
             spot = draw.gauss(north, degrees), draw.gauss(east, degrees)
             places.append(restaurant(len(places), *spot, stars=draw.choice(["2", "4.5", None])))
     check_report(spark, name, write_extracts(tmp_path, {"raw_business": places}))
+
+
+def test_two_crowds_are_joined_by_a_single_inner_site(spark, tmp_path):
+    """Two streets lie just out of reach. In the second town, one middle shop juts out."""
+    metre, places = 1 / 111_195, []
+    for town, jut in enumerate([0, 0.6]):
+        for north, shop in product([5, 205.5], range(20)):
+            shift = jut if (north, shop) == (5, 7) else 0
+            east = 5 + shop + town * 10 * 200 / 3**0.5
+            places.append(restaurant(len(places), (north + shift) * metre, east * metre))
+    data_dir = write_extracts(tmp_path, {"raw_business": places})
+    check_report(spark, "business_neighbourhoods", data_dir)
+    found = business_neighbourhoods(spark, data_dir).groupBy("neighbourhood_id").count()
+    assert rows_of(found) == [("b0", 20), ("b20", 20), ("b40", 40)]

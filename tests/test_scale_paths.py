@@ -7,7 +7,7 @@ import re
 import pytest
 
 from reviewlake.analytics import categories
-from reviewlake.operators import copies, overlap, proximity, ranking, skew
+from reviewlake.operators import copies, density, overlap, proximity, ranking, skew
 from reviewlake.session import overridden
 from tests.support import REPORTS, check_report, final_plan
 
@@ -46,6 +46,7 @@ def test_results_stay_exact_when_hot_keys_are_split(spark, awkward_dir, monkeypa
     monkeypatch.setattr(overlap, "HUB_SIZE", 5)
     monkeypatch.setattr(overlap, "SIGNATURE_SIZE", 3)
     monkeypatch.setattr(proximity, "CROWD", 2)
+    monkeypatch.setattr(density, "CROWDED_BLOCK_SITES", 2)
     monkeypatch.setattr(copies, "CHUNK_ROWS", 3)
     monkeypatch.setattr(ranking, "MAX_WINDOW_K", 8)
     monkeypatch.setattr(categories, "CHUNK_CATEGORIES", 2)
