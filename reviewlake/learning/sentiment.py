@@ -20,6 +20,7 @@ from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_reviews
 from reviewlake.learning import DEFAULT_CUTOFF
+from reviewlake.scratch import store
 
 N_FEATURES = 2**16
 
@@ -40,11 +41,8 @@ def with_features(texts: DataFrame) -> DataFrame:
 def _fit(estimator: Estimator, training: DataFrame, label: Column) -> Model | None:
     """The trained model, or None without examples. Texts are turned into features only once."""
     examples = with_features(training).select("features", label.cast("double").alias("label"))
-    examples.persist()
-    try:
-        return estimator.fit(examples) if examples.count() else None
-    finally:
-        examples.unpersist()
+    with store(examples) as stored:
+        return None if stored.isEmpty() else estimator.fit(stored)
 
 
 def classify_texts(training: DataFrame, texts: DataFrame) -> DataFrame:

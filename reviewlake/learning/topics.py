@@ -20,7 +20,7 @@ from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_reviews
 from reviewlake.learning import SEED
 from reviewlake.scratch import materialize
-from reviewlake.session import shuffle_partitions, small_table
+from reviewlake.session import small_table
 
 VOCABULARY_SIZE = 20_000
 MIN_BUSINESSES = 5
@@ -52,7 +52,8 @@ def topic_mix(texts: DataFrame, n_topics: int) -> DataFrame:
     bags = materialize(_bags_of_words(uses, vocabulary))
     vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(bags)
     # A document is a few bytes but much arithmetic, so file sizes would give too few tasks.
-    documents = vectorizer.transform(bags.repartition(shuffle_partitions(spark), "business_id"))
+    n_tasks = max(len(bags.inputFiles()), spark.sparkContext.defaultParallelism)
+    documents = vectorizer.transform(bags.repartition(n_tasks, "business_id"))
     model = LDA(k=FITTED_PER_TOPIC * n_topics, **_TRAINING).fit(documents)
 
     fitted, terms = model.topicsMatrix().toArray().T, np.array(vectorizer.vocabulary)

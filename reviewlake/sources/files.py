@@ -43,12 +43,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    filesystem, location = resolve(spark, folder)
-    filesystem.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     filesystem, location = resolve(spark, path)

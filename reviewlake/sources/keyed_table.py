@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -16,14 +15,18 @@ from reviewlake.sources import files
 
 COMMIT_MARKER = "_COMMITTED"
 
-# Reads slow down as changes pile up, so after this many they are folded into a new snapshot.
-MAX_PENDING_CHANGES = 30
+# Reads slow down as changes pile up. They are folded into a new snapshot once there are this many,
+# or once they are this many times the snapshot's size.
+MAX_PENDING_COMMITS = 30
+MAX_PENDING_SIZE = 1.5
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
 
 
-class _Commit(NamedTuple):
+class _Folder(NamedTuple):
     version: int
+    kind: str
     path: str
 
 
@@ -39,81 +42,80 @@ class KeyedTable:
 
     spark: SparkSession
     path: str
-    key: Sequence[str]
+    key: list[str]
     schema: StructType | str
-    max_pending: int = MAX_PENDING_CHANGES
 
     def version(self) -> int:
         """The number of the last commit, or -1 if there is none."""
-        commits = self._live_commits()
-        return commits[-1].version if commits else -1
+        live = self._live_folders()
+        return live[-1].version if live else -1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._overlay(self._layers(self._live_commits()))
+        snapshot, *changes = self._layers()
+        if not changes:
+            return snapshot
+        unchanged = snapshot.join(reduce(DataFrame.unionByName, changes), self.key, "left_anti")
+        return unchanged.unionByName(self._newest(changes)).select(snapshot.columns)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        wanted = keys.select(*self.key)
-        layers = self._layers(self._live_commits())
-        return self._newest([layer.join(wanted, list(self.key), "left_semi") for layer in layers])
+        return self._newest([layer.join(keys, self.key, "left_semi") for layer in self._layers()])
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys. A version that is already in is ignored."""
-        commits = self._live_commits()
-        if commits and version <= commits[-1].version:
+        previous = self.version()
+        if version <= previous:
             return
-        rows = rows.to(self._load().schema)
-        kind = "changes" if 0 < len(commits) <= self.max_pending else "snapshot"
-        if commits and kind == "snapshot":
-            rows = self._overlay([*self._layers(commits), rows])
-        folder = files.join(self.path, f"{version:010d}-{kind}")
-        rows.write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, files.join(folder, COMMIT_MARKER))
+        self._write(version, _SNAPSHOT if previous < 0 else _CHANGES, rows.to(self._load().schema))
+        if self._is_snapshot_due():
+            self._write(version, _SNAPSHOT, self.read())
 
     def add(self, version: int, amounts: DataFrame) -> None:
         """Commit the sums of ``amounts`` and the stored rows of their keys, column by column."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
         both = amounts.unionByName(self.lookup(amounts))
-        self.commit(version, both.groupBy(*self.key).agg(*sums))
+        self.commit(version, both.groupBy(self.key).agg(*sums))
 
     def superseded_folders(self) -> list[str]:
         """Folders older than the snapshot, which a retention policy may expire."""
-        commits = self._live_commits()
-        return [path for version, _, path in self._folders() if commits and version < commits[0][0]]
+        live = self._live_folders()
+        return [old.path for old in self._folders() if live and old < live[0]]
 
-    def _folders(self) -> list[tuple[int, str, str]]:
+    def _folders(self) -> list[_Folder]:
         matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [(int(m[1]), m[2], files.join(self.path, m[0])) for m in matches if m]
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it, oldest first."""
-        commits = []
-        for version, kind, path in reversed(self._folders()):
-            if files.exists(self.spark, files.join(path, COMMIT_MARKER)):
-                commits.insert(0, _Commit(version, path))
-                if kind == "snapshot":
+        return [_Folder(int(m[1]), m[2], files.join(self.path, m[0])) for m in matches if m]
+
+    def _live_folders(self) -> list[_Folder]:
+        """The latest committed snapshot and the committed changes after it, oldest first."""
+        live = []
+        for folder in reversed(self._folders()):
+            if files.exists(self.spark, files.join(folder.path, COMMIT_MARKER)):
+                live.insert(0, folder)
+                if folder.kind == _SNAPSHOT:
                     break
-        return commits
+        return live
+
+    def _is_snapshot_due(self) -> bool:
+        snapshot, *changes = (files.size_in_bytes(self.spark, f.path) for f in self._live_folders())
+        return len(changes) >= MAX_PENDING_COMMITS or sum(changes) > snapshot * MAX_PENDING_SIZE
+
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        """Names sort in the order of writing: by version, and its changes before its snapshot."""
+        folder = files.join(self.path, f"{version:010d}-{kind}")
+        rows.write.mode("overwrite").parquet(folder)
+        files.touch(self.spark, files.join(folder, COMMIT_MARKER))
 
     def _load(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _layers(self, commits: list[_Commit]) -> list[DataFrame]:
-        return [self._load(commit.path) for commit in commits] or [self._load()]
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        snapshot, *changes = layers
-        if not changes:
-            return snapshot
-        changed_keys = reduce(DataFrame.unionByName, changes).select(*self.key)
-        unchanged = snapshot.join(changed_keys, list(self.key), "left_anti")
-        return unchanged.unionByName(self._newest(changes)).select(snapshot.columns)
+    def _layers(self) -> list[DataFrame]:
+        return [self._load(folder.path) for folder in self._live_folders()] or [self._load()]
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
         aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(reversed(layers))]
-        recency = F.rank().over(Window.partitionBy(*self.key).orderBy("_age"))
+        recency = F.rank().over(Window.partitionBy(self.key).orderBy("_age"))
         stacked = reduce(DataFrame.unionByName, aged).withColumn("_recency", recency)
         return stacked.where(F.col("_recency") == 1).drop("_age", "_recency")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from reviewlake.cli import main
+from reviewlake.streaming.activity import stream_weekly_checkins
 from tests.support import rows_of, run_sql
 
 
@@ -32,6 +33,8 @@ def test_checks_set_the_exit_code(site, tmp_path):
     assert run("audit", site / "raw") == run("check", site / "lake") == 0
     assert run("audit", tmp_path) == run("check", tmp_path) == 1
     assert run("load-activity", tmp_path, tmp_path / "lake") == 1
+    assert run("load-businesses", tmp_path, tmp_path / "lake") == 1
+    assert run("report", "column_profile", site / "lake") == 1
 
 
 def test_undeclared_fields_can_be_kept(spark, site, tmp_path):
@@ -80,12 +83,20 @@ def test_updates_reach_the_store_and_the_live_ratings(spark, site, tmp_path):
     assert added().avg_stars == 2
 
 
+def test_a_live_table_can_follow_csv_files(spark, site, tmp_path):
+    sources = "--inbox", site / "raw" / "checkin", "--lake", site / "lake"
+    run("stream", "weekly-visits", tmp_path / "live", *sources, "--output", tmp_path / "result")
+    replayed = stream_weekly_checkins(spark, str(site / "lake"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(replayed) != []
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
         ["report", "no_such_report", "data"],
         ["report", "open_after", "data", "--set", "no_such_option=1"],
         ["report", "busiest_hours", "data", "--set", "k=many"],
+        ["report", "busiest_hours", "data", "--set", "k"],
         ["stream", "sessions", "table", "--inbox", "only-one"],
         ["stream", "reviews", "table", "--inbox", "without-lake"],
     ],

@@ -16,16 +16,18 @@ from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tip_ids import with_stable_ids
 from reviewlake.plans import builds, history, partitions, staging, subsets
 from reviewlake.plans.builds import BuildOptions
-from reviewlake.plans.from_extracts import land_extracts, table_tip
+from reviewlake.plans.from_extracts import land_extracts, load_business_tables, table_tip
 from reviewlake.plans.upserts import ReviewStore
 from reviewlake.quality.consistency import check_key
 from reviewlake.quality.landing import MissingInputError, audit
+from reviewlake.quality.profiles import count_nans
 from reviewlake.quality.stored_tables import TableCheckError, check_tables
 from reviewlake.quality.validation import quarantine_reviews
 from reviewlake.session import small_table
 from reviewlake.sources import downloads, schemas
 from reviewlake.sources.formats import replace_table
 from reviewlake.sources.raw_zone import RawZone
+from tests.awkward import write_extracts
 from tests.support import final_plan, rows_of, table_of
 
 
@@ -171,6 +173,18 @@ def test_one_bad_table_hides_no_other(spark, tmp_path):
     ]
 
 
+def test_nans_are_counted_in_columns_of_any_type(spark):
+    rows = [(math.nan, "NaN", 1), (1.5, "abc", 2), (None, None, None)]
+    table = small_table(spark, rows, "real double, text string, whole int")
+    assert count_nans(table).first() == Row(real=1, text=1, whole=0)
+
+
+def test_a_job_run_from_extracts_reports_an_empty_table(spark, tmp_path):
+    one_shop = {"raw_business": [{"business_id": "b"}], "raw_review": [{"business_id": "b"}]}
+    report = load_business_tables(spark, write_extracts(tmp_path, one_shop))
+    assert ("business_rest", 16, 0, "FAIL") in rows_of(report)
+
+
 def test_a_key_check_tells_copies_from_conflicts(spark):
     rows = [("once", ""), ("copy", "x"), ("copy", "x"), ("clash", ""), ("clash", None)]
     table = small_table(spark, [*rows, (None, "x"), (None, "y")], "id string, text string")

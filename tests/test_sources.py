@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.session import overridden, small_table
-from reviewlake.sources import downloads, formats, json_lines, schemas
+from reviewlake.sources import downloads, formats, json_lines, keyed_table, schemas
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.sources.raw_zone import RawZone
 from tests.support import in_order, rows_of
@@ -122,12 +122,15 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), ["key"], self.SCHEMA, max_pending=2)
+        return KeyedTable(spark, str(tmp_path), ["key"], self.SCHEMA)
 
     def rows(self, table: KeyedTable, *rows: tuple):
         return small_table(table.spark, rows, self.SCHEMA)
 
-    def test_behaves_like_a_dictionary_through_new_snapshots(self, table):
+    @pytest.mark.parametrize(("commits", "size"), [(3, 99), (99, 2.5)])
+    def test_behaves_like_a_dictionary_across_snapshots(self, table, monkeypatch, commits, size):
+        monkeypatch.setattr(keyed_table, "MAX_PENDING_COMMITS", commits)
+        monkeypatch.setattr(keyed_table, "MAX_PENDING_SIZE", size)
         draw, model = random.Random(0), {}
         assert table.version() == -1 and table.read().isEmpty()
         for version in range(7):
@@ -138,7 +141,10 @@ class TestKeyedTable:
             assert rows_of(table.read()) == expected
             wanted = self.rows(table, ("a", 0), ("d", 0), ("d", 1))
             assert rows_of(table.lookup(wanted)) == [row for row in expected if row[0] in "ad"]
-        assert len(table.superseded_folders()) == 6
+        in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+        superseded = {Path(folder).name for folder in table.superseded_folders()}
+        assert superseded == {folder.name for folder in Path(table.path).iterdir()} - in_use
+        assert len(superseded) >= 4
 
     def test_a_change_leaves_the_snapshot_alone(self, table):
         table.commit(0, self.rows(table, ("a", 1), ("b", 1)))
@@ -153,6 +159,16 @@ class TestKeyedTable:
             table.add(version, self.rows(table, ("a", 5)))
         assert rows_of(table.read()) == [("a", 10)]
 
+    def test_a_commit_stands_if_its_snapshot_fails(self, table, monkeypatch, fail_next_commit):
+        monkeypatch.setattr(keyed_table, "MAX_PENDING_COMMITS", 1)
+        table.add(0, self.rows(table, ("a", 1), ("b", 1)))
+        fail_next_commit("-snapshot")
+        with pytest.raises(InterruptedError):
+            table.add(1, self.rows(table, ("a", 1)))
+        for version in (1, 2):
+            table.add(version, self.rows(table, ("a", 1)))
+        assert rows_of(table.read()) == [("a", 3), ("b", 1)]
+
     def test_an_unfinished_write_is_ignored_and_replaced(self, table):
         table.commit(0, self.rows(table, ("a", 1)))
         self.rows(table, ("a", -1), ("z", -1)).write.parquet(f"{table.path}/0000000001-changes")
