@@ -95,8 +95,9 @@ def top_terms(reviews: DataFrame, k: int) -> DataFrame:
     n_documents = uses.select(F.count_distinct("business_id")).scalar()
     score = F.col("n_uses") * F.log(n_documents / F.col("n_businesses"))
     scored = uses.join(spread, "word").withColumn("score", score)
-    # Rounding lets mathematically equal scores tie, so that the word decides.
-    return top_k_per_group(scored, ["business_id"], [F.round("score", 6).desc(), "word"], k)
+    # Rounding to six decimals lets mathematically equal scores tie, so that the word decides.
+    order = [F.rint(F.col("score") * 1e6).desc(), "word"]
+    return top_k_per_group(scored, ["business_id"], order, k)
 
 
 def frequent_phrases(reviews: DataFrame, min_share: float) -> DataFrame:

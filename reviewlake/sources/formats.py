@@ -13,6 +13,9 @@ _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
+# By default a value of over 20 million characters, such as a long friend list, voids its row.
+JSON_READ_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+
 
 def read_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
     """Read CSV by its header, every column as text and empty values as null.
@@ -42,7 +45,8 @@ def read_json_lines(
     What cannot be read becomes null, or with ``fail_fast`` an error.
     """
     mode = "FAILFAST" if fail_fast else "PERMISSIVE"
-    return spark.read.json(paths, schema=schema, mode=mode, recursiveFileLookup=True)
+    reader = spark.read.options(**JSON_READ_OPTIONS)
+    return reader.json(paths, schema=schema, mode=mode, recursiveFileLookup=True)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from reviewlake.functions.lists import SEPARATOR
+from reviewlake.sources.formats import JSON_READ_OPTIONS
 
 _SEAL = "_seal"
 _STRICT = {
+    **JSON_READ_OPTIONS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reviewlake.scratch import new_folder, store
 from reviewlake.session import overridden, shuffle_partitions, side_by_side
 from reviewlake.sources import files
-from reviewlake.sources.formats import CSV_READ_OPTIONS
+from reviewlake.sources.formats import CSV_READ_OPTIONS, JSON_READ_OPTIONS
 from reviewlake.sources.keyed_table import KeyedTable
 
 # State that is never evicted must be able to outgrow the heap.
@@ -25,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_READ_OPTIONS = {"csv": CSV_READ_OPTIONS, "json": JSON_READ_OPTIONS}
 _REPLAY_BYTES_PER_PARTITION = 2 * 1024**2
 
 
@@ -51,7 +52,7 @@ class Inbox:
             maxBytesPerTrigger=self.batch_bytes,
             # By default Spark skips a file that was written a week before the newest one it saw.
             maxFileAge="36500d",
-            **(CSV_READ_OPTIONS if self.file_format == "csv" else {}),
+            **_READ_OPTIONS.get(self.file_format, {}),
         )
 
 

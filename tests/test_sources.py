@@ -56,6 +56,39 @@ def test_json_lines_are_inferred_tolerated_or_refused(spark, tmp_path):
         formats.read_json_lines(spark, str(tmp_path), inferred.schema, fail_fast=True).collect()
 
 
+def test_a_very_long_json_value_is_read_whole(spark, tmp_path):
+    length = 21_000_000
+    (tmp_path / "user.json").write_text(json.dumps({"friends": "x" * length}))
+    loaded = RawZone(spark, str(tmp_path)).read("user")
+    lines = downloads.read_download(spark, str(tmp_path))["user"]
+    for users in (loaded, json_lines.typed_records(lines, schemas.USER)):
+        assert rows_of(users.select(F.length("friends"))) == [(length,)]
+
+
+def test_damaged_lines_are_flagged_exactly_when_python_rejects_them(spark):
+    def fits(line: str) -> bool:
+        try:
+            record = json.loads(line)
+        except ValueError:
+            return False
+        allowed = {"stars": (int, float), "useful": (int,)}
+        return isinstance(record, dict) and all(
+            record.get(name) is None or type(record[name]) in allowed[name] for name in allowed
+        )
+
+    # A made-up line, cut and garbled at random.
+    intact = r'{"stars": 4.5, "x": [1, {"y": "\u00e9"}], "useful": 12, "text": "a \"b\"", "z": 0}'
+    draw, lines = random.Random(0), {intact[:end] for end in range(1, len(intact) + 1)}
+    while len(lines) < 5000:
+        characters = list(intact)
+        for place in draw.sample(range(len(intact) + 1), draw.randint(1, 2)):
+            characters[place : place + draw.randint(0, 2)] = draw.choice([*'{}[]",:\\ 0.e-\t', ""])
+        lines.add("".join(characters))
+    table = small_table(spark, [(line, line) for line in lines], "original string, line string")
+    flags = json_lines.typed_records(table, schemas.REVIEW).select("original", "malformed")
+    assert dict(flags.collect()) == {line: not fits(line) for line in lines}
+
+
 def test_field_types_follow_how_values_are_written(spark):
     lines = [
         '{"whole": 1, "point": 1.0, "power": 1e3, "quoted": "1", "looks_nested" : "{}"}',
