@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from reviewlake.lake.catalog import Catalog
 from reviewlake.learning import SEED
 from reviewlake.operators.ranking import top_k
 from reviewlake.scratch import materialize
+from reviewlake.session import side_by_side
 
 COUNTERS = ("review_count", "useful", "funny", "cool", "fans")
+N_RESTARTS = 3
 
 
 def assign_segments(users: DataFrame, k: int) -> DataFrame:
@@ -24,11 +26,10 @@ def assign_segments(users: DataFrame, k: int) -> DataFrame:
     point = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in COUNTERS]).alias("point")
     features = array_to_vector(F.col("point")).alias("features")
     weighted = materialize(users.groupBy(point).count())
-    if k == 1 or weighted.count() < 2:
-        # MLlib's k-means fails without two different points.
+    n_points = weighted.count()
+    if min(k, n_points) < 2:
         return users.select("user_id", F.lit(1).alias("segment"))
-    kmeans = KMeans(k=k, seed=SEED, maxIter=30, tol=5e-3, weightCol="count")
-    model = kmeans.fit(weighted.select(features, "count"))
+    model = _best_fit(weighted.select(features, "count"), min(k, n_points), n_points)
 
     activity = F.col("point")[0].alias("activity")
     points = users.select("user_id", point).select("user_id", activity, features)
@@ -39,6 +40,20 @@ def assign_segments(users: DataFrame, k: int) -> DataFrame:
     return numbered.select("user_id", F.col("rank").alias("segment"))
 
 
+def _best_fit(points: DataFrame, k: int, n_points: int) -> KMeansModel:
+    """The tightest of several runs, since each may end in a poor local optimum."""
+    # MLlib fails unless it starts from exactly k centres. Its default start may find fewer among a
+    # handful of points, whereas a random one cannot.
+    start = "k-means||" if n_points > 20 * k else "random"
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=k, initMode=start, seed=seed, maxIter=30, tol=5e-3, weightCol="count")
+        return kmeans.fit(points)
+
+    models = side_by_side(points.sparkSession, fit, range(SEED, SEED + N_RESTARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def segment_users(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Every user's segment, from 1 for the least active to ``k`` for the most."""
     return assign_segments(Catalog(spark, data_dir).users(), k)

@@ -180,6 +180,13 @@ def test_equal_users_share_the_only_segment(spark):
     assert rows_of(segments.assign_segments(users, 5)) == [("a", 1), ("b", 1)]
 
 
+def test_fewer_points_than_segments_get_one_each(spark):
+    counts = {"a": 10**18, "b": 0, "c": 10**18 - 10**9, "d": 0}
+    rows = [{"user_id": user, "review_count": count} for user, count in counts.items()]
+    assigned = segments.assign_segments(table_of(spark, schemas.USER, *rows), 5)
+    assert rows_of(assigned) == [("a", 3), ("b", 1), ("c", 2), ("d", 1)]
+
+
 @on_realistic_input
 def test_segments_are_compact_and_ordered(spark, data_dir):
     users = segments.segment_users(spark, data_dir).toPandas()
