@@ -61,7 +61,7 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def _build_options(args: Namespace) -> builds.BuildOptions:
-    return builds.BuildOptions(resume=args.resume, infer_schemas=args.infer_schemas)
+    return builds.BuildOptions(args.resume, args.infer_schemas, args.split_csv)
 
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -194,6 +194,7 @@ def _parser() -> ArgumentParser:
         load = command(name, handler, "raw", "lake")
         load.add_argument("--resume", action="store_true", help="keep tables that are up to date")
         load.add_argument("--infer-schemas", action="store_true", help="keep all JSON fields")
+        load.add_argument("--split-csv", action="store_true", help="only if no value spans lines")
     command("check", _check, "lake")
 
     periods = [partitions.BY_YEAR, partitions.BY_MONTH]

@@ -46,12 +46,14 @@ class BuildOptions:
     """How a job treats its inputs and the tables it finds.
 
     ``resume`` keeps the tables that were finished from the very same input files. ``infer_schemas``
-    keeps JSON fields that the declared schemas lack, at the price of an extra pass. ``write``
+    keeps JSON fields that the declared schemas lack, at the price of an extra pass. ``split_csv``
+    lets many tasks share a large CSV file, which is right only if no value spans lines. ``write``
     stores one table and returns it.
     """
 
     resume: bool = False
     infer_schemas: bool = False
+    split_csv: bool = False
     write: Callable[[DataFrame, str], DataFrame] = replace_table
 
 
@@ -110,14 +112,14 @@ def _run(
 ) -> DataFrame:
     if files.same_path(spark, raw_root, lake_root):
         raise FileExistsError(f"A lake in {lake_root} would replace the raw data")
-    raw = RawZone(spark, raw_root, options.infer_schemas)
+    raw = RawZone(spark, raw_root, options.infer_schemas, options.split_csv)
     fingerprints = require_landed(raw, required)
     inputs = dict(zip(required, side_by_side(spark, lambda name: _read_rows(raw, name), required)))
     built: dict[str, DataFrame] = {}
 
     def build(name: str) -> DataFrame:
         path = files.join(lake_root, name)
-        origin = [fingerprints[dataset] for dataset in INPUTS[name]]
+        origin = [raw.infer_schemas, raw.split_csv, *map(fingerprints.get, INPUTS[name])]
         if options.resume and _is_finished(spark, path, origin):
             log.info("Keeping %s, which is up to date", name)
             return spark.read.parquet(path)
@@ -146,8 +148,8 @@ def _is_finished(spark: SparkSession, path: str, origin: Sequence[int]) -> bool:
 def _receipt(spark: SparkSession, path: str, origin: Sequence[int]) -> str:
     """The empty file that marks a table as finished.
 
-    Its name depends on the input files and on the table's own size, so it stops counting when
-    there is a new delivery or when the table gains or loses a file.
+    Its name depends on the input files, how they were read and the table's own size, so it stops
+    counting when there is a new delivery or when the table gains or loses a file.
     """
     facts = repr([*origin, files.size_in_bytes(spark, path)])
     return files.join(path, f"_BUILT_{hashlib.sha256(facts.encode()).hexdigest()[:32]}")

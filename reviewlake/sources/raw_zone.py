@@ -22,6 +22,7 @@ class RawZone:
     spark: SparkSession
     root: str
     infer_schemas: bool = False
+    split_csv: bool = False
 
     def folder(self, dataset: str) -> str:
         """The folder that a dataset is written to."""
@@ -52,7 +53,7 @@ class RawZone:
         if not paths:
             raise FileNotFoundError(f"No {dataset} data under {self.root}")
         if FORMATS[dataset] == "csv":
-            rows = formats.read_csv(self.spark, paths)
+            rows = formats.read_csv(self.spark, paths, multi_line=not self.split_csv)
             declared = [field for field in DATASETS[dataset] if field.name in rows.columns]
             return rows.to(StructType(declared + [f for f in rows.schema if f not in declared]))
         schema = None if self.infer_schemas else DATASETS[dataset]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.analytics import categories
 from reviewlake.operators import copies, density, overlap, proximity, ranking, skew
 from reviewlake.session import overridden
+from reviewlake.sources.extracts import EXTRACTS, extract_path
 from tests.support import REPORTS, check_report, final_plan
 
 NOTHING_IS_SMALL = {
@@ -54,6 +56,49 @@ def test_results_stay_exact_when_hot_keys_are_split(spark, awkward_dir, monkeypa
         check_report(spark, name, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def lopsided_dir(spark, tmp_path_factory) -> str:
+    """Extracts in which business 0 and user 0 each take a third of all references."""
+    folder = str(tmp_path_factory.mktemp("lopsided"))
+    number = F.col("id")
+    own = number.cast("string")
+    first, second = (F.when(number % 3 == rest, "0").otherwise(own) for rest in (0, 1))
+    date = F.lit("2019-01-01 00:00:00")
+    written = {"review_id": own, "business_id": first, "user_id": second, "date": date}
+    columns = {
+        "raw_business": {"business_id": own, "state": own, "city": own},
+        "raw_user": {"user_id": own, "friends": first},
+        "raw_review": written,
+        "raw_tip": written | {"user_id": first, "text": F.md5(own)},
+    }
+    for name, values in columns.items():
+        rows = spark.range(30_000, numPartitions=8).withColumns(values).to(EXTRACTS[name])
+        rows.write.parquet(extract_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("name", "n_hot_joins"),
+    [
+        ("join_review_business", 1),
+        ("user_review_history", 2),
+        ("review_rollup", 1),
+        ("approx_reviewers_by_city", 1),
+        ("explode_friends", 1),
+        ("tip_prior_review", 1),
+    ],
+)
+def test_spark_can_split_the_hot_key_of_a_plain_lookup(spark, lopsided_dir, name, n_hot_joins):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with overridden(spark, NOTHING_IS_SMALL | scaled_down):
+        assert final_plan(REPORTS[name](spark, lopsided_dir)).count("skew=true") == n_hot_joins
+
+
 def scanned_columns(plan: str) -> list[set[str]]:
     schemas = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return sorted((set(re.findall(r"(\w+)#", schema)) for schema in schemas), key=sorted)

@@ -142,6 +142,14 @@ def test_a_raw_zone_may_hold_single_files(spark, tmp_path):
         raw.read("review")
 
 
+def test_a_csv_file_of_single_lines_can_be_split(spark, tmp_path):
+    (tmp_path / "tip.csv").write_text("text\n" + "".join(f'"{n},"""\n' for n in range(500)))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        tips = RawZone(spark, str(tmp_path), split_csv=True).read("tip")
+        assert rows_of(tips) == in_order((f'{n},"',) for n in range(500))
+        assert tips.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_partitioned_table_is_replaced_whole_under_any_session_setting(spark, tmp_path):
     with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for year in ("2018", "2019"):
