@@ -20,6 +20,7 @@ from reviewlake.quality.stored_tables import TableCheckError, require_populated
 from reviewlake.reports import all_reports, options_of
 from reviewlake.session import create_session
 from reviewlake.sources import downloads, formats, schemas
+from reviewlake.sources.extracts import extract_path
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.streaming import activity, reviews
 from reviewlake.streaming.runtime import Inbox, RunMode
@@ -53,6 +54,27 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     return staging.stage(download, RawZone(spark, args.raw), sample_lines, extra_fields)
 
 
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Store deliveries as Parquet extracts, for the reports that examine raw data."""
+    extracts = {}
+    if args.download:
+        extracts["download_lines"] = downloads.located_lines(spark, args.download)
+    if args.raw:
+        extracts |= {f"raw_{name}": RawZone(spark, args.raw).read(name) for name in schemas.FORMATS}
+    if args.next_raw:
+        extracts["raw_business_next"] = RawZone(spark, args.next_raw).read("business")
+    if args.updates:
+        extracts["review_updates"] = _read_updates(spark, args.updates)
+    if not extracts:
+        raise UsageError("Name at least one delivery to extract")
+    for name, rows in extracts.items():
+        formats.replace_table(rows, extract_path(args.data, name))
+
+
+def _read_updates(spark: SparkSession, path: str) -> DataFrame:
+    return formats.read_json_lines(spark, path, schemas.REVIEW_UPDATE, fail_fast=True)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Show which raw datasets have landed, and fail unless all have."""
     raw = RawZone(spark, args.raw)
@@ -102,7 +124,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.start_from:
         store.start(RawZone(spark, args.start_from).read("review"))
     for path in args.deliveries:
-        store.merge(formats.read_json_lines(spark, path, schemas.REVIEW_UPDATE, fail_fast=True))
+        store.merge(_read_updates(spark, path))
     return store.read()
 
 
@@ -188,6 +210,12 @@ def _parser() -> ArgumentParser:
     sampling.add_argument("--sample-lines", type=int, default=downloads.DEFAULT_SAMPLE_LINES)
     sampling.add_argument("--all-lines", action="store_true", help="keep all reviews and users")
 
+    extract = command("extract", _extract, "data")
+    extract.add_argument("--download", help="a folder of downloaded files")
+    extract.add_argument("--raw", help="a raw zone")
+    extract.add_argument("--next-raw", help="the raw zone with next month's businesses")
+    extract.add_argument("--updates", help="JSON lines of new and edited reviews")
+
     command("audit", _audit, "raw")
     loads = {"build": _build, "load-activity": _load_activity, "load-businesses": _load_businesses}
     for name, handler in loads.items():

@@ -20,6 +20,8 @@ EXTENSION = ".json"
 BLOCK_BYTES = 64 * 1024 * 1024
 DEFAULT_SAMPLE_LINES = 1_000_000
 
+_BLOCK = ["file_name", "block"]
+
 
 def dataset_of(file_name: Column) -> Column:
     """The dataset that a file belongs to, or null if no job wants it."""
@@ -29,22 +31,26 @@ def dataset_of(file_name: Column) -> Column:
 
 def read_download(spark: SparkSession, folder: str) -> Download:
     """Route the files of a folder. Reading one dataset opens no file of another."""
-    return _route(
-        spark.read.text(folder).withColumnRenamed("value", "line"),
-        file_name=F.col("_metadata.file_name"),
-        block=F.col("_metadata.file_block_start"),
-        position=F.monotonically_increasing_id(),
-    )
+    return _route(spark.read.text(folder).withColumnRenamed("value", "line"), *_place_in_file())
 
 
 def route_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> Download:
     """Route a download that is stored as rows of ``file_name``, ``byte_offset`` and ``line``."""
     offset = F.col("byte_offset")
-    return _route(lines, F.col("file_name"), block=F.floor(offset / block_bytes), position=offset)
+    block = F.floor(offset / block_bytes)
+    return _route(lines, F.col("file_name"), block.alias("block"), offset.alias("position"))
+
+
+def _place_in_file() -> list[Column]:
+    return [
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+    ]
 
 
 def _route(lines: DataFrame, file_name: Column, block: Column, position: Column) -> Download:
-    place = [file_name.alias("file_name"), block.alias("block"), position.alias("position")]
+    place = file_name, block, position
     dataset = dataset_of(file_name)
     return {
         name: lines.where(dataset == name).select(dataset.alias("dataset"), *place, "line")
@@ -58,23 +64,38 @@ def first_lines(lines: DataFrame, n: int = DEFAULT_SAMPLE_LINES) -> DataFrame:
     Lines are counted per block first. Only the blocks that begin within the first ``n`` lines are
     then shuffled, and each is numbered by its own task.
     """
-    block = ["dataset", "file_name", "block"]
-    up_to_here = Window.partitionBy("dataset").orderBy("file_name", "block")
-    leading_blocks = (
-        lines.groupBy(block)
-        .agg(F.count("*").alias("size"))
-        .select(*block, (F.sum("size").over(up_to_here) - F.col("size")).alias("lines_before"))
-        .where(F.col("lines_before") < n)
-    )
-    number_in_block = F.row_number().over(Window.partitionBy(block).orderBy("position"))
-    line_number = F.col("lines_before") + number_in_block
+    one = F.lit(1)
+    leading_blocks = _block_starts(lines, "dataset", one).where(F.col("start") < n)
+    line_number = (_running_total(one) + F.col("start")).alias("line_number")
     return (
-        lines.join(materialize(leading_blocks), block)
-        .select("dataset", line_number.alias("line_number"), "line")
+        lines.join(materialize(leading_blocks), _BLOCK)
+        .select("dataset", line_number, "line")
         .where(F.col("line_number") <= n)
     )
 
 
+def located_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder's files as ``(file_name, byte_offset, line)``, ready to be stored."""
+    lines = spark.read.text(folder, lineSep="\n").select(*_place_in_file(), "value")
+    n_bytes = F.octet_length("value") + 1
+    return lines.join(_block_starts(lines, "file_name", n_bytes), _BLOCK).select(
+        "file_name",
+        (F.col("start") + _running_total(n_bytes) - n_bytes).alias("byte_offset"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def _block_starts(lines: DataFrame, scope: str, amount: Column) -> DataFrame:
+    """For each block, as ``start``, the total ``amount`` of the earlier blocks of its scope."""
+    in_order = Window.partitionBy("scope").orderBy(_BLOCK)
+    blocks = lines.groupBy(*_BLOCK, F.col(scope).alias("scope")).agg(F.sum(amount).alias("own"))
+    return blocks.select(*_BLOCK, (F.sum("own").over(in_order) - F.col("own")).alias("start"))
+
+
+def _running_total(amount: Column) -> Column:
+    return F.sum(amount).over(Window.partitionBy(_BLOCK).orderBy("position"))
+
+
 def lines_mentioning(spark: SparkSession, data_dir: str, word: str) -> DataFrame:
     """The stored lines of all JSON files that have ``word`` in their name."""
     name = F.col("file_name")

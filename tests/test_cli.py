@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from reviewlake.cli import main
-from reviewlake.streaming.activity import stream_weekly_checkins
-from tests.support import rows_of, run_sql
+from reviewlake.sources.extracts import read_extract
+from tests.support import REPORTS, rows_of, run_sql
 
 
 def run(*arguments) -> int:
@@ -59,6 +59,15 @@ def test_a_report_runs_on_the_built_lake(spark, site, tmp_path):
     assert report.count() == 3 and rows_of(report.drop("rank")) == rows_of(direct)
 
 
+def test_extracts_feed_the_reports_on_raw_data(spark, site, tiny_dir, tmp_path):
+    deliveries = "--download", site / "download", "--raw", site / "raw", "--next-raw", site / "raw"
+    assert run("extract", tmp_path, *deliveries) == 0
+    stored, given = (read_extract(spark, data, "download_lines") for data in (tmp_path, tiny_dir))
+    assert rows_of(stored) == rows_of(given)
+    assert REPORTS["business_changes"](spark, str(tmp_path)).isEmpty()
+    assert REPORTS["column_profile"](spark, str(tmp_path)).where("n_distinct > 0").count() == 52
+
+
 def test_reviews_can_be_partitioned_and_reloaded(spark, site, tmp_path):
     assert run("partition", site / "raw", tmp_path) == 0
     assert run("reload", site / "raw", tmp_path, "2019", "unknown") == 0
@@ -86,13 +95,14 @@ def test_updates_reach_the_store_and_the_live_ratings(spark, site, tmp_path):
 def test_a_live_table_can_follow_csv_files(spark, site, tmp_path):
     sources = "--inbox", site / "raw" / "checkin", "--lake", site / "lake"
     run("stream", "weekly-visits", tmp_path / "live", *sources, "--output", tmp_path / "result")
-    replayed = stream_weekly_checkins(spark, str(site / "lake"))
+    replayed = REPORTS["stream_weekly_checkins"](spark, str(site / "lake"))
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(replayed) != []
 
 
 @pytest.mark.parametrize(
     "arguments",
     [
+        ["extract", "data"],
         ["report", "no_such_report", "data"],
         ["report", "open_after", "data", "--set", "no_such_option=1"],
         ["report", "busiest_hours", "data", "--set", "k=many"],

@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import json
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -127,6 +128,15 @@ def test_first_lines_follow_file_order_across_splits(spark, tmp_path, n):
     assert kept == [("review", number, line) for number, line in enumerate(lines[:n], start=1)]
 
 
+def test_byte_offsets_are_exact_across_splits(spark, tmp_path):
+    lines = [f"{'é' * (n % 5)}{n}" if n % 7 else "" for n in range(300)]
+    (tmp_path / "a.json").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    offsets = accumulate((len(line.encode()) + 2 for line in lines), initial=0)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        located = rows_of(downloads.located_lines(spark, str(tmp_path)))
+    assert located == [("a.json", offset, line) for offset, line in zip(offsets, lines)]
+
+
 def test_first_lines_of_a_stored_download_span_blocks(spark):
     rows = [("user.json", offset * 10, str(offset)) for offset in reversed(range(100))]
     lines = small_table(spark, rows, "file_name string, byte_offset bigint, line string")
