@@ -48,25 +48,25 @@ class UsageError(ValueError):
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage a folder of downloaded JSON-lines files into the raw zone."""
-    download = downloads.read_download(spark, args.download)
     sample_lines = None if args.all_lines else args.sample_lines
     extra_fields = {dataset: names.split(",") for dataset, names in args.keep}
-    return staging.stage(download, RawZone(spark, args.raw), sample_lines, extra_fields)
+    with downloads.open_download(spark, args.download) as download:
+        return staging.stage(download, RawZone(spark, args.raw), sample_lines, extra_fields)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Store deliveries as Parquet extracts, for the reports that examine raw data."""
-    extracts = {}
+    if not (args.download or args.raw or args.next_raw or args.updates):
+        raise UsageError("Name at least one delivery to extract")
     if args.download:
-        extracts["download_lines"] = downloads.located_lines(spark, args.download)
+        downloads.store_download(spark, args.download, extract_path(args.data, "download_lines"))
+    extracts = {}
     if args.raw:
         extracts |= {f"raw_{name}": RawZone(spark, args.raw).read(name) for name in schemas.FORMATS}
     if args.next_raw:
         extracts["raw_business_next"] = RawZone(spark, args.next_raw).read("business")
     if args.updates:
         extracts["review_updates"] = _read_updates(spark, args.updates)
-    if not extracts:
-        raise UsageError("Name at least one delivery to extract")
     for name, rows in extracts.items():
         formats.replace_table(rows, extract_path(args.data, name))
 

@@ -70,11 +70,13 @@ class ReviewStore:
         return self._table.read().select(*schemas.REVIEW.names, "update_id")
 
 
-def upsert_reviews(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
-    """Store the reviews, merge all updates in several unordered deliveries, and read the result."""
+def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reviews and merge all updates into them, as two deliveries out of order."""
     reviews = ReviewStore(spark, new_folder(spark, "reviews"))
     reviews.start(Catalog(spark, data_dir).reviews())
     updates = read_extract(spark, data_dir, "review_updates")
-    for delivery in updates.randomSplit([1.0] * n_deliveries, seed=0):
+    (middle,) = updates.agg(F.percentile_approx("update_id", 0.5)).first()
+    is_late = F.col("update_id") > F.lit(middle)
+    for delivery in (updates.where(is_late), updates.where(~is_late)):
         reviews.merge(delivery)
     return reviews.read()

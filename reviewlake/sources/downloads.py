@@ -7,12 +7,17 @@ can sort, and ``position`` orders the lines within it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.scratch import materialize
+from reviewlake.session import overridden
 from reviewlake.sources import json_lines, schemas
 from reviewlake.sources.extracts import read_extract
+from reviewlake.sources.formats import replace_table
 
 Download = dict[str, DataFrame]
 
@@ -29,9 +34,12 @@ def dataset_of(file_name: Column) -> Column:
     return F.when(file_name.endswith(EXTENSION), F.coalesce(*mentioned))
 
 
-def read_download(spark: SparkSession, folder: str) -> Download:
-    """Route the files of a folder. Reading one dataset opens no file of another."""
-    return _route(spark.read.text(folder).withColumnRenamed("value", "line"), *_place_in_file())
+@contextmanager
+def open_download(spark: SparkSession, folder: str) -> Iterator[Download]:
+    """Route the files of a folder, for use inside a ``with`` block."""
+    lines = spark.read.text(folder).withColumnRenamed("value", "line")
+    with _steady_blocks(spark):
+        yield _route(lines, *_place_in_file())
 
 
 def route_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> Download:
@@ -41,6 +49,12 @@ def route_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> Download:
     return _route(lines, F.col("file_name"), block.alias("block"), offset.alias("position"))
 
 
+def _steady_blocks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make all scans split a file alike. Left alone, that changes as executors come and go."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return overridden(spark, {"spark.sql.files.minPartitionNum": str(n_cores)})
+
+
 def _place_in_file() -> list[Column]:
     return [
         F.col("_metadata.file_name"),
@@ -74,15 +88,17 @@ def first_lines(lines: DataFrame, n: int = DEFAULT_SAMPLE_LINES) -> DataFrame:
     )
 
 
-def located_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a folder's files as ``(file_name, byte_offset, line)``, ready to be stored."""
+def store_download(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Replace a table with every line of a folder, as ``(file_name, byte_offset, line)``."""
     lines = spark.read.text(folder, lineSep="\n").select(*_place_in_file(), "value")
     n_bytes = F.octet_length("value") + 1
-    return lines.join(_block_starts(lines, "file_name", n_bytes), _BLOCK).select(
+    located = lines.join(_block_starts(lines, "file_name", n_bytes), _BLOCK).select(
         "file_name",
         (F.col("start") + _running_total(n_bytes) - n_bytes).alias("byte_offset"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    with _steady_blocks(spark):
+        return replace_table(located, path)
 
 
 def _block_starts(lines: DataFrame, scope: str, amount: Column) -> DataFrame:

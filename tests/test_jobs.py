@@ -135,7 +135,8 @@ def test_staging_samples_rejects_and_replaces(spark, tmp_path):
     (download / "dump_review.json").write_text('{"review_id": "1"}\n\nbroken\n{"review_id": "4"}\n')
     (download / "dump_tip.json").write_text('{"text": "a,\\"b\\"\\n"}\nbroken\n{}\n')
     for _ in range(2):
-        report = staging.stage(downloads.read_download(spark, str(download)), raw, sample_lines=3)
+        with downloads.open_download(spark, str(download)) as lines:
+            report = staging.stage(lines, raw, sample_lines=3)
     assert rows_of(report) == [
         ("business", "csv", 0, 0, 0, 0),
         ("checkin", "csv", 0, 0, 0, 0),

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.scratch import new_folder
 from reviewlake.session import overridden, small_table
 from reviewlake.sources import downloads, formats, json_lines, keyed_table, schemas
 from reviewlake.sources.keyed_table import KeyedTable
@@ -61,7 +62,7 @@ def test_a_very_long_json_value_is_read_whole(spark, tmp_path):
     length = 21_000_000
     (tmp_path / "user.json").write_text(json.dumps({"friends": "x" * length}))
     loaded = RawZone(spark, str(tmp_path)).read("user")
-    lines = downloads.read_download(spark, str(tmp_path))["user"]
+    lines = spark.read.text(str(tmp_path)).toDF("line")
     for users in (loaded, json_lines.typed_records(lines, schemas.USER)):
         assert rows_of(users.select(F.length("friends"))) == [(length,)]
 
@@ -123,17 +124,26 @@ def test_first_lines_follow_file_order_across_splits(spark, tmp_path, n):
     (tmp_path / "a_review.json").write_text("\n".join(lines[:400]) + "\n")
     (tmp_path / "a_review.txt").write_text("not wanted\n")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        download = downloads.read_download(spark, str(tmp_path))
-        kept = rows_of(downloads.first_lines(download["review"], n))
+        with downloads.open_download(spark, str(tmp_path)) as download:
+            kept = rows_of(downloads.first_lines(download["review"], n))
     assert kept == [("review", number, line) for number, line in enumerate(lines[:n], start=1)]
 
 
+def test_first_lines_survive_a_cluster_that_shrinks(spark, tmp_path):
+    (tmp_path / "user.json").write_text("".join(f"{number}\n" for number in range(1000)))
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        with downloads.open_download(spark, str(tmp_path)) as download:
+            kept = downloads.first_lines(download["user"], 900)
+            with overridden(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
+                assert rows_of(kept) == [("user", n + 1, str(n)) for n in range(900)]
+
+
 def test_byte_offsets_are_exact_across_splits(spark, tmp_path):
     lines = [f"{'é' * (n % 5)}{n}" if n % 7 else "" for n in range(300)]
     (tmp_path / "a.json").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     offsets = accumulate((len(line.encode()) + 2 for line in lines), initial=0)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        located = rows_of(downloads.located_lines(spark, str(tmp_path)))
+        located = rows_of(downloads.store_download(spark, str(tmp_path), new_folder(spark, "t")))
     assert located == [("a.json", offset, line) for offset, line in zip(offsets, lines)]
 
 
