@@ -6,32 +6,39 @@ Every ``order`` must be total, or rows that tie are ranked arbitrarily.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import ColumnOrName
 from reviewlake.scratch import materialize
+from reviewlake.session import small_table
 
-# Up to this k, Spark by default keeps each group's best rows before the shuffle of a window.
+# Below this k, Spark by default keeps each group's best rows before the shuffle of a window.
 MAX_WINDOW_K = 1000
 
+# A monotonically increasing id counts a partition's rows in these low bits, and names it above.
+_ROW_BITS = 33
+
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, led by their ``rank``. Each task passes on only its own best ``k``."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank"), "*")
 
 
 def top_k_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int
+    rows: DataFrame, group: list[str], order: Sequence[ColumnOrName], k: int
 ) -> DataFrame:
-    """The first ``k`` rows of each group: its columns, the ``rank``, then the other columns."""
+    """The first ``k`` rows of each group: its non-null keys, ``rank`` and the other columns."""
     if k < MAX_WINDOW_K:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         ranked = rows.withColumn("rank", rank)
     else:
-        ranked = rank_all(rows, order, group)
+        overall = rank_all(rows, [*group, *order])
+        starts = materialize(overall.groupBy(group).agg(F.min("rank").alias("_start")))
+        ranked = overall.join(starts, group).withColumn("rank", F.col("rank") - F.col("_start") + 1)
     others = [name for name in rows.columns if name not in group]
     return ranked.where(F.col("rank") <= k).select(*group, F.col("rank").cast("int"), *others)
 
@@ -44,23 +51,16 @@ def with_ordered_ids(rows: DataFrame, order: Sequence[ColumnOrName], name: str)
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
-def rank_all(
-    rows: DataFrame, order: Sequence[ColumnOrName], group: Sequence[str] = ()
-) -> DataFrame:
-    """All rows, led by a bigint ``rank`` from 1, overall or within groups with non-null keys.
+def rank_all(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """All rows, led by a bigint ``rank`` from 1.
 
     The rows are sorted across the cluster. A row's rank is its place in its own sorted partition
-    plus the sizes of the earlier ones, and only those sizes, one per partition, meet in a window.
+    plus the sizes of the earlier ones, so only one number per partition is collected and broadcast.
     """
-    placed = with_ordered_ids(rows, [*group, *order], "_id")
-    # The upper 31 bits of a monotonically increasing id are its partition.
-    placed = placed.withColumn("_partition", F.shiftright("_id", 33))
-    run = [*group, "_partition"]
-    up_to_here = F.sum("_size").over(Window.partitionBy(*group).orderBy("_partition"))
-    offsets = (
-        placed.groupBy(run)
-        .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-        .select(*run, (up_to_here - F.col("_last_id")).alias("_offset"))
-    )
-    rank = F.col("_id") + F.col("_offset")
-    return placed.join(offsets, run).select(rank.alias("rank"), *rows.columns)
+    partition = F.shiftright("_id", _ROW_BITS)
+    placed = with_ordered_ids(rows, order, "_id").withColumn("_partition", partition)
+    sizes = dict(sorted(placed.groupBy("_partition").count().collect()))
+    first_ranks = list(zip(sizes, accumulate(sizes.values(), initial=1)))
+    starts = small_table(rows.sparkSession, first_ranks, "_partition bigint, _first bigint")
+    rank = F.col("_first") + F.col("_id") - F.shiftleft(partition, _ROW_BITS)
+    return placed.join(F.broadcast(starts), "_partition").select(rank.alias("rank"), *rows.columns)

@@ -44,6 +44,8 @@ def reload_years(reviews: DataFrame, path: str, years: Sequence[str]) -> DataFra
     if invalid:
         raise ValueError(f"Years must have four digits or be {UNKNOWN!r}, unlike {invalid}")
     spark = reviews.sparkSession
+    if not all(name.startswith((f"{BY_YEAR}=", "_", ".")) for name in files.names_in(spark, path)):
+        raise FileExistsError(f"{path} holds something other than a table partitioned by year")
     chosen = with_period(reviews, BY_YEAR).where(F.col(BY_YEAR).isin(list(years)))
     if years and UNKNOWN not in years:
         # Unlike the parsed year, this implied range lets a Parquet scan skip whole row groups.

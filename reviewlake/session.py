@@ -71,11 +71,11 @@ def side_by_side(
     return [future.result() for future in running]
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of Python rows, such as a job's report, as a DataFrame.
 
     Going through Arrow puts the rows in the plan itself, so no Python worker is started.
     """
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)

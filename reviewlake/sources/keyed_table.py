@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewlake.session import small_table
 from reviewlake.sources import files
 
 COMMIT_MARKER = "_COMMITTED"
@@ -43,7 +44,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     key: list[str]
-    schema: StructType | str
+    schema: StructType
 
     def version(self) -> int:
         """The number of the last commit, or -1 if there is none."""
@@ -67,7 +68,7 @@ class KeyedTable:
         previous = self.version()
         if version <= previous:
             return
-        self._write(version, _SNAPSHOT if previous < 0 else _CHANGES, rows.to(self._load().schema))
+        self._write(version, _SNAPSHOT if previous < 0 else _CHANGES, rows.to(self.schema))
         if self._is_snapshot_due():
             self._write(version, _SNAPSHOT, self.read())
 
@@ -106,11 +107,10 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(folder)
         files.touch(self.spark, files.join(folder, COMMIT_MARKER))
 
-    def _load(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
     def _layers(self) -> list[DataFrame]:
-        return [self._load(folder.path) for folder in self._live_folders()] or [self._load()]
+        reader = self.spark.read.schema(self.schema)
+        layers = [reader.parquet(folder.path) for folder in self._live_folders()]
+        return layers or [small_table(self.spark, [], self.schema)]
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:

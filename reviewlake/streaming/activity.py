@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reviewlake.analytics.visits import real_visits
 from reviewlake.functions.dates import SECONDS_PER_DAY, clock_seconds, exact_time
@@ -25,7 +26,7 @@ class LiveWeeklyVisits:
 
     def __init__(self, spark: SparkSession, path: str, businesses: DataFrame):
         self._states = businesses.select("b_id", folded("state")).toDF("business_id", "state")
-        schema = "state string, window_start date, n_visits bigint"
+        schema = StructType.fromDDL("state string, window_start date, n_visits bigint")
         self._table = KeyedTable(spark, path, ["state", "window_start"], schema)
 
     def start(self, checkins: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
@@ -64,7 +65,7 @@ class LiveSessions:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
+        schema = StructType.fromDDL(
             "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "n_reviews bigint, n_tips bigint"
         )

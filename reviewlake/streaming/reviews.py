@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 from reviewlake.functions.numbers import is_positive, valid_stars
 from reviewlake.lake.catalog import Catalog
 from reviewlake.operators.skew import stream_join
-from reviewlake.plans.upserts import as_originals, latest_versions
+from reviewlake.plans.upserts import VERSION_COLUMNS, as_originals, latest_versions
 from reviewlake.scratch import new_folder, store
 from reviewlake.sources import files, schemas
 from reviewlake.sources.extracts import read_extract
@@ -66,19 +66,13 @@ class LiveRatings:
     def __init__(self, spark: SparkSession, path: str, reviews: DataFrame):
         """``reviews`` is the starting state, which is used only while ``path`` has none."""
         self._path, self._reviews = path, reviews
-        self._votes = KeyedTable(
-            spark,
-            files.join(path, "votes"),
-            ["review_id"],
-            "review_id string, business_id string, stars double, "
-            "received_at timestamp_ntz, update_id bigint",
-        )
-        self._totals = KeyedTable(
-            spark,
-            files.join(path, "totals"),
-            ["business_id"],
-            f"business_id string, n_reviews bigint, n_positive bigint, stars {_STAR_TOTAL}",
+        vote = ["review_id", "business_id", "stars", *VERSION_COLUMNS]
+        votes = StructType([schemas.REVIEW_UPDATE[name] for name in vote])
+        totals = StructType.fromDDL(
+            f"business_id string, n_reviews bigint, n_positive bigint, stars {_STAR_TOTAL}"
         )
+        self._votes = KeyedTable(spark, files.join(path, "votes"), ["review_id"], votes)
+        self._totals = KeyedTable(spark, files.join(path, "totals"), ["business_id"], totals)
 
     def start(self, updates: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of review updates."""

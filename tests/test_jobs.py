@@ -224,6 +224,12 @@ class TestPartitions:
             assert stored == [("2017", "old"), ("2018", "new")]
         assert data_files(tmp_path / "review_year=2017") == spared
 
+    def test_a_table_of_months_is_not_reloaded_by_year(self, spark, tmp_path):
+        reviews = self.reviews(spark, "any", "2018-01-05")
+        partitions.write_by_period(reviews, str(tmp_path), partitions.BY_MONTH)
+        with pytest.raises(FileExistsError):
+            partitions.reload_years(reviews, str(tmp_path), ["2018"])
+
     def test_only_years_can_be_reloaded(self, spark, tmp_path):
         with pytest.raises(ValueError):
             partitions.reload_years(self.reviews(spark, ""), str(tmp_path), ["2018/.."])

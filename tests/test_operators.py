@@ -18,6 +18,14 @@ from tests.support import final_plan, in_order, rows_of
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.mark.parametrize("k", [0, 3, 500])
+def test_top_k_ranks_from_one_even_inside_a_larger_plan(spark, k):
+    with overridden(spark, KEEP_PARTITIONS):
+        top = ranking.top_k(spark.range(100, numPartitions=5), [F.desc("id")], k)
+        twice = rows_of(top.union(top).where("id != 98"))
+    assert twice == sorted([(n + 1, 99 - n) for n in range(min(k, 100)) if n != 1] * 2)
+
+
 def test_rank_all_numbers_rows_across_partitions(spark):
     values = random.Random(0).sample(range(10_000), 500)
     rows = small_table(spark, [(value,) for value in [*values, None]], "value int")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.scratch import new_folder
 from reviewlake.session import overridden, small_table
@@ -183,7 +184,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path) -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), ["key"], self.SCHEMA)
+        return KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(self.SCHEMA))
 
     def rows(self, table: KeyedTable, *rows: tuple):
         return small_table(table.spark, rows, self.SCHEMA)
