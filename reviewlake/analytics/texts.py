@@ -51,6 +51,7 @@ def lexicon_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     total = F.coalesce(F.sum(F.col("score") * F.col("n_uses")), F.lit(0))
     return (
         uses.join(lexicon, "word", "left")
+        .where(F.col("score").isNotNull() | (F.col("n_texts") > 0))
         .groupBy(group)
         .agg(F.sum("n_texts").alias("n_texts"), (total / F.sum("n_texts")).alias("avg_sentiment"))
     )

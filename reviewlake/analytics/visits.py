@@ -22,7 +22,9 @@ def listed_visits(checkins: DataFrame) -> DataFrame:
 
 def real_visits(checkins: DataFrame) -> DataFrame:
     """The visits that have both a ``business_id`` and a ``visit_time``."""
-    return listed_visits(checkins).drop("position").dropna()
+    # Behind a generator, the filter tests the parsed time instead of parsing it a second time.
+    parsed_once = F.explode_outer(F.array("visit_time")).alias("visit_time")
+    return listed_visits(checkins).select("business_id", parsed_once).dropna()
 
 
 def visits_per_period(checkins: DataFrame) -> DataFrame:

@@ -123,5 +123,6 @@ def test_row_by_row_reports_need_neither_a_shuffle_nor_python(spark, tiny_dir, n
     assert not re.search("Exchange|Python", final_plan(REPORTS[name](spark, tiny_dir)))
 
 
-def test_each_downloaded_line_is_parsed_once(spark, tiny_dir):
-    assert final_plan(REPORTS["scan_json"](spark, tiny_dir)).count("from_json(") == 1
+@pytest.mark.parametrize(("name", "call"), [("scan_json", "from_json"), ("busiest_hours", "RLIKE")])
+def test_each_value_is_parsed_once(spark, tiny_dir, name, call):
+    assert final_plan(REPORTS[name](spark, tiny_dir)).count(f"{call}(") == 1
