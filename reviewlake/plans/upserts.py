@@ -27,9 +27,13 @@ def as_originals(reviews: DataFrame) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame, **aggregates: Column) -> DataFrame:
-    """The newest row of each review, with any ``aggregates`` over all of its rows."""
+    """The newest row of each review, with any ``aggregates`` over all of its rows.
+
+    A row without an id, which is what a malformed line turns into, is a version of nothing.
+    """
+    identified = versions.where(F.col("review_id").isNotNull())
     carried = versions.drop("review_id").columns
-    grouped = versions.groupBy("review_id").agg(
+    grouped = identified.groupBy("review_id").agg(
         F.max_by(F.struct(*carried), version()).alias("latest"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )

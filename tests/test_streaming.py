@@ -78,6 +78,13 @@ def test_an_older_version_is_counted_once_and_does_not_win(spark, tmp_path, inbo
     assert rows_of(table.read().select("text", "update_id", "n_versions")) == [(None, 3, 3)]
 
 
+def test_rows_without_an_id_stay_out_of_the_table(spark, tmp_path, inbox):
+    table, updates = LiveVersions(spark, str(tmp_path)), inbox(schemas.REVIEW_UPDATE)
+    for rows in ([update(1), {}], [{}]):
+        deliver(updates, *rows)
+        assert [row[0] for row in catch_up(table, updates)] == ["r"]
+
+
 def test_a_file_written_long_ago_is_not_skipped(spark, tmp_path, inbox):
     table, updates = LiveVersions(spark, str(tmp_path)), inbox(schemas.REVIEW_UPDATE)
     deliver(updates, update(2))
