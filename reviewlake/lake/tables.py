@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import dates, lists
+from reviewlake.operators.skew import fits_broadcast
+from reviewlake.scratch import materialize
 
 RESTAURANTS = "Restaurants"
 
@@ -93,3 +95,18 @@ def distinct_reviews(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     Rows with one id are copies, so they can be cut down to what is needed before the shuffle.
     """
     return reviews.select("review_id", *columns).distinct()
+
+
+def distinct_texts(reviews: DataFrame, *columns: Column | str) -> DataFrame:
+    """`distinct_reviews` with the ``text``, which is too large to shuffle for a few copies.
+
+    The repeated ids are found from the id column alone. If they measure small enough to broadcast,
+    only their rows are shuffled.
+    """
+    rows = reviews.select("review_id", "text", *columns)
+    counts = reviews.groupBy("review_id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("review_id"))
+    if not fits_broadcast(repeated):
+        return rows.distinct()
+    copied = rows.join(F.broadcast(repeated), "review_id", "left_semi")
+    return rows.join(F.broadcast(repeated), "review_id", "left_anti").union(copied.distinct())

@@ -29,7 +29,7 @@ def assign_segments(users: DataFrame, k: int) -> DataFrame:
     n_points = weighted.count()
     if min(k, n_points) < 2:
         return users.select("user_id", F.lit(1).alias("segment"))
-    model = _best_fit(weighted.select(features, "count"), min(k, n_points), n_points)
+    model = _best_fit(weighted.select(features, "count"), min(k, n_points))
 
     activity = F.col("point")[0].alias("activity")
     points = users.select("user_id", point).select("user_id", activity, features)
@@ -40,14 +40,12 @@ def assign_segments(users: DataFrame, k: int) -> DataFrame:
     return numbered.select("user_id", F.col("rank").alias("segment"))
 
 
-def _best_fit(points: DataFrame, k: int, n_points: int) -> KMeansModel:
+def _best_fit(points: DataFrame, k: int) -> KMeansModel:
     """The tightest of several runs, since each may end in a poor local optimum."""
-    # MLlib fails unless it starts from exactly k centres. Its default start may find fewer among a
-    # handful of points, whereas a random one cannot.
-    start = "k-means||" if n_points > 20 * k else "random"
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=k, initMode=start, seed=seed, maxIter=30, tol=5e-3, weightCol="count")
+        # MLlib fails unless it starts from exactly k centres, which only a random start ensures.
+        kmeans = KMeans(k=k, initMode="random", seed=seed, maxIter=40, tol=5e-3, weightCol="count")
         return kmeans.fit(points)
 
     models = side_by_side(points.sparkSession, fit, range(SEED, SEED + N_RESTARTS))

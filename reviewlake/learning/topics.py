@@ -1,106 +1,142 @@
 """What reviews and tips talk about, found by latent Dirichlet allocation.
 
-Single texts are too short to reveal topics, so all texts of a business form one document. It is
-built from word counts, which bounds its size by the vocabulary however many reviews there are.
+Single texts are too short to reveal topics, so all texts of a business form one document. Every
+word counts, weighted by how much it says about a business, and is hashed into a fixed number of
+buckets. That bounds the documents and the model however many reviews and words there are.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
-from reviewlake.lake.tables import distinct_reviews
+from reviewlake.lake.tables import distinct_texts
 from reviewlake.learning import SEED
-from reviewlake.scratch import materialize
-from reviewlake.session import small_table
+from reviewlake.scratch import materialize, store
 
-VOCABULARY_SIZE = 20_000
-MIN_BUSINESSES = 5
-MIN_DISPERSION = 2.0
+N_BUCKETS = 2**13
 WORDS_PER_LABEL = 8
 
+# The weight of a word that says nothing about a business; a telling word weighs up to 1.
+MIN_WEIGHT = 0.01
+
+# A word that this many businesses use is believed to be half as telling as it looks.
+HALF_TRUST_BUSINESSES = 4
+
 # LDA easily settles on one topic for two themes. Fitting extra topics and merging the most alike
 # afterwards avoids that more cheaply than restarts do.
 FITTED_PER_TOPIC = 3
 
-_TRAINING = {"seed": SEED, "maxIter": 16, "subsamplingRate": 0.25, "learningOffset": 1.0}
-_SCHEMA = "business_id string, topic int, top_words string, share double"
+# Every business starts with this much mass in each topic. That keeps all topics in the running
+# while they are still alike, and is taken out of the shares again afterwards.
+PRIOR_MASS = 1.0
 
+# Each step reads every document and all but replaces the last estimate, as in batch inference.
+_TRAINING = {
+    "seed": SEED,
+    "maxIter": 12,
+    "subsamplingRate": 1.0,
+    "learningDecay": 1e-6,
+    "topicConcentration": 0.01,
+    "optimizeDocConcentration": False,
+}
 
-def topic_mix(texts: DataFrame, n_topics: int) -> DataFrame:
-    """``(business_id, topic, top_words, share)`` for each business that uses any topical word.
+
+def topic_mix(texts: DataFrame, n_topics: int, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """``(business_id, topic, top_words, share)`` for every business in ``texts``.
 
     Topics are numbered from 1 by size. A business has a row for each, and its shares add up to 1.
+    One whose texts hold no word gets the mix of all texts together. More buckets keep more words
+    apart, and make every training step slower.
     """
-    spark = texts.sparkSession
     uses = materialize(
-        texts.select("business_id", F.explode(words("text")).alias("word"))
+        texts.select("business_id", F.explode_outer(words("text")).alias("word"))
         .groupBy("business_id", "word")
         .count()
     )
-    vocabulary = materialize(_topical_words(uses))
-    if vocabulary.isEmpty():
-        return small_table(spark, [], _SCHEMA)
-    bags = materialize(_bags_of_words(uses, vocabulary))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(bags)
-    # A document is a few bytes but much arithmetic, so file sizes would give too few tasks.
-    n_tasks = max(len(bags.inputFiles()), spark.sparkContext.defaultParallelism)
-    documents = vectorizer.transform(bags.repartition(n_tasks, "business_id"))
-    model = LDA(k=FITTED_PER_TOPIC * n_topics, **_TRAINING).fit(documents)
-
-    fitted, terms = model.topicsMatrix().toArray().T, np.array(vectorizer.vocabulary)
-
-    def describe(number: int, members: list[int]) -> Column:
-        leading = terms[np.argsort(-fitted[members].sum(axis=0))[:WORDS_PER_LABEL]]
+    bucket = F.pmod(F.hash("word"), F.lit(n_buckets))
+    masses = materialize(_masses(uses.dropna()).withColumn("bucket", bucket))
+    documents = _documents(uses.select("business_id").distinct(), masses, n_buckets)
+    used = sorted(row.bucket for row in masses.select("bucket").distinct().collect())
+    if not used:
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(n_topics))).alias("topic")
+        alike = {"top_words": F.lit(""), "share": F.lit(1 / n_topics)}
+        return documents.select("business_id", numbers).withColumns(alike)
+    k = FITTED_PER_TOPIC * n_topics
+    model = LDA(k=k, docConcentration=[PRIOR_MASS] * k, **_TRAINING).fit(documents)
+
+    fitted = model.topicsMatrix().toArray()[used].T
+    merged = _merge_topics(fitted, n_topics)
+    leading = [np.argsort(-fitted[members].sum(axis=0))[:WORDS_PER_LABEL] for members in merged]
+    names = _bucket_names(masses, [used[place] for places in leading for place in places])
+
+    def describe(index: int, members: list[int]) -> Column:
+        mass, smoothed = F.col("mass"), sum(F.col("shares")[member] for member in members)
+        own = F.greatest(smoothed * (mass + k * PRIOR_MASS) - len(members) * PRIOR_MASS, F.lit(0))
+        overall = float(fitted[members].sum() / fitted.sum())
         return F.struct(
-            F.lit(number).alias("topic"),
-            F.lit(", ".join(leading)).alias("top_words"),
-            sum(F.col("shares")[member] for member in members).alias("share"),
+            F.lit(index + 1).alias("topic"),
+            F.lit(", ".join(names[used[place]] for place in leading[index])).alias("top_words"),
+            F.coalesce(own / mass, F.lit(overall)).alias("share"),
         )
 
-    merged = [describe(*topic) for topic in enumerate(_merge_topics(fitted, n_topics), start=1)]
     mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
-    return mixed.select("business_id", F.inline(F.array(*merged)))
+    described = F.array(*(describe(*topic) for topic in enumerate(merged)))
+    return mixed.select("business_id", F.inline(described))
 
 
-def _topical_words(uses: DataFrame) -> DataFrame:
-    """The most used words among those that bunch up in certain businesses.
+def _masses(uses: DataFrame) -> DataFrame:
+    """Each word's ``mass`` in each business: a damped count times a weight.
 
-    Dispersion is Pearson's chi-squared per business, against an even spread over all text. It is
-    near 1 for words like "really" or "Tuesday", which any review may hold and no stop list has.
+    The weight follows the word's dispersion, which is Pearson's chi-squared per business against an
+    even spread over all text. That is near 1 for words like "really" or "Tuesday", which any review
+    may hold and no stop list has, and high for words that bunch up in certain businesses.
     """
     lengths = materialize(uses.groupBy("business_id").agg(F.sum("count").alias("length")))
     n_words, n_businesses = lengths.agg(F.sum("length"), F.count("*")).first()
-    total = F.sum("count")
+    total, spread = F.sum("count"), F.count("*")
     chi_squared = F.sum(F.pow("count", 2) / F.col("length")) * F.lit(n_words) / total - total
-    return (
-        uses.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .join(lengths, "business_id")
-        .groupBy("word")
-        .agg(total.alias("total"), F.count("*").alias("spread"), chi_squared.alias("chi_squared"))
-        .where(F.col("spread") >= MIN_BUSINESSES)
-        .where(F.col("chi_squared") >= MIN_DISPERSION * n_businesses)
-        .orderBy(F.desc("total"), "word")
-        .limit(VOCABULARY_SIZE)
+    bunched = 1 - n_businesses / F.greatest(chi_squared, F.lit(n_businesses))
+    trust = (spread - 1) / (spread + HALF_TRUST_BUSINESSES - 2)
+    is_plain = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    weight = F.greatest(F.when(~is_plain, bunched**4 * trust), F.lit(MIN_WEIGHT))
+    weights = uses.join(lengths, "business_id").groupBy("word").agg(weight.alias("weight"))
+    mass = F.col("weight") * F.log2(F.col("count") + 1)
+    return uses.join(materialize(weights), "word").select("business_id", "word", mass.alias("mass"))
+
+
+def _documents(businesses: DataFrame, masses: DataFrame, n_buckets: int) -> DataFrame:
+    """Each business's sparse ``features``, stored in MLlib's layout and read as vectors."""
+    spark = masses.sparkSession
+    summed = masses.groupBy("business_id", "bucket").agg(F.sum("mass").alias("mass"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("mass") > 0, F.struct("bucket", "mass"))))
+    vector = F.struct(F.lit(0), F.lit(n_buckets), entries["bucket"], entries["mass"]).cast(
+        VectorUDT.sqlType().simpleString()
     )
+    grouped = businesses.join(summed, "business_id", "left").groupBy("business_id")
+    stored = store(grouped.agg(vector.alias("features"), F.sum("mass").alias("mass")))
+    schema = StructType.fromDDL("business_id string, mass double").add("features", VectorUDT())
+    # A document is a few bytes but much arithmetic, so file sizes would give too few tasks.
+    n_tasks = max(len(stored.rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    return spark.read.schema(schema).parquet(stored.path).repartition(n_tasks, "business_id")
 
 
-def _bags_of_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each business's topical words. Counts are damped so that no business outweighs the rest."""
-    repeats = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    return (
-        uses.join(F.broadcast(vocabulary), "word", "left_semi")
-        .groupBy("business_id")
-        .agg(F.flatten(F.collect_list(repeats)).alias("words"))
-    )
+def _bucket_names(masses: DataFrame, buckets: list[int]) -> dict[int, str]:
+    """The word with the most mass in each of a few buckets."""
+    totals = masses.where(F.col("bucket").isin(buckets)).groupBy("bucket", "word").sum("mass")
+    heaviest = F.max(F.struct("sum(mass)", "word"))["word"]
+    return dict(totals.groupBy("bucket").agg(heaviest).collect())
 
 
 def _merge_topics(counts: np.ndarray, n_topics: int) -> list[list[int]]:
@@ -110,12 +146,13 @@ def _merge_topics(counts: np.ndarray, n_topics: int) -> list[list[int]]:
     (Slonim and Tishby, "Agglomerative Information Bottleneck", NIPS 1999).
     """
 
-    def code_length(members: list[int]) -> float:
-        pooled = counts[members].sum(axis=0)
+    @cache
+    def code_length(*members: int) -> float:
+        pooled = counts[list(members)].sum(axis=0)
         return -(pooled * np.log(pooled / pooled.sum())).sum()
 
     def loss(pair: tuple[list[int], list[int]]) -> float:
-        return code_length(pair[0] + pair[1]) - code_length(pair[0]) - code_length(pair[1])
+        return code_length(*pair[0], *pair[1]) - code_length(*pair[0]) - code_length(*pair[1])
 
     groups = [[topic] for topic in range(len(counts))]
     while len(groups) > n_topics:
@@ -124,9 +161,12 @@ def _merge_topics(counts: np.ndarray, n_topics: int) -> list[list[int]]:
     return sorted(groups, key=lambda members: -counts[members].sum())
 
 
-def review_topics(spark: SparkSession, data_dir: str, n_topics: int = 8) -> DataFrame:
+def review_topics(
+    spark: SparkSession, data_dir: str, n_topics: int = 8, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """The topics of all reviews and tips, named by their top words, and each business's mix."""
     data = Catalog(spark, data_dir)
     columns = ["business_id", "text"]
-    reviews = distinct_reviews(data.reviews(), *columns).select(columns)
-    return topic_mix(reviews.union(data.tips().distinct().select(columns)).dropna(), n_topics)
+    reviews = distinct_texts(data.reviews(), "business_id").select(columns)
+    texts = reviews.union(data.tips().distinct().select(columns)).dropna()
+    return topic_mix(texts, n_topics, n_buckets)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.learning import closures, ratings, recommendations, segments, sentiment, topics
 from reviewlake.sources import schemas
+from tests import awkward
 from tests.support import rows_of, run_sql, table_of
 
 REVIEWS = """
@@ -201,8 +204,11 @@ def test_segments_are_compact_and_ordered(spark, data_dir):
 
 
 @on_any_input
-def test_topic_shares_add_up(spark, data_dir):
+def test_every_business_with_text_has_topic_shares_that_add_up(spark, data_dir):
     mix = topics.review_topics(spark, data_dir).toPandas()
+    texts = "SELECT business_id, text FROM raw_review UNION SELECT business_id, text FROM raw_tip"
+    assert set(mix.business_id) == set(run_sql(data_dir, texts).df().dropna().business_id)
+    assert (mix.groupby("business_id").size() == 8).all()
     assert np.allclose(mix.groupby("business_id").share.sum(), 1)
     assert (mix.groupby("topic").top_words.nunique() == 1).all()
 
@@ -225,3 +231,43 @@ def test_planted_topics_are_recovered(spark):
     assert len(main) == 90
     for row in main:
         assert set(row.top_words.split(", ")) == set(themes[row.business_id.split("-")[0]])
+
+
+def test_topics_are_recovered_from_a_very_large_vocabulary(spark):
+    endings = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    draw, zipf = np.random.default_rng(0), 1 / np.arange(20, 20 + len(endings))
+    zipf /= zipf.sum()
+    texts = [
+        (f"{theme}-{number}", " ".join(theme + end for end in draw.choice(endings, 3000, p=zipf)))
+        for theme in "xyz"
+        for number in range(30)
+    ]
+    assert len({word for _, text in texts for word in text.split()}) > 22_000
+    mix = topics.topic_mix(spark.createDataFrame(texts, "business_id string, text string"), 3)
+    main = mix.where("share > 0.8").collect()
+    assert len(main) == 90
+    for row in main:
+        assert sum(word[0] == row.business_id[0] for word in row.top_words.split(", ")) > 4
+
+
+@pytest.mark.parametrize(
+    ("report", "change"),
+    [
+        (sentiment.learn_review_sentiment, {"stars": 1.0, "business_id": "b9"}),
+        (ratings.predict_ratings, {"stars": 1.0}),
+        (recommendations.recommend_businesses, {"stars": 1.0, "business_id": "b9"}),
+    ],
+)
+def test_later_reviews_do_not_reach_the_training(spark, tmp_path_factory, report, change):
+    tables = awkward.make_tables()
+    later = [
+        row | {"review_id": f"later{n}", "date": "2019-01-01 00:00:00", "stars": 5.0}
+        for n, row in enumerate(tables["raw_review"])
+    ]
+
+    def result(new: list[dict]) -> list:
+        changed = tables | {"raw_review": tables["raw_review"] + new}
+        data_dir = awkward.write_extracts(tmp_path_factory.mktemp("later"), changed)
+        return [value for row in rows_of(report(spark, data_dir).drop("stars")) for value in row]
+
+    assert result([row | change for row in later]) == pytest.approx(result(later))
