@@ -4,16 +4,21 @@ Items (businesses, users) are connected *via* something (a common reviewer, a co
 Pairing the items of each via is fine while it has a few hundred. A *hub* has more, up to all of
 them, and is handled by the following observation instead.
 
-Give each item a *signature*: its largest hubs, largest first. Items of a hub whose signatures agree
-on the larger hubs form a *class*. If that hub is the smallest that two items share, and they share
-nothing else, their overlap follows from their two classes alone. All items of a class are then
-equally good partners but for the tie-break, so only its first few can reach anyone's top k. The
-largest hub is a single class, however many items it has.
+Give each item a *signature*: its largest hubs, largest first. Among the items that have some set of
+hubs, all are equally good partners for sharing just that set, so only the first few by id can reach
+anyone's top k. Each signature therefore walks through its subsets, one more hub at a time, and is
+offered the first items of each. That work does not depend on the size of the hubs. The walk ends
+early where a subset has so few signatures that comparing them directly is cheaper.
+
+What remains quadratic is an item in more hubs than a signature holds: it meets every member of its
+smallest hubs, in tiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.graphs import both_ways
@@ -21,9 +26,10 @@ from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.operators.skew import fan_out_join, tiled_join
 from reviewlake.scratch import materialize
 
-# Neither limit affects the result: what lies beyond one is handled exactly by the other method.
+# No limit affects the result: what lies beyond one is handled exactly by another method.
 HUB_SIZE = 512
 SIGNATURE_SIZE = 16
+COMPARISONS_PER_SUBSET = 4
 
 
 def overlap_candidates(
@@ -89,32 +95,55 @@ def _pairs_outside_signatures(memberships: DataFrame, signatures: DataFrame) ->
 def _shortlisted_pairs(
     signatures: DataFrame, k: int, min_shared: int, excluded: DataFrame | None
 ) -> DataFrame:
-    """For each item, hub and size of overlap, the partners that come first by id."""
-    seats = materialize(
-        _with_depth(signatures, k, excluded)
-        .select("*", F.posexplode("signature").alias("index", "via"))
-        .select("item", "depth", "via", F.slice("signature", 1, F.col("index")).alias("larger"))
-    )
-    (deepest,) = seats.agg(F.max("depth")).first()
-    its_class = ["via", "larger"]
-    each_rank = F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("rank")
-
-    firsts = top_k_per_group(seats, its_class, ["item"], deepest).select(
-        "via", "rank", F.col("item").alias("other"), F.col("larger").alias("other_larger")
-    )
-    classes = seats.groupBy(its_class).agg(F.max("depth").alias("depth"))
-    wants = classes.select(*its_class, each_rank)
-    overlap = F.size(F.array_intersect("larger", "other_larger")) + 1
-    offers = (
-        tiled_join(materialize(wants), materialize(firsts), ["via", "rank"])
-        .select(*its_class, overlap.alias("overlap"), "other")
-        .where(F.col("overlap") >= min_shared)
-    )
-    shortlists = top_k_per_group(offers, [*its_class, "overlap"], ["other"], deepest)
-    picks = seats.select("item", *its_class, each_rank).join(shortlists, [*its_class, "rank"])
+    """For each item and size of overlap in hubs, the partners that come first by id."""
+    items = materialize(_with_depth(signatures, k, excluded))
+    (deepest,) = items.agg(F.max("depth")).first()
+    overlap = F.size(F.array_intersect("signature", "other_signature")).alias("overlap")
+    offers = hub_offers(items, deepest).select("signature", overlap, "other")
+    enough = offers.where(F.col("overlap") >= min_shared).distinct()
+    shortlists = top_k_per_group(enough, ["signature", "overlap"], ["other"], deepest)
+    picks = items.select("item", "signature", _each_rank()).join(shortlists, ["signature", "rank"])
     return picks.where(F.col("item") != F.col("other")).select("item", "other")
 
 
+def hub_offers(items: DataFrame, deepest: int) -> DataFrame:
+    """All that is compared: each ``signature`` with an ``other`` item and its signature.
+
+    ``items`` has ``item``, ``signature`` and the ``depth`` to which the item reads a shortlist.
+    """
+    seats = _walk_subsets(items.groupBy("signature").agg(F.max("depth").alias("depth")))
+    leaders = top_k_per_group(items.drop("depth"), ["signature"], ["item"], deepest)
+    columns = ["subset", "rank", "item", "signature"]
+    seated = seats.join(leaders, "signature").select(*columns, "is_end")
+    passing = seated.where(~F.col("is_end")).drop("rank")
+    firsts = seated.where("is_end").union(top_k_per_group(passing, ["subset"], ["item"], deepest))
+    offered = firsts.select(columns).toDF("subset", "rank", "other", "other_signature")
+    wants = seats.select("subset", "signature", _each_rank())
+    return tiled_join(wants, materialize(offered), ["subset", "rank"])
+
+
+def _walk_subsets(signatures: DataFrame) -> DataFrame:
+    """Each signature with each ``subset`` that it reaches, and whether that one ``is_end``."""
+    seats = signatures.selectExpr("*", "slice(signature, 1, 0) AS subset", "signature AS rest")
+    step = {
+        "subset": F.array_append("subset", F.col("via")),
+        "rest": F.slice("rest", F.col("index") + 2, SIGNATURE_SIZE),
+    }
+    subsets_ahead = F.avg(F.pow(2, F.size("rest")))
+    is_end = (F.count("*") <= subsets_ahead * COMPARISONS_PER_SUBSET).alias("is_end")
+    levels = []
+    while not levels or not seats.isEmpty():
+        longer = seats.select("*", F.posexplode("rest").alias("index", "via")).withColumns(step)
+        decided = longer.join(materialize(longer.groupBy("subset").agg(is_end)), "subset")
+        levels.append(materialize(decided.drop("index", "via")))
+        seats = levels[-1].where(~F.col("is_end") & (F.size("rest") > 0)).drop("is_end")
+    return reduce(DataFrame.union, levels)
+
+
+def _each_rank() -> Column:
+    return F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("rank")
+
+
 def _with_depth(signatures: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
     """Add how far down a shortlist an item must read: past itself and all it may not pair with."""
     if excluded is None:

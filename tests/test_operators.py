@@ -139,6 +139,26 @@ def test_hubs_yield_a_linear_number_of_candidates(spark):
     assert count <= 12 * n_items and fewest_shared == 3
 
 
+def test_fifty_overlapping_hubs_cost_far_less_than_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "HUB_SIZE", 20)
+    draw = random.Random(0)
+    vias_of = {item: set(draw.sample(range(50), 3)) for item in range(12_000)}
+
+    def compared(n_items: int) -> int:
+        rows = [(item, sorted(vias_of[item]), 5) for item in range(n_items)]
+        items = small_table(spark, rows, "item bigint, signature array<bigint>, depth int")
+        return overlap.hub_offers(items, deepest=5).count()
+
+    pairs_in_hubs = 50 * (12_000 * 3 / 50) ** 2
+    assert compared(12_000) < min(pairs_in_hubs / 50, 4 * compared(3000))
+
+    few = {item: vias_of[item] for item in range(1200)}
+    rows = [(item, via) for item, vias in few.items() for via in vias]
+    candidates = overlap.overlap_candidates(small_table(spark, rows, "item bigint, via bigint"), 4)
+    top = ranking.top_k_per_group(candidates, ["item"], [F.desc("n_shared"), "other"], 4)
+    assert rows_of(top.drop("rank")) == best_partners(few, 4, 1, set())
+
+
 def test_a_dense_area_is_covered_without_listing_all_pairs(spark):
     n_sites, draw = 6000, random.Random(0)
     rows = [(48 + draw.random() / 1000, 11 + draw.random() / 1000, 1) for _ in range(n_sites)]
