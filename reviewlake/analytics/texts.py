@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reviewlake.functions.dates import leading_day
 from reviewlake.functions.numbers import is_positive, valid_stars
 from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
-from reviewlake.lake.tables import distinct_reviews
+from reviewlake.lake.tables import distinct_texts
 from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.operators.skew import fits_broadcast
 from reviewlake.scratch import materialize
@@ -18,6 +20,9 @@ from reviewlake.scratch import materialize
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A frequent-items sketch tracks this many phrases for each one that can reach the wanted share.
+TRACKED_PER_PHRASE = 64
+
 
 def all_texts(reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """Reviews and tips as one table, whose ``source`` tells them apart."""
@@ -87,7 +92,7 @@ def length_quantiles(texts: DataFrame) -> DataFrame:
 def top_terms(reviews: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` words with the highest tf-idf, taking its reviews as one document."""
     uses = materialize(
-        distinct_reviews(reviews.dropna(subset="business_id"), "business_id", "text")
+        distinct_texts(reviews.dropna(subset="business_id"), "business_id")
         .select("business_id", F.explode(words("text")).alias("word"))
         .groupBy("business_id", "word")
         .agg(F.count("*").alias("n_uses"))
@@ -102,19 +107,25 @@ def top_terms(reviews: DataFrame, k: int) -> DataFrame:
 
 
 def frequent_phrases(reviews: DataFrame, min_share: float) -> DataFrame:
-    """The two-word phrases that make up at least ``min_share`` of all phrases of their tone."""
+    """The two-word phrases that make up at least ``min_share`` of all phrases of their tone.
+
+    Every task feeds its phrases into one frequent-items sketch per tone, so no phrase is shuffled.
+    A count is off by less than a twentieth of ``min_share`` of the total.
+    """
     tone = F.when(is_positive(), "positive").otherwise("critical").alias("tone")
-    rated = distinct_reviews(reviews.where(valid_stars().isNotNull()), tone, "text")
-    next_word = F.get("words", F.col("position") + 1)
-    counts = materialize(
+    rated = distinct_texts(reviews.where(valid_stars().isNotNull()), tone)
+    phrase = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1)).alias("phrase")
+    most = math.ceil(1 / min_share)
+    sketch = F.expr(f"approx_top_k(phrase, {most + 1}, {most * TRACKED_PER_PHRASE})")
+    leading = (
         rated.select("tone", words("text").alias("words"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .groupBy("tone", F.concat("word", F.lit(" "), next_word).alias("phrase"))
-        .agg(F.count("*").alias("approx_count"))
-    ).dropna(subset="phrase")
-    two_totals = counts.groupBy("tone").agg(F.sum("approx_count").alias("n_total"))
-    with_total = counts.join(F.broadcast(two_totals), "tone")
-    return with_total.where(F.col("approx_count") >= F.col("n_total") * min_share)
+        .select("tone", phrase)
+        .groupBy("tone")
+        .agg(sketch.alias("leading"), F.count("phrase").alias("n_total"))
+        .select("tone", F.inline("leading").alias("phrase", "approx_count"), "n_total")
+    )
+    return leading.dropna().where(F.col("approx_count") >= F.col("n_total") * min_share)
 
 
 def sentiment_by_business(spark: SparkSession, data_dir: str) -> DataFrame:

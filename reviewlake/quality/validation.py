@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +10,14 @@ from reviewlake.functions.dates import exact_time
 from reviewlake.functions.lists import names_where
 from reviewlake.functions.numbers import decimal_number, valid_stars, whole_number
 from reviewlake.lake.catalog import Catalog
-from reviewlake.scratch import new_folder
+from reviewlake.operators.skew import fits_broadcast
+from reviewlake.scratch import materialize, new_folder
 from reviewlake.sources import files
 from reviewlake.sources.formats import replace_table
 
 
 def find_faults(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """``(review_id, reasons, n_copies)`` for each review that breaks a rule.
+    """``(review_id, reasons, n_copies)`` for each review that breaks a rule or is repeated.
 
     A review is reduced to its ids and a few flags first, so the joins move no text.
     """
@@ -37,25 +37,30 @@ def find_faults(reviews: DataFrame, businesses: DataFrame, users: DataFrame) ->
     )
     faults = {"business": F.col("b_id").isNull(), "user": F.col("u_id").isNull()}
     reasons = names_where(faults | {name: F.col(name) for name in own_faults})
-    return checked.where(reasons != "").select("review_id", reasons.alias("reasons"), "n_copies")
+    notable = checked.where((reasons != "") | (F.col("n_copies") > 1))
+    return notable.select("review_id", reasons.alias("reasons"), "n_copies")
 
 
 def quarantine_reviews(
     reviews: DataFrame, businesses: DataFrame, users: DataFrame, root: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write each review once, to ``review_clean`` or with its reasons to ``review_quarantine``."""
-    faults = find_faults(reviews, businesses, users)
-    checked = reviews.dropDuplicates(["review_id"]).join(faults, "review_id", "left")
-    is_clean = F.col("reasons").isNull()
-    checked.persist(StorageLevel.DISK_ONLY)
-    try:
-        clean = checked.where(is_clean).select(reviews.columns)
-        return (
-            replace_table(clean, files.join(root, "review_clean")),
-            replace_table(checked.where(~is_clean), files.join(root, "review_quarantine")),
-        )
-    finally:
-        checked.unpersist()
+    """Write each review once, to ``review_clean`` or with its reasons to ``review_quarantine``.
+
+    Only faulty and repeated reviews are deduplicated. While their ids measure small enough to
+    broadcast, no other text is shuffled; beyond that, all text is shuffled once.
+    """
+    faults = materialize(find_faults(reviews, businesses, users))
+    if fits_broadcast(faults):
+        marked = reviews.join(F.broadcast(faults), "review_id", "left")
+    else:
+        marked = materialize(reviews.join(faults, "review_id", "left"))
+    reasons = F.col("reasons")
+    notable = materialize(marked.where(reasons.isNotNull()).dropDuplicates(["review_id"]))
+    clean = marked.where(reasons.isNull()).union(notable.where(reasons == ""))
+    return (
+        replace_table(clean.select(reviews.columns), files.join(root, "review_clean")),
+        replace_table(notable.where(reasons != ""), files.join(root, "review_quarantine")),
+    )
 
 
 def with_types(businesses: DataFrame) -> DataFrame:

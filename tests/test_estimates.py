@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.analytics.summaries import approx_reviewers_by_city
-from reviewlake.analytics.texts import QUANTILES, approx_text_length_quantiles
+from reviewlake.analytics.texts import QUANTILES, approx_text_length_quantiles, frequent_phrases
 from tests.support import run_sql
 
 HAS_DAY = "try_cast(left(date, 10) AS DATE)::VARCHAR = left(date, 10)"
@@ -46,3 +47,14 @@ def test_length_quantiles_are_within_half_a_percentile(spark, data_dir):
             assert row[name] in lengths
             assert sum(n < row[name] for n in lengths) <= (share + 0.005) * row.n_texts + 1
             assert sum(n <= row[name] for n in lengths) >= (share - 0.005) * row.n_texts - 1
+
+
+def test_frequent_phrases_stand_out_of_more_than_the_sketch_can_hold(spark):
+    number = F.col("id")
+    unique = F.concat(F.lit("the "), F.translate(number.cast("string"), "0123456789", "abcdefghij"))
+    text = F.when(number % 20 == 0, "very good").when(number % 200 == 1, "so so").otherwise(unique)
+    columns = {"review_id": number, "stars": F.lit(5.0), "text": text}
+    reviews = spark.range(60_000).withColumns(columns)
+    ((tone, phrase, count, total),) = frequent_phrases(reviews, min_share=0.02).collect()
+    assert (tone, phrase, total) == ("positive", "very good", 60_000)
+    assert abs(count - 3000) <= 0.02 / 20 * total
