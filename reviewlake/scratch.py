@@ -62,8 +62,7 @@ def released_afterwards(spark: SparkSession) -> Iterator[None]:
 def _release(spark: SparkSession, path: str) -> None:
     if path in _own_folders:
         _own_folders.remove(path)
-        filesystem, location = files.resolve(spark, path)
-        filesystem.delete(location, True)
+        files.remove(spark, path)
 
 
 @dataclass(frozen=True)

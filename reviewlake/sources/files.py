@@ -49,6 +49,12 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    filesystem, location = resolve(spark, folder)
+    filesystem.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     filesystem, location = resolve(spark, source)

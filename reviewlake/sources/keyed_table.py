@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,11 @@ COMMIT_MARKER = "_COMMITTED"
 MAX_PENDING_COMMITS = 30
 MAX_PENDING_SIZE = 1.5
 
+# A snapshot is dealt by key into buckets of about this size, and a lookup reads only its own.
+BUCKET_BYTES = 32 * 1024**2
+MAX_BUCKET_BITS = 16
+
+_BUCKET = "key_bucket"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
 
@@ -31,6 +36,28 @@ class _Folder(NamedTuple):
     path: str
 
 
+def _folders(spark: SparkSession, path: str) -> list[_Folder]:
+    matches = map(_FOLDER_NAME.fullmatch, files.names_in(spark, path))
+    return [_Folder(int(m[1]), m[2], files.join(path, m[0])) for m in matches if m]
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[_Folder]:
+    """The latest committed snapshot, if any, and the committed changes after it, oldest first."""
+    live = []
+    for folder in reversed(_folders(spark, path)):
+        if files.exists(spark, files.join(folder.path, COMMIT_MARKER)):
+            live.insert(0, folder)
+            if folder.kind == _SNAPSHOT:
+                break
+    return live
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that are older than its snapshot, for a retention policy to expire."""
+    live = _live_folders(spark, path)
+    return [old.path for old in _folders(spark, path) if live and old < live[0]]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A full snapshot, followed by numbered folders with the rows of the keys that changed.
@@ -39,16 +66,20 @@ class KeyedTable:
     reads lay them over the snapshot. A folder counts once it has its commit marker and is never
     altered after that, so a write that stops midway harms nothing. Keys must not be null, and a
     table takes one writer at a time.
+
+    A writer frees its own folders once they are two snapshots old, which gives readers time to
+    finish. It never removes those of an earlier run; `superseded_folders` names them.
     """
 
     spark: SparkSession
     path: str
     key: list[str]
     schema: StructType
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of the last commit, or -1 if there is none."""
-        live = self._live_folders()
+        live = _live_folders(self.spark, self.path)
         return live[-1].version if live else -1
 
     def read(self) -> DataFrame:
@@ -60,17 +91,25 @@ class KeyedTable:
         return unchanged.unionByName(self._newest(changes)).select(snapshot.columns)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._newest([layer.join(keys, self.key, "left_semi") for layer in self._layers()])
+        """The current rows of the keys that occur in ``keys``, from their buckets only."""
+        layers = self._layers(keys)
+        return self._newest([layer.join(keys, self.key, "left_semi") for layer in layers])
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys. A version that is already in is ignored."""
-        previous = self.version()
-        if version <= previous:
+        if version <= self.version():
             return
-        self._write(version, _SNAPSHOT if previous < 0 else _CHANGES, rows.to(self.schema))
-        if self._is_snapshot_due():
-            self._write(version, _SNAPSHOT, self.read())
+        self._write(version, _CHANGES, rows.to(self.schema))
+        live = _live_folders(self.spark, self.path)
+        base, *pending = (files.size_in_bytes(self.spark, folder.path) for folder in live)
+        bits = min(((base + sum(pending)) // BUCKET_BYTES // 2).bit_length(), MAX_BUCKET_BITS)
+        piled_up = len(pending) >= MAX_PENDING_COMMITS or sum(pending) > base * MAX_PENDING_SIZE
+        if piled_up or (bits and live[0].kind == _CHANGES):
+            expired = self._written.intersection(superseded_folders(self.spark, self.path))
+            self._write(version, _SNAPSHOT, self.read(), bits)
+            for folder in expired:
+                files.remove(self.spark, folder)
+                self._written.remove(folder)
 
     def add(self, version: int, amounts: DataFrame) -> None:
         """Commit the sums of ``amounts`` and the stored rows of their keys, column by column."""
@@ -78,40 +117,35 @@ class KeyedTable:
         both = amounts.unionByName(self.lookup(amounts))
         self.commit(version, both.groupBy(self.key).agg(*sums))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders older than the snapshot, which a retention policy may expire."""
-        live = self._live_folders()
-        return [old.path for old in self._folders() if live and old < live[0]]
-
-    def _folders(self) -> list[_Folder]:
-        matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [_Folder(int(m[1]), m[2], files.join(self.path, m[0])) for m in matches if m]
-
-    def _live_folders(self) -> list[_Folder]:
-        """The latest committed snapshot and the committed changes after it, oldest first."""
-        live = []
-        for folder in reversed(self._folders()):
-            if files.exists(self.spark, files.join(folder.path, COMMIT_MARKER)):
-                live.insert(0, folder)
-                if folder.kind == _SNAPSHOT:
-                    break
-        return live
-
-    def _is_snapshot_due(self) -> bool:
-        snapshot, *changes = (files.size_in_bytes(self.spark, f.path) for f in self._live_folders())
-        return len(changes) >= MAX_PENDING_COMMITS or sum(changes) > snapshot * MAX_PENDING_SIZE
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+    def _bucket(self, bits: int) -> Column:
+        """Some bits of the key's hash behind a leading 1, so a bucket's number tells how many."""
+        typed_key = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
+        return (F.pmod(F.xxhash64(*typed_key), F.lit(2**bits)) + 2**bits).cast("int")
+
+    def _write(self, version: int, kind: str, rows: DataFrame, bucket_bits: int = 0) -> None:
         """Names sort in the order of writing: by version, and its changes before its snapshot."""
         folder = files.join(self.path, f"{version:010d}-{kind}")
-        rows.write.mode("overwrite").parquet(folder)
+        writer = rows.write
+        if bucket_bits:
+            dealt = rows.withColumn(_BUCKET, self._bucket(bucket_bits)).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, *self.key).write.partitionBy(_BUCKET)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         files.touch(self.spark, files.join(folder, COMMIT_MARKER))
+        self._written.add(folder)
 
-    def _layers(self) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        layers = [reader.parquet(folder.path) for folder in self._live_folders()]
+    def _layers(self, keys: DataFrame | None = None) -> list[DataFrame]:
+        layers = [self._open(folder.path, keys) for folder in _live_folders(self.spark, self.path)]
         return layers or [small_table(self.spark, [], self.schema)]
 
+    def _open(self, folder: str, keys: DataFrame | None) -> DataFrame:
+        """A folder's rows, or at least those in the buckets of ``keys``."""
+        paths = [folder]
+        names = files.names_in(self.spark, folder) if keys and folder.endswith(_SNAPSHOT) else []
+        if stored := {int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET)}:
+            wanted = keys.select(self._bucket(max(stored).bit_length() - 1)).distinct().collect()
+            paths = [files.join(folder, f"{_BUCKET}={n}") for (n,) in wanted if n in stored]
+        return self.spark.read.schema(self.schema).parquet(*paths).drop(_BUCKET)
+
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]

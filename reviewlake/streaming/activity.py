@@ -20,6 +20,9 @@ WINDOW_DAYS = 7
 SESSION_GAP_SECONDS = 30 * 60
 PAIRING_SECONDS = 7 * SECONDS_PER_DAY
 
+# The number of tasks, a power of two, that share the pairs of one user, business and fortnight.
+PAIRING_SALTS = 8
+
 
 class LiveWeeklyVisits:
     """Check-ins per state over a seven-day window that starts on every day."""
@@ -60,16 +63,17 @@ class LiveWeeklyVisits:
 class LiveSessions:
     """Each user's writing sessions, which a late review or tip may extend or join at any time.
 
-    Spark's own session windows either drop late rows or rewrite all sessions in every batch. Here a
-    batch rewrites only the sessions of the users in it.
+    Spark's own session windows either drop late rows or rewrite all sessions in every batch. Here
+    they are stored in parts by user and day, so a batch reads and rewrites only the days that it
+    has events for. The few parts that reach midnight are joined up when the table is read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType.fromDDL(
-            "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+            "user_id string, day date, session_start timestamp_ntz, session_end timestamp_ntz, "
             "n_reviews bigint, n_tips bigint"
         )
-        self._table = KeyedTable(spark, path, ["user_id"], schema)
+        self._table = KeyedTable(spark, path, ["user_id", "day"], schema)
 
     def start(self, reviews: DataFrame, tips: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of raw reviews and one of raw tips."""
@@ -78,15 +82,22 @@ class LiveSessions:
         events = reviews.select(*span, F.lit(1).alias("n_reviews"), F.lit(0).alias("n_tips")).union(
             tips.select(*span, F.lit(0), F.lit(1))
         )
-        return merge_into(events.dropna(), self._table.path, self._combine, self._merge, mode)
+        events = events.dropna().withColumn("day", F.col("session_start").cast("date"))
+        return merge_into(events, self._table.path, self._combine, self._merge, mode)
 
     def read(self) -> DataFrame:
         """One row per session, with its first and last time and its reviews and tips."""
-        return self._table.read()
+        parts = self._table.read().drop("day")
+        since, until = (clock_seconds(time) for time in ("session_start", "session_end"))
+        day = F.lit(SECONDS_PER_DAY)
+        at_midnight = F.least(F.pmod(since, day), F.pmod(-until, day)) <= SESSION_GAP_SECONDS
+        return parts.where(~at_midnight).unionByName(self._combine(parts.where(at_midnight)))
 
     @staticmethod
     def _combine(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["user_id"], "session_start", "session_end", SESSION_GAP_SECONDS)
+        """Merge each user's spans, within each day if they have one."""
+        keys = [name for name in ("user_id", "day") if name in spans.columns]
+        return merge_spans(spans, keys, "session_start", "session_end", SESSION_GAP_SECONDS)
 
     def _merge(self, sessions: DataFrame, version: int) -> None:
         with_stored = sessions.unionByName(self._table.lookup(sessions))
@@ -109,6 +120,7 @@ class LiveTipPairs:
 
         The join key includes a fortnight, of which a tip's range touches exactly two. That spreads
         a very active user and business over many tasks, and spares comparing rows years apart.
+        Within a fortnight, reviews are salted by id and the fewer tips are repeated for each salt.
         """
         keys, fortnight = ["user_id", "business_id"], 2 * PAIRING_SECONDS
         tip_seconds, review_seconds = clock_seconds("tip_time"), clock_seconds("review_time")
@@ -119,15 +131,17 @@ class LiveTipPairs:
             tips.select(*keys, time.alias("tip_time"), F.col("text").alias("tip_text"))
             .dropna(subset=[*keys, "tip_time"])
             .withColumn("fortnight", F.explode(F.array(earliest, earliest + 1)))
+            .withColumn("salt", F.explode(F.lit(list(range(PAIRING_SALTS)))))
         )
         reviews = (
             reviews.select(*keys, "review_id", time.alias("review_time"), "stars")
             .dropna(subset=[*keys, "review_time"])
             .withColumn("fortnight", F.floor(review_seconds / fortnight))
+            .withColumn("salt", F.hash("review_id").bitwiseAND(PAIRING_SALTS - 1))
         )
         is_close = F.abs(tip_seconds - review_seconds) <= PAIRING_SECONDS
-        pairs = tips.join(reviews, [*keys, "fortnight"]).where(is_close).drop("fortnight")
-        return append_to(pairs, self._path, mode)
+        pairs = tips.join(reviews, [*keys, "fortnight", "salt"]).where(is_close)
+        return append_to(pairs.drop("fortnight", "salt"), self._path, mode)
 
     def read(self) -> DataFrame:
         """One row per pair of a tip row and a review row."""

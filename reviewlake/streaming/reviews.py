@@ -30,7 +30,7 @@ class LiveReviews:
 
     def start(self, reviews: DataFrame, mode: RunMode = ONCE) -> StreamingQuery:
         """Follow a stream of raw reviews. The state holds only the ids seen so far."""
-        first_copies = reviews.dropDuplicates(["review_id"])
+        first_copies = reviews.dropna(subset="review_id").dropDuplicates(["review_id"])
         named = stream_join(first_copies, self._names, "business_id", spread_by="review_id")
         return append_to(named.select(*reviews.columns, "name"), self._path, mode)
 

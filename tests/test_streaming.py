@@ -132,6 +132,28 @@ def test_a_late_tip_joins_two_sessions(spark, tmp_path, inbox):
     assert catch_up(table, reviews, tips) == [("u", ten, eleven, 2, 1)]
 
 
+def test_an_event_rewrites_one_day_of_its_user_and_joins_the_next(spark, tmp_path, inbox):
+    table = LiveSessions(spark, str(tmp_path))
+    reviews, tips = inbox(schemas.REVIEW), inbox(schemas.TIP)
+    deliver(reviews, *[{"user_id": "u", "date": str(datetime(2012, 1, d))} for d in range(1, 29)])
+    catch_up(table, reviews, tips)
+    late, midnight = datetime(2012, 1, 1, 23, 30), datetime(2012, 1, 2)
+    deliver(tips, {"user_id": "u", "date": str(late)})
+    sessions = catch_up(table, reviews, tips)
+    assert len(sessions) == 28 and ("u", late, midnight, 1, 1) in sessions
+    assert spark.read.parquet(f"{tmp_path}/0000000002-*").count() == 2
+
+
+def test_the_pairs_of_one_user_and_business_are_shared_among_tasks(spark, tmp_path, inbox):
+    table = LiveTipPairs(spark, str(tmp_path))
+    reviews, tips = inbox(schemas.REVIEW), inbox(schemas.TIP)
+    written = {"user_id": "u", "business_id": "b", "date": "2012-01-01 00:00:00"}
+    deliver(reviews, *[written | {"review_id": str(n)} for n in range(200)])
+    deliver(tips, *[written] * 5)
+    assert len(catch_up(table, reviews, tips)) == 1000
+    assert max(n for _, n in table.read().groupBy("_metadata.file_name").count().collect()) < 500
+
+
 @pytest.mark.parametrize("tips_first", [True, False])
 def test_a_partner_that_is_years_late_is_still_found(spark, tmp_path, inbox, tips_first):
     def written(time: str) -> dict:
