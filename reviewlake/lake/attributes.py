@@ -4,36 +4,77 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.sources.extracts import read_extract
+from reviewlake.sources.json_lines import parse_objects
 
 # Attributes arrive as JSON or as Python's spelling of a dictionary, which differs in these words.
 _JSON_WORDS = {"True": "true", "False": "false", "None": "null"}
+_EITHER_QUOTES = {"allowSingleQuotes": "true"}
+
+_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|\w++|[^\w"']++|."""
+_BYTE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
+
+# Put at the start of every string, so that none is taken for the group or list that it spells.
+_TEXT_MARK = "_"
 
 
 def flatten_attributes(raw_business: DataFrame) -> DataFrame:
-    """``(b_id, attribute, value)`` for each value that is set, as text.
+    """``(b_id, attribute, value)`` for each value that is set, as text, however deep it lies.
 
-    The members of a nested group are named like ``Parking.garage``. Unreadable text gives no rows.
+    Members of groups and lists are named like ``Rooms[0].seats``. Text that is not a dictionary
+    gives no rows.
     """
-    text = F.col("attributes")
-    for python_word, json_word in _JSON_WORDS.items():
-        text = F.regexp_replace(text, rf":\s*{python_word}(?=\s*[,}}])", f":{json_word}")
-    groups = raw_business.select("business_id", F.explode(_members(text)).alias("group", "whole"))
-    is_nested = F.col("whole").startswith("{")
+    text = F.col("line")
+    whole = F.array(F.struct(F.lit("").alias("path"), text.alias("value")))
+    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[{\[]")))
+    leaves = F.aggregate(levels, whole, lambda nodes, _: F.flatten(F.transform(nodes, _children)))
+    respelled = raw_business.select("business_id", _respelled(F.col("attributes")).alias("line"))
     return (
-        groups.select("*", F.explode_outer(F.when(is_nested, _members(F.col("whole")))))
+        parse_objects(respelled, StructType(), _EITHER_QUOTES)
+        .where(F.col("record").isNotNull())
+        .select("business_id", F.inline(leaves))
         .select(
             F.col("business_id").alias("b_id"),
-            F.concat_ws(".", "group", "key").alias("attribute"),
-            F.when(is_nested, F.col("value")).otherwise(F.col("whole")).alias("value"),
+            F.substr("path", F.lit(2)).alias("attribute"),
+            F.regexp_replace("value", f"^{_TEXT_MARK}", "").alias("value"),
         )
         .dropna()
     )
 
 
-def _members(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>", {"allowSingleQuotes": "true"})
+def _respelled(text: Column) -> Column:
+    """The text with JSON's words and escapes for Python's, and with every string marked."""
+
+    def respell(token: Column) -> Column:
+        escaped = F.regexp_replace(token, _BYTE_ESCAPE, r"$1\\u00")
+        marked = F.regexp_replace(escaped, "^[\"']", f"$0{_TEXT_MARK}")
+        return F.coalesce(*(F.when(token == old, new) for old, new in _JSON_WORDS.items()), marked)
+
+    tokens = F.regexp_extract_all(F.regexp_replace(text, r"\A\s+", ""), F.lit(_TOKEN), 0)
+    return F.array_join(F.transform(tokens, respell), "")
+
+
+def _children(node: Column) -> Column:
+    """The members of a group or list, or else the node itself."""
+
+    def child(step: Column, value: Column) -> Column:
+        return F.struct(F.concat(node["path"], step).alias("path"), value.alias("value"))
+
+    def parsed(shape: str) -> Column:
+        return F.from_json(node["value"], shape, _EITHER_QUOTES)
+
+    members = F.transform(
+        F.map_entries(parsed("map<string,string>")),
+        lambda member: child(F.overlay(member["key"], F.lit("."), 1), member["value"]),
+    )
+    items = F.transform(parsed("array<string>"), lambda x, i: child(F.format_string("[%d]", i), x))
+    return (
+        F.when(node["value"].startswith("{"), F.coalesce(members, F.array()))
+        .when(node["value"].startswith("["), items)
+        .otherwise(F.array(node))
+    )
 
 
 def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

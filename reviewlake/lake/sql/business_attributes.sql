@@ -8,4 +8,4 @@ WITH respelled AS (
 )
 SELECT business_id AS b_id, node.fullkey[3:] AS attribute, node.value ->> '$' AS value
 FROM respelled, json_tree(record) AS node
-WHERE node.type NOT IN ('OBJECT', 'NULL')
+WHERE node.type NOT IN ('OBJECT', 'ARRAY', 'NULL')

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +19,37 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_fault",
 }
 
-# Fields whose JSON type decides their text: a list may be an array, and a coordinate near zero
-# must not gain an exponent.
-_TYPE_SENSITIVE_FIELDS = frozenset({"categories", "latitude", "longitude"})
+# Fields whose text depends on their JSON type, if it matches a pattern: a list may be an array,
+# and a coordinate near zero must not gain an exponent.
+_TYPE_SENSITIVE_FIELDS = {"categories": r"\A\[", "latitude": "E", "longitude": "E"}
 
 
-def parse_objects(lines: DataFrame, shape: StructType | MapType) -> DataFrame:
+def parse_objects(
+    lines: DataFrame, shape: StructType | MapType, leniency: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add ``record``: the ``line`` in the given shape, or null unless it is one fitting object.
 
     Spark's parser stops after the first value and ignores the rest of a line. So each line is
     parsed inside an array, followed by a seal made from its own hash: the seal is the second
-    element only if the line was one value with nothing after it.
+    element only if the line was one value with nothing after it. ``leniency`` holds reader options.
     """
     seal = F.xxhash64("line").cast("string")
     wrapped = F.concat(F.lit('{"_values":['), "line", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     if isinstance(shape, StructType):
         shape = StructType([*shape, StructField(_SEAL, StringType())])
     envelope = StructType().add("_values", ArrayType(shape)).add("_fault", StringType())
+    options = _STRICT | dict(leniency or {})
     # Filters cannot be pushed below a generator, so each line is parsed once however it is used.
-    parsed = lines.select("*", F.inline_outer(F.array(F.from_json(wrapped, envelope, _STRICT))))
+    parsed = lines.select("*", F.inline_outer(F.array(F.from_json(wrapped, envelope, options))))
     intact = F.col("_fault").isNull() & (F.get("_values", 1)[_SEAL] == seal)
     return parsed.select(*lines.columns, F.when(intact, F.get("_values", 0)).alias("record"))
 
 
+def parse_as_text(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """`parse_objects` with text fields. Any value fits those, so every object is accepted."""
+    return parse_objects(lines, StructType([StructField(name, StringType()) for name in fields]))
+
+
 def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``line`` by ``malformed`` and the schema's columns. Blank lines are skipped.
 
@@ -60,14 +68,21 @@ def text_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Nested values become JSON text, except that an array of categories becomes a plain list.
     """
-    shape = StructType()
-    columns = []
-    for name in fields:
-        value = F.col("record")[name]
-        sensitive = name in _TYPE_SENSITIVE_FIELDS
-        shape.add(name, VariantType() if sensitive else StringType())
-        columns.append((_variant_text(value) if sensitive else value).alias(name))
-    return parse_objects(lines, shape).where(F.col("record").isNotNull()).select(columns)
+    objects = parse_as_text(lines, fields).where(F.col("record").isNotNull())
+    return objects.select(*(_field_text(name).alias(name) for name in fields))
+
+
+def typed_field(name: str) -> Column:
+    """One field of ``line``, parsed anew as a variant. It is null if a variant cannot hold it."""
+    return F.from_json("line", StructType().add(name, VariantType()), _STRICT)[name]
+
+
+def _field_text(name: str) -> Column:
+    plain = F.col("record")[name]
+    if name not in _TYPE_SENSITIVE_FIELDS:
+        return plain
+    in_doubt = plain.rlike(_TYPE_SENSITIVE_FIELDS[name])
+    return F.coalesce(F.when(in_doubt, _variant_text(typed_field(name))), plain)
 
 
 def _variant_text(value: Column) -> Column:
