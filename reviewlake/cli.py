@@ -7,19 +7,22 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import scratch
 from reviewlake.lake.catalog import Catalog
-from reviewlake.plans import builds, partitions, staging
+from reviewlake.lake.tables import review_table
+from reviewlake.plans import builds, erasure, ingest, partitions, staging
+from reviewlake.plans.history import BusinessHistory
 from reviewlake.plans.upserts import ReviewStore
 from reviewlake.quality import landing
 from reviewlake.quality.stored_tables import TableCheckError, require_populated
 from reviewlake.reports import all_reports, options_of
-from reviewlake.session import create_session
-from reviewlake.sources import downloads, formats, schemas
+from reviewlake.session import create_session, small_table
+from reviewlake.sources import downloads, formats, keyed_table, schemas
 from reviewlake.sources.extracts import extract_path
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.streaming import activity, reviews
@@ -48,10 +51,15 @@ class UsageError(ValueError):
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage a folder of downloaded JSON-lines files into the raw zone."""
-    sample_lines = None if args.all_lines else args.sample_lines
     extra_fields = {dataset: names.split(",") for dataset, names in args.keep}
     with downloads.open_download(spark, args.download) as download:
-        return staging.stage(download, RawZone(spark, args.raw), sample_lines, extra_fields)
+        return staging.stage(download, RawZone(spark, args.raw), args.sample_lines, extra_fields)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stage a whole download and build the lake from it, quarantining what cannot be loaded."""
+    lines = downloads.store_download(spark, args.download, scratch.new_folder(spark, "download"))
+    return ingest.ingest(lines, args.raw, args.lake)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -106,16 +114,50 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     return require_populated(spark, args.lake, builds.LAKE_TABLES)
 
 
+def _reviews_and_businesses(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    """The raw zone's reviews, without the lines that a build quarantines, and its businesses."""
+    raw = RawZone(spark, args.raw)
+    rows, refused = raw.read_screened("review")
+    if n_refused := refused.count():
+        log.warning("Leaving out %d review lines that cannot be loaded", n_refused)
+    return rows, builds.define_table("business", raw.read)
+
+
 def _partition(spark: SparkSession, args: Namespace) -> None:
     """Write the review table with a folder per year or month."""
-    rows = builds.define_table("review", RawZone(spark, args.raw).read)
+    rows = review_table(*_reviews_and_businesses(spark, args))
     partitions.write_by_period(rows, args.table, args.by)
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
-    """Replace chosen years of a review table that is partitioned by year."""
-    rows = builds.define_table("review", RawZone(spark, args.raw).read)
-    partitions.reload_years(rows, args.table, args.years)
+    """Replace chosen years or months of a partitioned review table, or those that updates touch."""
+    if bool(args.periods) == bool(args.updates):
+        raise UsageError("Give either periods or --updates")
+    delivered = _reviews_and_businesses(spark, args)
+    if args.updates:
+        updates = _read_updates(spark, args.updates)
+        reloaded = partitions.reload_updated(*delivered, updates, args.table, args.by)
+        log.info("Reloaded %s", ", ".join(reloaded))
+    else:
+        partitions.reload_periods(review_table(*delivered), args.table, args.by, args.periods)
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the raw zone's businesses, delivered on a date, to the table of all their versions."""
+    history = BusinessHistory(spark, args.table)
+    history.extend(RawZone(spark, args.raw).read("business"), args.date)
+    return history.read()
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase from the lake the users whose user_id stands in a CSV file of requests."""
+    erasure.erase(spark, args.lake, formats.read_csv(spark, args.requests))
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Name the folders of a store, history or live table that are no longer read."""
+    folders = keyed_table.superseded_folders(spark, args.table)
+    return small_table(spark, [(folder,) for folder in folders], "folder string")
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -206,9 +248,8 @@ def _parser() -> ArgumentParser:
 
     stage = command("stage", _stage, "download", "raw")
     stage.add_argument("--keep", help="further fields for CSV, such as tip=mobile,likes", **pairs)
-    sampling = stage.add_mutually_exclusive_group()
-    sampling.add_argument("--sample-lines", type=int, default=downloads.DEFAULT_SAMPLE_LINES)
-    sampling.add_argument("--all-lines", action="store_true", help="keep all reviews and users")
+    stage.add_argument("--sample-lines", type=int, help="keep only so many reviews and users")
+    command("ingest", _ingest, "download", "raw", "lake")
 
     extract = command("extract", _extract, "data")
     extract.add_argument("--download", help="a folder of downloaded files")
@@ -222,13 +263,25 @@ def _parser() -> ArgumentParser:
         load = command(name, handler, "raw", "lake")
         load.add_argument("--resume", action="store_true", help="keep tables that are up to date")
         load.add_argument("--infer-schemas", action="store_true", help="keep all JSON fields")
-        load.add_argument("--split-csv", action="store_true", help="only if no value spans lines")
+        load.add_argument(
+            "--split-csv",
+            action="append",
+            default=[],
+            choices=[dataset for dataset, kind in schemas.FORMATS.items() if kind == "csv"],
+            help="a dataset in which no value spans lines",
+        )
     command("check", _check, "lake")
+    command("erase", _erase, "lake", "requests")
+    command("history", _history, "raw", "table").add_argument("date", type=date.fromisoformat)
+    command("superseded", _superseded, "table")
 
     periods = [partitions.BY_YEAR, partitions.BY_MONTH]
     partition = command("partition", _partition, "raw", "table")
     partition.add_argument("--by", choices=periods, default=partitions.BY_YEAR)
-    command("reload", _reload, "raw", "table").add_argument("years", nargs="+")
+    reload = command("reload", _reload, "raw", "table")
+    reload.add_argument("periods", nargs="*", help="such as 2019, 2019-05 or unknown")
+    reload.add_argument("--by", choices=periods, default=partitions.BY_YEAR)
+    reload.add_argument("--updates", help="JSON lines of all updates since the raw delivery")
 
     upsert = command("upsert", _upsert, "store")
     upsert.add_argument("deliveries", nargs="*")

@@ -25,6 +25,13 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+def whole_value(text: ColumnOrName) -> Column:
+    """A number in any notation, such as ``12.0`` or ``1e2``, as a bigint if it is whole."""
+    text = as_column(text)
+    exact = F.when(text.rlike(r"\A[-+.0-9eE]+\z"), text.try_cast("decimal(38,18)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
 def within(value: ColumnOrName, low: float, high: float) -> Column:
     """The value if it lies between the limits, inclusive. NaN never does."""
     value = as_column(value)

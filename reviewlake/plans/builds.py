@@ -1,14 +1,15 @@
 """The monthly jobs that turn the raw zone into the lake.
 
 Each job checks its inputs, replaces its tables and checks what it wrote. It raises, and so fails
-in a scheduler, if either check does.
+in a scheduler, if either check does. Review and user lines that are malformed or have no id are
+counted in the log and kept, with the reason, in a table per dataset under ``quarantine``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from reviewlake.session import side_by_side
 from reviewlake.sources import files
 from reviewlake.sources.formats import replace_table
 from reviewlake.sources.raw_zone import RawZone
-from reviewlake.sources.schemas import DATASETS
+from reviewlake.sources.schemas import DATASETS, FORMATS
 
 # The raw datasets behind each table.
 INPUTS = {
@@ -32,6 +33,7 @@ INPUTS = {
     "review": ("review", "business"),
 }
 LAKE_TABLES = tuple(INPUTS)
+QUARANTINE = "quarantine"
 
 # Tables of one wave are written at the same time. The business CSV is parsed once: the last wave
 # reads the columns it needs from the finished business table.
@@ -47,13 +49,15 @@ class BuildOptions:
 
     ``resume`` keeps the tables that were finished from the very same input files. ``infer_schemas``
     keeps JSON fields that the declared schemas lack, at the price of an extra pass. ``split_csv``
-    lets many tasks share a large CSV file, which is right only if no value spans lines. ``write``
-    stores one table and returns it.
+    names the datasets whose CSV files have no value that spans lines, so that many tasks can share
+    each. ``check_inputs`` may be turned off for a raw zone that was screened as it was staged.
+    ``write`` stores one table and returns it.
     """
 
     resume: bool = False
     infer_schemas: bool = False
-    split_csv: bool = False
+    split_csv: Collection[str] = ()
+    check_inputs: bool = True
     write: Callable[[DataFrame, str], DataFrame] = replace_table
 
 
@@ -70,8 +74,12 @@ def load_activity(
 def load_businesses(
     spark: SparkSession, raw_root: str, lake_root: str, options: BuildOptions = FULL_REFRESH
 ) -> DataFrame:
-    """Replace ``business``, ``business_rest`` and ``review``, leaving other tables alone."""
-    return _run(spark, raw_root, lake_root, INPUTS["review"], _BUSINESS_WAVES, options)
+    """Replace ``business``, ``business_rest`` and ``review``, leaving other tables alone.
+
+    An empty input gives an empty table, which then fails its check.
+    """
+    needed = INPUTS["review"]
+    return _run(spark, raw_root, lake_root, needed, _BUSINESS_WAVES, options, may_be_empty=True)
 
 
 def load_all(
@@ -109,23 +117,30 @@ def _run(
     required: Sequence[str],
     waves: Sequence[Sequence[str]],
     options: BuildOptions,
+    may_be_empty: bool = False,
 ) -> DataFrame:
     if files.same_path(spark, raw_root, lake_root):
         raise FileExistsError(f"A lake in {lake_root} would replace the raw data")
     raw = RawZone(spark, raw_root, options.infer_schemas, options.split_csv)
-    fingerprints = require_landed(raw, required)
-    inputs = dict(zip(required, side_by_side(spark, lambda name: _read_rows(raw, name), required)))
+    may_be_empty = may_be_empty or not options.check_inputs
+    fingerprints = require_landed(raw, required, may_be_empty)
+    opened = side_by_side(spark, lambda name: _read_rows(raw, name, may_be_empty), required)
+    inputs = dict(zip(required, opened))
     built: dict[str, DataFrame] = {}
 
     def build(name: str) -> DataFrame:
         path = files.join(lake_root, name)
-        origin = [raw.infer_schemas, raw.split_csv, *map(fingerprints.get, INPUTS[name])]
-        if options.resume and _is_finished(spark, path, origin):
+        origin = [raw.infer_schemas, *((fingerprints[d], d in raw.split_csv) for d in INPUTS[name])]
+        if options.resume and is_finished(spark, path, origin):
             log.info("Keeping %s, which is up to date", name)
             return spark.read.parquet(path)
         log.info("Writing %s", name)
-        written = options.write(define_table(name, inputs.__getitem__, built.get("business")), path)
-        files.touch(spark, _receipt(spark, path, origin))
+        steps = [lambda: options.write(define_table(name, inputs.get, built.get("business")), path)]
+        if options.check_inputs and FORMATS.get(name) == "json":
+            inputs[name], refused = raw.read_screened(name)
+            steps.append(lambda: _quarantine(refused, files.join(lake_root, QUARANTINE, name)))
+        written, *_ = side_by_side(spark, lambda step: step(), steps)
+        mark_finished(spark, path, origin)
         return written
 
     for wave in waves:
@@ -133,19 +148,31 @@ def _run(
     return require_populated(spark, lake_root, list(built))
 
 
-def _read_rows(raw: RawZone, dataset: str) -> DataFrame:
-    """A dataset, provided that its files hold more than a header."""
+def _read_rows(raw: RawZone, dataset: str, may_be_empty: bool) -> DataFrame:
+    """A dataset. Files that hold only a header count as empty."""
     rows = raw.read(dataset)
-    if rows.isEmpty():
+    if not may_be_empty and rows.isEmpty():
         raise MissingInputError(f"No rows in the {dataset} files under {raw.root}")
     return rows
 
 
-def _is_finished(spark: SparkSession, path: str, origin: Sequence[int]) -> bool:
+def _quarantine(lines: DataFrame, path: str) -> None:
+    n_lines = replace_table(lines, path).count()
+    if n_lines:
+        log.warning("%d lines could not be loaded and are kept in %s", n_lines, path)
+
+
+def mark_finished(spark: SparkSession, path: str, origin: Sequence = ()) -> None:
+    """Record that a table is complete, and what it was made from."""
+    files.touch(spark, _receipt(spark, path, origin))
+
+
+def is_finished(spark: SparkSession, path: str, origin: Sequence = ()) -> bool:
+    """Whether a table was marked as complete with this origin, and has not changed since."""
     return files.exists(spark, path) and files.exists(spark, _receipt(spark, path, origin))
 
 
-def _receipt(spark: SparkSession, path: str, origin: Sequence[int]) -> str:
+def _receipt(spark: SparkSession, path: str, origin: Sequence) -> str:
     """The empty file that marks a table as finished.
 
     Its name depends on the input files, how they were read and the table's own size, so it stops

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.plans import builds
-from reviewlake.quality.stored_tables import TableCheckError
+from reviewlake.quality.stored_tables import report_of
 from reviewlake.scratch import new_folder
 from reviewlake.session import side_by_side
 from reviewlake.sources import files
@@ -71,10 +71,7 @@ def table_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_of(job: Callable[[SparkSession, str, str], DataFrame], raw: RawZone) -> DataFrame:
     """Run a job into a new lake. A table that fails its check shows as such in the report."""
-    try:
-        return job(raw.spark, raw.root, new_folder(raw.spark, "lake"))
-    except TableCheckError as error:
-        return error.report
+    return report_of(job, raw.spark, raw.root, new_folder(raw.spark, "lake"))
 
 
 def load_activity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +94,9 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one month's businesses, replace them by the next month's, and trace what is stored."""
     raw = land_extracts(spark, data_dir, ["business", "review"])
     lake_root = new_folder(spark, "lake")
-    builds.load_businesses(spark, raw.root, lake_root)
+    report_of(builds.load_businesses, spark, raw.root, lake_root)
     raw.land("business", read_whole_extract(spark, data_dir, "raw_business_next"))
-    builds.load_businesses(spark, raw.root, lake_root)
+    report_of(builds.load_businesses, spark, raw.root, lake_root)
     return trace_businesses(spark, lake_root)
 
 

@@ -2,46 +2,98 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reviewlake.lake.tables import business_table
+from reviewlake.functions.dates import leading_day
+from reviewlake.lake.catalog import Catalog
+from reviewlake.lake.tables import BUSINESS_RENAMES, distinct_reviews
+from reviewlake.scratch import new_folder
+from reviewlake.sources import schemas
 from reviewlake.sources.extracts import read_extract
+from reviewlake.sources.keyed_table import KeyedTable
+
+_LISTING = [BUSINESS_RENAMES.get(name, name) for name in schemas.BUSINESS.names]
+
+
+class BusinessHistory:
+    """A stored table of every version of every business, attributes included.
+
+    A version is ``valid_from`` the delivery that brought it. ``valid_to``, exclusive, is the first
+    later delivery that changes or lacks it, and null while it is current.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        columns = [*(f"{name} string" for name in _LISTING), "valid_from date", "valid_to date"]
+        schema = StructType.fromDDL(", ".join(columns))
+        self._table = KeyedTable(spark, path, ["b_id", "valid_from"], schema)
 
+    def extend(self, raw_business: DataFrame, delivered_on: date) -> None:
+        """Take in a full delivery, writing only the versions that it ends or starts.
 
-def start_history(delivery: DataFrame, number: int) -> DataFrame:
-    """A delivery's rows as versions that are ``valid_from`` its number and have no ``valid_to``."""
-    return delivery.withColumns({"valid_from": F.lit(number), "valid_to": F.lit(None).cast("int")})
+        Deliveries must come in date order. The latest may be given again, which changes nothing.
+        """
+        number, latest = delivered_on.toordinal(), self._table.version()
+        if number < latest:
+            raise FileExistsError(f"The history already reaches {date.fromordinal(latest)}")
+        listing, old, new = F.struct(*_LISTING), F.col("old"), F.col("new")
+        current = self.read().where(F.col("valid_to").isNull())
+        delivered = raw_business.withColumnsRenamed(BUSINESS_RENAMES)
+        day = F.lit(delivered_on.isoformat()).cast("date")
+        ended = old.withField("valid_from", F.col("valid_from")).withField("valid_to", day)
+        started = new.withField("valid_from", day).withField("valid_to", F.lit(None))
+        changes = (
+            current.select("b_id", "valid_from", listing.alias("old"))
+            .join(delivered.select("b_id", listing.alias("new")).dropna(), "b_id", "full")
+            .where(~old.eqNullSafe(new))
+            .select(F.inline(F.array_compact(F.array(ended, started))))
+        )
+        self._table.commit(number, changes)
 
+    def read(self) -> DataFrame:
+        """One row per business and version."""
+        return self._table.read()
 
-def extend_history(history: DataFrame, delivery: DataFrame, key: str, number: int) -> DataFrame:
-    """The history after one more full delivery.
 
-    A current version that the delivery changes or lacks ends with ``valid_to`` as its number,
-    exclusive, and a new or changed row starts a version. Applying a delivery twice changes nothing.
+def _delivery_dates(deliveries: DataFrame) -> list[date]:
+    """The dates in order. The calendar bounds their number."""
+    return sorted(day for (day,) in deliveries.select("delivery_date").distinct().collect())
+
+
+def with_listing_of_the_day(reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each review once, with its business as in the latest full delivery up to the review's day.
+
+    ``status`` is ``listed``, or says why there is no listing: the review has ``no_day``, is
+    ``too_early`` for any delivery, or its business was ``not_listed`` in that one.
     """
-    content = F.struct(*delivery.columns)
-    is_current = F.col("valid_to").isNull()
-    old, new = F.col("old"), F.col("new")
-    differs = ~old.eqNullSafe(new)
-    continued = old.withField("valid_from", F.col("valid_from")).withField(
-        "valid_to", F.when(differs, number)
-    )
-    started = new.withField("valid_from", F.lit(number)).withField("valid_to", F.lit(None))
-    versions = F.array_compact(F.array(continued, F.when(differs, started)))
-    return (
-        history.where(is_current)
-        .select(key, "valid_from", content.alias("old"))
-        .join(delivery.select(key, content.alias("new")), key, "full")
-        .select(F.inline(versions))
-        .unionByName(history.where(~is_current))
+    days = F.lit([day.isoformat() for day in _delivery_dates(deliveries)]).cast("array<date>")
+    latest = F.array_max(F.filter(days, lambda delivered: delivered <= F.col("day")))
+    dated = distinct_reviews(reviews, "business_id", leading_day("date").alias("day"))
+    keys, shown = ["business_id", "delivery_date"], ["name", "star", "is_open", "categories"]
+    listings = deliveries.withColumnRenamed("stars", "star").withColumn("listed", F.lit(True))
+    status = (
+        F.when(F.col("day").isNull(), "no_day")
+        .when(F.col("delivery_date").isNull(), "too_early")
+        .when(F.col("listed"), "listed")
+        .otherwise("not_listed")
     )
+    matched = dated.withColumn("delivery_date", latest).join(listings, keys, "left")
+    return matched.select("review_id", *keys, status.alias("status"), *shown)
 
 
-def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every business across this month's delivery (1) and the next (2)."""
-    first, second = (
-        business_table(read_extract(spark, data_dir, name))
-        for name in ("raw_business", "raw_business_next")
-    )
-    return extend_history(start_history(first, 1), second, "b_id", 2)
+def business_history(spark: SparkSession, data_dir: str, path: str = "") -> DataFrame:
+    """Write every version of every business, by taking in the dated deliveries one by one."""
+    deliveries = read_extract(spark, data_dir, "business_deliveries")
+    history = BusinessHistory(spark, path or new_folder(spark, "history"))
+    for day in _delivery_dates(deliveries):
+        history.extend(deliveries.where(F.col("delivery_date") == day.isoformat()), day)
+    return history.read()
+
+
+def reviews_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review beside its business as it was listed then, rather than as it is today."""
+    deliveries = read_extract(spark, data_dir, "business_deliveries")
+    return with_listing_of_the_day(Catalog(spark, data_dir).reviews(), deliveries)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions import dates
+from reviewlake.functions.numbers import is_positive
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import business_table, review_table
-from reviewlake.scratch import new_folder
+from reviewlake.plans.upserts import latest_versions
+from reviewlake.scratch import materialize, new_folder
 from reviewlake.sources import files
 from reviewlake.sources.extracts import read_extract
 from reviewlake.sources.formats import replace_table
@@ -21,6 +23,7 @@ UNKNOWN = "unknown"
 
 BY_YEAR, BY_MONTH = "review_year", "review_month"
 _LABELS = {BY_YEAR: dates.year_label, BY_MONTH: dates.month_label}
+_LABEL_SHAPES = {BY_YEAR: "[0-9]{4}", BY_MONTH: "[0-9]{4}-[0-9]{2}"}
 
 
 def with_period(reviews: DataFrame, period: str) -> DataFrame:
@@ -34,27 +37,27 @@ def write_by_period(reviews: DataFrame, path: str, period: str) -> DataFrame:
     return replace_table(with_period(reviews, period), path, partition_by=[period])
 
 
-def reload_years(reviews: DataFrame, path: str, years: Sequence[str]) -> DataFrame:
-    """Replace the chosen years of a table partitioned by year, and return the whole table.
+def reload_periods(reviews: DataFrame, path: str, period: str, labels: Sequence[str]) -> DataFrame:
+    """Replace the chosen years or months of a partitioned table, and return the whole table.
 
-    The files of other years are not touched. A chosen year without any of ``reviews`` is emptied,
-    which a dynamic overwrite alone would not do.
+    The files of other periods are not touched. A chosen period without any of ``reviews`` is
+    emptied, which a dynamic overwrite alone would not do.
     """
-    invalid = [year for year in years if not re.fullmatch(f"[0-9]{{4}}|{UNKNOWN}", year)]
+    invalid = [x for x in labels if not re.fullmatch(f"{_LABEL_SHAPES[period]}|{UNKNOWN}", x)]
     if invalid:
-        raise ValueError(f"Years must have four digits or be {UNKNOWN!r}, unlike {invalid}")
+        raise ValueError(f"These are no values of {period}: {invalid}")
     spark = reviews.sparkSession
-    if not all(name.startswith((f"{BY_YEAR}=", "_", ".")) for name in files.names_in(spark, path)):
-        raise FileExistsError(f"{path} holds something other than a table partitioned by year")
-    chosen = with_period(reviews, BY_YEAR).where(F.col(BY_YEAR).isin(list(years)))
-    if years and UNKNOWN not in years:
-        # Unlike the parsed year, this implied range lets a Parquet scan skip whole row groups.
-        chosen = chosen.where(F.col("date").between(min(years), f"{max(years)}-13"))
-
-    folders = [files.join(path, f"{BY_YEAR}={year}") for year in years]
+    if not all(name.startswith((f"{period}=", "_", ".")) for name in files.names_in(spark, path)):
+        raise FileExistsError(f"{path} holds something other than a table partitioned by {period}")
+    chosen = with_period(reviews, period).where(F.col(period).isin(list(labels)))
+    if labels and UNKNOWN not in labels:
+        # Unlike the parsed period, this implied range lets a Parquet scan skip whole row groups.
+        chosen = chosen.where(F.col("date").between(min(labels), f"{max(labels)}-99"))
+
+    folders = [files.join(path, f"{period}={label}") for label in labels]
     old_files = {folder: files.names_in(spark, folder) for folder in folders}
-    writer = chosen.hint("rebalance", BY_YEAR).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=BY_YEAR)
+    writer = chosen.hint("rebalance", period).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=period)
 
     # Every write names its files anew, so a folder that looks the same received no rows.
     for folder, names in old_files.items():
@@ -63,6 +66,24 @@ def reload_years(reviews: DataFrame, path: str, years: Sequence[str]) -> DataFra
     return spark.read.schema(chosen.schema).parquet(path)
 
 
+def reload_updated(
+    raw_review: DataFrame, businesses: DataFrame, updates: DataFrame, path: str, period: str
+) -> list[str]:
+    """Reload the periods that hold an updated review or gain its latest version, and name them.
+
+    ``updates`` must be all those since ``raw_review`` was delivered. Periods are rebuilt from the
+    two and not from their own files, so a reload can be repeated.
+    """
+    latest = materialize(latest_versions(updates).select(raw_review.columns))
+    arriving = with_period(review_table(latest, businesses), period)
+    stored = raw_review.sparkSession.read.schema(arriving.schema).parquet(path)
+    touched = stored.join(latest, "review_id", "left_semi").unionByName(arriving).select(period)
+    labels = sorted(label for (label,) in touched.distinct().collect())
+    current = raw_review.join(latest, "review_id", "left_anti").unionByName(latest)
+    reload_periods(review_table(current, businesses), path, period, labels)
+    return labels
+
+
 def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the review table by month, and describe each partition that was written."""
     data = Catalog(spark, data_dir)
@@ -81,5 +102,22 @@ def reload_partitions(spark: SparkSession, data_dir: str, years: str = "2018,201
     path = new_folder(spark, "review")
     write_by_period(review_table(data.reviews(), data.businesses()), path, BY_YEAR)
     next_businesses = business_table(read_extract(spark, data_dir, "raw_business_next"))
-    table = reload_years(review_table(data.reviews(), next_businesses), path, years.split(","))
+    renamed = review_table(data.reviews(), next_businesses)
+    table = reload_periods(renamed, path, BY_YEAR, years.split(","))
     return table.select("review_id", "business_id", BY_YEAR, "name")
+
+
+def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the review table by month, reload the months that updates touch, and compare."""
+    data, path = Catalog(spark, data_dir), new_folder(spark, "review")
+    written = write_by_period(review_table(data.reviews(), data.businesses()), path, BY_MONTH)
+    before = materialize(written.groupBy(BY_MONTH).agg(F.count("*").alias("n_rows_before")))
+    updates = read_extract(spark, data_dir, "review_updates")
+    months = reload_updated(data.reviews(), data.businesses(), updates, path, BY_MONTH)
+    after = spark.read.schema(written.schema).parquet(path).groupBy(BY_MONTH).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_positive()).alias("n_positive"),
+        F.sum(F.length("text")).alias("text_length"),
+    )
+    both = before.join(after, BY_MONTH, "full").fillna(0)
+    return both.select(BY_MONTH, F.col(BY_MONTH).isin(months).alias("reloaded"), *both.columns[1:])

@@ -2,6 +2,7 @@
 WITH objects AS (
     SELECT try_cast(line AS JSON) AS record FROM download_lines
     WHERE contains(file_name, 'business') AND ends_with(file_name, '.json')
+      AND NOT regexp_matches(file_name, 'review|user')
 )
 SELECT nullif(record ->> 'business_id', '') AS business_id,
        nullif(record ->> 'name', '') AS name,

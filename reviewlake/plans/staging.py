@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reviewlake.functions.numbers import whole_value
 from reviewlake.scratch import new_folder
 from reviewlake.session import side_by_side, small_table
 from reviewlake.sources import downloads, json_lines
@@ -20,26 +20,18 @@ _REPORT_SCHEMA = (
     "n_rejected bigint"
 )
 
-_BUSINESS_NUMBERS = {
-    "latitude": "double",
-    "longitude": "double",
-    "stars": "double",
-    "review_count": "bigint",
-    "is_open": "bigint",
-}
-
 
 def stage(
     download: downloads.Download,
     raw: RawZone,
-    sample_lines: int | None = downloads.DEFAULT_SAMPLE_LINES,
+    sample_lines: int | None = None,
     extra_fields: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Replace the raw zone's datasets by a download's, and report what went in and came out.
 
     Businesses, check-ins and tips become CSV with their declared fields and any ``extra_fields``;
-    lines that are no JSON object are rejected. Reviews and users are copied unparsed: their first
-    ``sample_lines``, or all if that is None.
+    lines that are no JSON object are rejected. Reviews and users are copied unparsed: all of them,
+    or for a trial run their first ``sample_lines``.
     """
 
     def stage_dataset(dataset: str) -> tuple:
@@ -66,25 +58,24 @@ def convert_to_csv(
     return raw.read(dataset)
 
 
-def stage_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the stored download into a new raw zone, and return the counts per dataset."""
+def stage_downloads(spark: SparkSession, data_dir: str, sample_lines: int = 1_000_000) -> DataFrame:
+    """Stage the stored download with its leading reviews and users, and count each dataset."""
     download = downloads.route_lines(read_extract(spark, data_dir, "download_lines"))
-    return stage(download, RawZone(spark, new_folder(spark, "raw")))
+    return stage(download, RawZone(spark, new_folder(spark, "raw")), sample_lines)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that staging rejects and where they stand, so that they can be asked for again."""
-    lines = read_extract(spark, data_dir, "download_lines")
+    lines = downloads.with_datasets(read_extract(spark, data_dir, "download_lines"))
     converted = [name for name, file_format in FORMATS.items() if file_format == "csv"]
-    routed = lines.select(downloads.dataset_of(F.col("file_name")).alias("dataset"), "*")
-    parsed = json_lines.parse_objects(routed.where(F.col("dataset").isin(converted)), StructType())
+    parsed = json_lines.parse_as_text(lines.where(F.col("dataset").isin(converted)), [])
     return parsed.where(F.col("record").isNull()).drop("record")
 
 
 def json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the downloaded businesses to CSV and return its rows, numbers as numbers."""
-    lines = downloads.lines_mentioning(spark, data_dir, "business")
+    lines = downloads.route_lines(read_extract(spark, data_dir, "download_lines"))["business"]
     written = convert_to_csv(lines, RawZone(spark, new_folder(spark, "raw")), "business")
-    return written.withColumns(
-        {name: F.col(name).try_cast(data_type) for name, data_type in _BUSINESS_NUMBERS.items()}
-    )
+    reals = {name: F.col(name).try_cast("double") for name in ("latitude", "longitude", "stars")}
+    counts = {name: whole_value(name) for name in ("review_count", "is_open")}
+    return written.withColumns(reals | counts)

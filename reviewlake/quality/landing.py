@@ -21,13 +21,14 @@ def audit(raw: RawZone, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
     return _inventory(raw, datasets).drop("fingerprint")
 
 
-def require_landed(raw: RawZone, datasets: Sequence[str]) -> dict[str, int]:
+def require_landed(raw: RawZone, datasets: Sequence[str], may_be_empty: bool = False) -> dict:
     """Raise `MissingInputError` unless all the datasets are present.
 
     Returns a fingerprint of each dataset's files, which changes when it is delivered again.
     """
     found = _inventory(raw, datasets).collect()
-    missing = [row.dataset for row in found if not row.present]
+    empty = [row.dataset for row in found if not row.present]
+    missing = [name for name in empty if not (may_be_empty and raw.locate(name))]
     if missing:
         raise MissingInputError(f"Missing or empty under {raw.root}: {', '.join(missing)}")
     return {row.dataset: row.fingerprint for row in found}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -55,6 +55,14 @@ def require_populated(spark: SparkSession, lake_root: str, names: Sequence[str])
     return report
 
 
+def report_of(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Run a job and return its report, even if that shows a table that failed its check."""
+    try:
+        return job(*arguments)
+    except TableCheckError as error:
+        return error.report
+
+
 def _inspect_all(spark: SparkSession, lake_root: str, names: Sequence[str]) -> list[_Finding]:
     return side_by_side(spark, lambda name: _inspect(spark, lake_root, name), names)
 

@@ -13,8 +13,18 @@ Report = Callable[..., DataFrame]
 _MODULES = {
     "sources": ["downloads"],
     "lake": ["previews", "tip_ids", "attributes"],
-    "plans": ["staging", "from_extracts", "partitions", "subsets", "upserts", "history"],
-    "quality": ["profiles", "consistency", "validation", "duplicates"],
+    "plans": [
+        "staging",
+        "from_extracts",
+        "ingest",
+        "partitions",
+        "subsets",
+        "upserts",
+        "history",
+        "erasure",
+        "warehouse",
+    ],
+    "quality": ["profiles", "consistency", "validation", "duplicates", "drift"],
     "analytics": [
         "frequencies",
         "leaders",

@@ -23,7 +23,6 @@ Download = dict[str, DataFrame]
 
 EXTENSION = ".json"
 BLOCK_BYTES = 64 * 1024 * 1024
-DEFAULT_SAMPLE_LINES = 1_000_000
 
 _BLOCK = ["file_name", "block"]
 
@@ -34,6 +33,12 @@ def dataset_of(file_name: Column) -> Column:
     return F.when(file_name.endswith(EXTENSION), F.coalesce(*mentioned))
 
 
+def with_datasets(lines: DataFrame) -> DataFrame:
+    """The stored lines of the files that a job wants, led by their ``dataset``."""
+    routed = lines.select(dataset_of(F.col("file_name")).alias("dataset"), "*")
+    return routed.where(F.col("dataset").isNotNull())
+
+
 @contextmanager
 def open_download(spark: SparkSession, folder: str) -> Iterator[Download]:
     """Route the files of a folder, for use inside a ``with`` block."""
@@ -72,7 +77,7 @@ def _route(lines: DataFrame, file_name: Column, block: Column, position: Column)
     }
 
 
-def first_lines(lines: DataFrame, n: int = DEFAULT_SAMPLE_LINES) -> DataFrame:
+def first_lines(lines: DataFrame, n: int) -> DataFrame:
     """Each dataset's first ``n`` lines in file order, with a ``line_number`` from 1.
 
     Lines are counted per block first. Only the blocks that begin within the first ``n`` lines are
@@ -112,13 +117,6 @@ def _running_total(amount: Column) -> Column:
     return F.sum(amount).over(Window.partitionBy(_BLOCK).orderBy("position"))
 
 
-def lines_mentioning(spark: SparkSession, data_dir: str, word: str) -> DataFrame:
-    """The stored lines of all JSON files that have ``word`` in their name."""
-    name = F.col("file_name")
-    lines = read_extract(spark, data_dir, "download_lines")
-    return lines.where(name.contains(word) & name.endswith(EXTENSION))
-
-
 def head_sample(spark: SparkSession, data_dir: str, n: int = 250) -> DataFrame:
     """The first ``n`` review lines and user lines of the download, unparsed, for a trial run."""
     download = route_lines(read_extract(spark, data_dir, "download_lines"))
@@ -127,11 +125,11 @@ def head_sample(spark: SparkSession, data_dir: str, n: int = 250) -> DataFrame:
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded reviews, with malformed lines flagged and located instead of lost."""
-    return json_lines.typed_records(lines_mentioning(spark, data_dir, "review"), schemas.REVIEW)
+    lines = read_extract(spark, data_dir, "download_lines")
+    reviews = lines.where(dataset_of(F.col("file_name")) == "review")
+    return json_lines.typed_records(reviews, schemas.REVIEW)
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each downloaded dataset really has, from all of its lines."""
-    lines = read_extract(spark, data_dir, "download_lines")
-    routed = lines.withColumn("dataset", dataset_of(F.col("file_name")))
-    return json_lines.infer_fields(routed.where(F.col("dataset").isNotNull()))
+    return json_lines.infer_fields(with_datasets(read_extract(spark, data_dir, "download_lines")))

@@ -16,6 +16,8 @@ EXTRACTS = {
     "review_updates": schemas.REVIEW_UPDATE,
     "download_lines": schemas.DOWNLOAD_LINE,
     "sentiment_lexicon": schemas.LEXICON,
+    "business_deliveries": schemas.BUSINESS_DELIVERY,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 

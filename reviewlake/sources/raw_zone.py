@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from reviewlake.sources import files, formats
 from reviewlake.sources.schemas import DATASETS, FORMATS
+from reviewlake.sources.screening import screen
 
 
 @dataclass(frozen=True)
@@ -16,13 +18,14 @@ class RawZone:
     """Businesses, check-ins and tips as CSV; reviews and users as JSON lines.
 
     A dataset is a folder of its name. Where there is none, files directly under the root that end
-    in the dataset's name and format, such as ``export_tip.csv``, stand in for it.
+    in the dataset's name and format, such as ``export_tip.csv``, stand in for it. The CSV files of
+    the datasets in ``split_csv`` are shared among tasks, so no value of theirs may span lines.
     """
 
     spark: SparkSession
     root: str
     infer_schemas: bool = False
-    split_csv: bool = False
+    split_csv: Collection[str] = ()
 
     def folder(self, dataset: str) -> str:
         """The folder that a dataset is written to."""
@@ -53,12 +56,21 @@ class RawZone:
         if not paths:
             raise FileNotFoundError(f"No {dataset} data under {self.root}")
         if FORMATS[dataset] == "csv":
-            rows = formats.read_csv(self.spark, paths, multi_line=not self.split_csv)
+            rows = formats.read_csv(self.spark, paths, multi_line=dataset not in self.split_csv)
             declared = [field for field in DATASETS[dataset] if field.name in rows.columns]
             return rows.to(StructType(declared + [f for f in rows.schema if f not in declared]))
         schema = None if self.infer_schemas else DATASETS[dataset]
         return formats.read_json_lines(self.spark, paths, schema)
 
+    def read_screened(self, dataset: str) -> tuple[DataFrame, DataFrame]:
+        """A JSON dataset's rows, and apart from them the lines that are malformed or have no id."""
+        schema = self.read(dataset).drop("_corrupt_record").schema
+        missing = [field for field in DATASETS[dataset] if field.name not in schema.names]
+        text = self.spark.read.text(self.locate(dataset), recursiveFileLookup=True)
+        lines = text.select("_metadata.file_name", text["value"].alias("line"))
+        accepted, quarantined = screen(lines, dataset, StructType([*schema, *missing]))
+        return accepted.select("record.*").to(schema), quarantined
+
     def land(self, dataset: str, rows: DataFrame) -> None:
         """Replace a dataset with ``rows``, in the dataset's format."""
         write = formats.write_csv if FORMATS[dataset] == "csv" else formats.write_json_lines

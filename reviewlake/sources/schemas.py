@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -41,6 +42,8 @@ BUSINESS = _all_text(
     "hours",
 )
 
+BUSINESS_DELIVERY = StructType([BUSINESS[0], *_schema(delivery_date=DateType()), *BUSINESS[1:]])
+
 CHECKIN = _all_text("business_id", "date")
 
 TIP = _all_text("user_id", "business_id", "text", "date", "compliment_count")
@@ -86,6 +89,8 @@ USER = _schema(
 
 DOWNLOAD_LINE = _schema(file_name=_TEXT, byte_offset=_COUNT, line=_TEXT)
 
+ERASURE_REQUEST = _schema(request_id=_COUNT, requested_at=TimestampNTZType(), user_id=_TEXT)
+
 LEXICON = _schema(word=_TEXT, score=IntegerType())
 
 # A downloaded file belongs to the first of these datasets that its name mentions.
@@ -93,3 +98,6 @@ DATASETS = {"review": REVIEW, "user": USER, "business": BUSINESS, "checkin": CHE
 
 # The file format of each dataset in the raw zone.
 FORMATS = {"review": "json", "user": "json", "business": "csv", "checkin": "csv", "tip": "csv"}
+
+# The field that identifies a row, in the datasets that have one.
+OWN_IDS = {"review": "review_id", "user": "user_id", "business": "business_id"}

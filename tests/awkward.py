@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -153,8 +153,8 @@ class _Maker(random.Random):
     def checkin(self) -> dict:
         times = [self.time() or "" for _ in range(self.randint(1, 9))]
         listed = self.choice([",", ", "]).join(times)
-        date = self.choices([listed, None, ""], [18, 1, 1])[0]
-        return {"business_id": self.reference(BUSINESS_IDS), "date": date}
+        visits = self.choices([listed, None, ""], [18, 1, 1])[0]
+        return {"business_id": self.reference(BUSINESS_IDS), "date": visits}
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 10) + [rows[0]] * 40
@@ -204,7 +204,19 @@ def make_tables(seed: int = 1) -> dict[str, list[dict]]:
             for word, score in {"good": 1, "bad": -1, "délicieux": 2, "ужасно": -2}.items()
         ],
     }
-    return tables | {"download_lines": make.download(tables)}
+    deliveries = {
+        date(2018, 3, 11): businesses,
+        date(2018, 11, 4): tables["raw_business_next"],
+        date(2019, 1, 1): businesses,
+    }
+    erased = ["hub", "hub", "U1", "u3", "u70", "😍", "unknown", None]
+    return tables | {
+        "download_lines": make.download(tables),
+        "business_deliveries": [
+            row | {"delivery_date": day} for day, rows in deliveries.items() for row in rows
+        ],
+        "erasure_requests": [{"request_id": n, "user_id": user} for n, user in enumerate(erased)],
+    }
 
 
 def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:

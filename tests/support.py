@@ -24,6 +24,7 @@ FREE_COLUMNS = {
     "surrogate_id": ["tip_id"],
     "stable_tip_ids": ["tip_id"],
     "json_to_csv": ["attributes", "hours"],
+    "build_star_schema": ["business_key", "user_key", "day_key"],
 }
 
 

@@ -24,7 +24,7 @@ def site(spark, tiny_dir, tmp_path_factory) -> Path:
     whole_files = "SELECT file_name, list(line ORDER BY byte_offset) FROM download_lines GROUP BY 1"
     for name, lines in run_sql(tiny_dir, whole_files).fetchall():
         (root / "download" / name).write_text("\n".join(lines) + "\n", "utf-8")
-    assert run("stage", root / "download", root / "raw", "--all-lines") == 0
+    assert run("stage", root / "download", root / "raw") == 0
     assert run("build", root / "raw", root / "lake") == 0
     return root
 
@@ -37,6 +37,35 @@ def test_checks_set_the_exit_code(site, tmp_path):
     assert run("report", "column_profile", site / "lake") == 1
 
 
+def test_staging_keeps_every_line_unless_told_otherwise(spark, tmp_path):
+    (tmp_path / "download").mkdir()
+    (tmp_path / "download" / "user.json").write_text("{}\n" * 1_000_001)
+    assert run("stage", tmp_path / "download", tmp_path / "raw") == 0
+    assert spark.read.text(str(tmp_path / "raw" / "user")).count() == 1_000_001
+
+
+def test_no_user_of_the_download_lacks_an_id(spark, site):
+    users, refused = (spark.read.parquet(f"{site}/lake/{t}") for t in ("user", "quarantine/user"))
+    assert users.where("user_id IS NULL").isEmpty()
+    assert users.count() + refused.count() == spark.read.text(f"{site}/raw/user").count()
+
+
+def test_a_lake_is_ingested_and_kept_up(spark, site, tmp_path):
+    raw, lake, history = (tmp_path / name for name in ("raw", "lake", "history"))
+
+    def user_ids() -> list[str]:
+        return sorted({row.user_id for row in spark.read.parquet(str(lake / "user")).collect()})
+
+    assert run("ingest", site / "download", raw, lake) == 0
+    erased, *others = user_ids()
+    (tmp_path / "requests.csv").write_text(f"user_id\n{erased}\n")
+    assert run("erase", lake, tmp_path / "requests.csv") == 0
+    assert user_ids() == others
+    assert run("history", raw, history, "2020-01-01", "--output", tmp_path / "versions") == 0
+    assert not spark.read.parquet(str(tmp_path / "versions")).isEmpty()
+    assert run("superseded", history) == 0
+
+
 def test_undeclared_fields_can_be_kept(spark, site, tmp_path):
     raw, lake = tmp_path / "raw", tmp_path / "lake"
     assert run("stage", site / "download", raw, "--keep", "tip=mobile") == 0
@@ -103,6 +132,7 @@ def test_a_live_table_can_follow_csv_files(spark, site, tmp_path):
     "arguments",
     [
         ["extract", "data"],
+        ["reload", "raw", "table"],
         ["report", "no_such_report", "data"],
         ["report", "open_after", "data", "--set", "no_such_option=1"],
         ["report", "busiest_hours", "data", "--set", "k=many"],

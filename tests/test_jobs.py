@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reviewlake.lake import tables
 from reviewlake.lake.catalog import Catalog
+from reviewlake.lake.previews import surrogate_id
 from reviewlake.lake.tip_ids import with_stable_ids
-from reviewlake.plans import builds, history, partitions, staging, subsets
+from reviewlake.plans import builds, partitions, staging, subsets
 from reviewlake.plans.builds import BuildOptions
 from reviewlake.plans.from_extracts import land_extracts, load_business_tables, table_tip
 from reviewlake.plans.upserts import ReviewStore
@@ -114,9 +115,10 @@ def test_a_business_id_listed_twice_doubles_its_reviews(spark):
     assert rows_of(joined.select("business_id", "name")) == [("b", "x"), ("b", "y")]
 
 
-def test_identical_tips_get_different_ids(spark, awkward_dir):
-    ids = [row.tip_id for row in table_tip(spark, awkward_dir).collect()]
-    assert None not in ids and len(set(ids)) == len(ids)
+@pytest.mark.parametrize("report", [table_tip, surrogate_id])
+def test_identical_tips_get_different_ids(spark, awkward_dir, report):
+    ids = [row.tip_id for row in report(spark, awkward_dir).collect()]
+    assert ids and None not in ids and len(set(ids)) == len(ids)
 
 
 def test_stable_tip_ids_depend_on_content_alone(spark):
@@ -219,7 +221,8 @@ class TestPartitions:
         spared = data_files(tmp_path / "review_year=2017")
         new = self.reviews(spark, "new", "2017-01-01", "2018-01-01")
         for _ in range(2):
-            table = partitions.reload_years(new, str(tmp_path), ["2018", "2019", "2020"])
+            years = ["2018", "2019", "2020"]
+            table = partitions.reload_periods(new, str(tmp_path), partitions.BY_YEAR, years)
             stored = rows_of(table.select("review_year", "text"))
             assert stored == [("2017", "old"), ("2018", "new")]
         assert data_files(tmp_path / "review_year=2017") == spared
@@ -228,11 +231,25 @@ class TestPartitions:
         reviews = self.reviews(spark, "any", "2018-01-05")
         partitions.write_by_period(reviews, str(tmp_path), partitions.BY_MONTH)
         with pytest.raises(FileExistsError):
-            partitions.reload_years(reviews, str(tmp_path), ["2018"])
+            partitions.reload_periods(reviews, str(tmp_path), partitions.BY_YEAR, ["2018"])
 
     def test_only_years_can_be_reloaded(self, spark, tmp_path):
+        reviews = self.reviews(spark, "")
         with pytest.raises(ValueError):
-            partitions.reload_years(self.reviews(spark, ""), str(tmp_path), ["2018/.."])
+            partitions.reload_periods(reviews, str(tmp_path), partitions.BY_YEAR, ["2018/.."])
+
+    def test_an_edited_date_reloads_two_months_and_spares_the_rest(self, spark, tmp_path):
+        rows = [{"review_id": m, "business_id": "b", "date": f"2018-{m}-31"} for m in ("01", "03")]
+        reviews, path = table_of(spark, schemas.REVIEW, *rows), str(tmp_path)
+        updates = table_of(spark, schemas.REVIEW_UPDATE, rows[0] | {"date": "2018-05-31 23:00:00"})
+        shops = tables.business_table(table_of(spark, schemas.BUSINESS, {"business_id": "b"}))
+        partitions.write_by_period(tables.review_table(reviews, shops), path, partitions.BY_MONTH)
+        spared = data_files(tmp_path / "review_month=2018-03")
+        for expected in (["2018-01", "2018-05"], ["2018-05"]):
+            months = partitions.reload_updated(reviews, shops, updates, path, partitions.BY_MONTH)
+            stored = rows_of(spark.read.parquet(path).select("review_id", "review_month"))
+            assert months == expected and stored == [("01", "2018-05"), ("03", "2018-03")]
+        assert data_files(tmp_path / "review_month=2018-03") == spared
 
 
 class TestUpserts:
@@ -283,20 +300,3 @@ def test_a_user_sample_is_fair_repeatable_and_complete(spark, sample_dir, tmp_pa
     fewer = data.users().where("user_id < 'a'").repartition(3)
     again, _ = subsets.write_user_sample(fewer, data.reviews(), str(tmp_path), 0.1)
     assert {row.user_id for row in again.collect()} == {user for user in counts if user < "a"}
-
-
-def test_history_follows_changes_removals_and_returns(spark):
-    def delivery(**names: str | None):
-        return small_table(spark, list(names.items()), "id string, name string")
-
-    versions = history.start_history(delivery(a="x", b=None, c="x"), 1)
-    second, third = delivery(a="y", b=None), delivery(a="y", b=None, c="x")
-    for number, rows in [(2, second), (2, second), (3, third)]:
-        versions = history.extend_history(versions, rows, "id", number)
-    assert rows_of(versions) == [
-        ("a", "x", 1, 2),
-        ("a", "y", 2, None),
-        ("b", None, 1, None),
-        ("c", "x", 1, 2),
-        ("c", "x", 3, None),
-    ]

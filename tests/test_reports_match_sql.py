@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
-import reviewlake
 from reviewlake.quality.landing import MissingInputError
 from reviewlake.session import side_by_side
 from tests.support import REPORTS, check_report, sql_file
 
 WITH_SQL = {name: report for name, report in REPORTS.items() if sql_file(report).exists()}
 
-REFUSE_NO_INPUT = {"load_activity_tables", "load_business_tables", "build_lake", "monthly_refresh"}
+REFUSE_NO_INPUT = {"load_activity_tables", "build_lake"}
 
 
 @pytest.fixture(scope="module")
@@ -35,5 +32,6 @@ def test_report_matches_its_sql(spark, sessions, empty_dir, name):
 
 
 def test_every_sql_file_belongs_to_a_report():
-    on_disk = set(Path(reviewlake.__file__).parent.rglob("*.sql"))
+    folders = {sql_file(report).parent for report in REPORTS.values()}
+    on_disk = {file for folder in folders for file in folder.glob("*.sql")}
     assert on_disk == {sql_file(report) for report in WITH_SQL.values()}

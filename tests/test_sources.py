@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 import json
 import random
+from dataclasses import replace
 from itertools import accumulate
 from pathlib import Path
 
@@ -166,7 +167,7 @@ def test_a_raw_zone_may_hold_single_files(spark, tmp_path):
 def test_a_csv_file_of_single_lines_can_be_split(spark, tmp_path):
     (tmp_path / "tip.csv").write_text("text\n" + "".join(f'"{n},"""\n' for n in range(500)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        tips = RawZone(spark, str(tmp_path), split_csv=True).read("tip")
+        tips = RawZone(spark, str(tmp_path), split_csv=["tip"]).read("tip")
         assert rows_of(tips) == in_order((f'{n},"',) for n in range(500))
         assert tips.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -198,16 +199,37 @@ class TestKeyedTable:
         for version in range(7):
             change = {key: draw.choices(range(9), k=2) for key in draw.sample("abcdef", 2)}
             model |= change
+            table = replace(table)
             table.commit(version, self.rows(table, *[(k, v) for k in change for v in change[k]]))
             expected = sorted((key, value) for key in model for value in model[key])
             assert rows_of(table.read()) == expected
             wanted = self.rows(table, ("a", 0), ("d", 0), ("d", 1))
             assert rows_of(table.lookup(wanted)) == [row for row in expected if row[0] in "ad"]
         in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-        superseded = {Path(folder).name for folder in table.superseded_folders()}
+        superseded = {Path(f).name for f in keyed_table.superseded_folders(table.spark, table.path)}
         assert superseded == {folder.name for folder in Path(table.path).iterdir()} - in_use
         assert len(superseded) >= 4
 
+    def test_a_writer_frees_only_its_own_old_folders(self, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_PENDING_COMMITS", 1)
+        replace(table).commit(0, self.rows(table, ("a", 0)))
+        for version in range(1, 5):
+            table.commit(version, self.rows(table, ("b", version)))
+        left = sorted(folder.name[9:] for folder in Path(table.path).iterdir())
+        assert left == ["0-changes", "3-snapshot", "4-changes", "4-snapshot"]
+        assert rows_of(table.read()) == [("a", 0), ("b", 4)]
+
+    def test_a_small_batch_reads_and_writes_little_of_a_large_table(self, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 2000)
+        table.commit(0, table.spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+        batch = self.rows(table, ("7", 1), ("new", 1))
+        assert len(table.lookup(batch).inputFiles()) <= 2 < 32 <= len(table.read().inputFiles())
+        assert table.lookup(self.rows(table)).isEmpty()
+        table.add(1, batch)
+        assert rows_of(table.lookup(batch)) == [("7", 8), ("new", 1)]
+        assert table.spark.read.parquet(f"{table.path}/0000000001-*").count() == 2
+        assert table.read().count() == 20_001
+
     def test_a_change_leaves_the_snapshot_alone(self, table):
         table.commit(0, self.rows(table, ("a", 1), ("b", 1)))
         before = {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
