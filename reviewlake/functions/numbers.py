@@ -28,7 +28,7 @@ def whole_number(text: ColumnOrName) -> Column:
 def whole_value(text: ColumnOrName) -> Column:
     """A number in any notation, such as ``12.0`` or ``1e2``, as a bigint if it is whole."""
     text = as_column(text)
-    exact = F.when(text.rlike(r"\A[-+.0-9eE]+\z"), text.try_cast("decimal(38,18)"))
+    exact = F.when(text.rlike(r"\A\s*[-+.0-9eE]+\s*\z"), text.try_cast("decimal(38,18)"))
     return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
