@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewlake.reports import all_reports
-from reviewlake.sources.extracts import EXTRACTS, extract_path
 
 REPORTS = all_reports()
 
@@ -56,8 +55,8 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
 @cache
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in EXTRACTS:
-        connection.read_parquet(extract_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
