@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import tasks
+from reviewlake.llm.components import merged_labels
 from reviewlake.llm.minhash import MinHash
-from reviewlake.llm.tables import read_documents, settle, unwrapped, wrapped
-from reviewlake.operators.graphs import connected_components
+from reviewlake.llm.tables import read_documents, settle, unwrapped, with_summary, wrapped
 from reviewlake.operators.skew import fits_broadcast
 
 # A document takes one more place in a block for every so many shingles.
@@ -52,12 +52,13 @@ def near_duplicate_groups(
     buckets = _shared_buckets(nodes)
     candidates = settle(nodes.join(_homes(buckets), "node"))
     comparer = _Comparer(minhash, rows, candidates, block_size)
-    alone = candidates.select("node", "doc_id", "n_shingles", "home", F.col("node").alias("label"))
+    alone = candidates.drop("bands", "signature").withColumn("label", F.col("node"))
     labelled = comparer.link_rest(comparer.link_crowds(alone), buckets)
 
-    names = settle(labelled.groupBy("label").agg(F.min("doc_id").alias("smallest")))
-    named = nodes.join(labelled.join(names, "label").select("node", "smallest"), "node", "left")
-    classes = settle(named.select("digest", F.coalesce("smallest", "doc_id").alias("smallest")))
+    names = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"))
+    linked = with_summary(labelled, names, "label").select("node", "smallest")
+    named = nodes.join(linked, "node", "left")
+    classes = named.select("digest", F.coalesce("smallest", "doc_id").alias("smallest"))
     component = F.when(takes_part, F.col("smallest")).otherwise(F.col("doc_id"))
     return sketches.join(classes, "digest", "left").select(
         "doc_id",
@@ -90,15 +91,15 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` that has a ``count`` of two or more."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = settle(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return settle(entries.join(shared, "bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    return settle(with_summary(entries, shared, "bucket"))
 
 
 def _homes(buckets: DataFrame) -> DataFrame:
     """Each node's ``home``: the largest bucket of any neighbour, which similar nodes agree on."""
     largest = buckets.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("best"))
     offers = buckets.join(largest, "node").groupBy("bucket").agg(F.max("best").alias("best"))
-    offered = buckets.join(settle(offers), "bucket")
+    offered = with_summary(buckets, offers, "bucket")
     return offered.groupBy("node").agg(F.max("best")["bucket"].alias("home"))
 
 
@@ -120,11 +121,11 @@ class _Comparer:
     def link_crowds(self, nodes: DataFrame) -> DataFrame:
         """Deal each home that exceeds a block into blocks twice, and link within the blocks."""
         sizes = nodes.groupBy("home").agg(self._n_blocks.alias("n_blocks"))
-        crowds = settle(sizes.where(F.col("n_blocks") > 1))
+        crowds = sizes.where(F.col("n_blocks") > 1)
         if crowds.isEmpty():
             return nodes
         deals = F.array(*(F.xxhash64("home", F.lit(deal), _share(deal)) for deal in (1, 2)))
-        dealt = nodes.join(crowds, "home").withColumn("tile", F.explode(deals))
+        dealt = with_summary(nodes, crowds, "home").withColumn("tile", F.explode(deals))
         return self._relabelled(nodes, dealt.withColumn("side", F.col("node")))
 
     def link_rest(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -135,15 +136,15 @@ class _Comparer:
         """
         sizes = nodes.groupBy("label").agg((self._n_blocks > 1).alias("linked"))
         name = F.when(F.col("linked"), F.col("label")).otherwise(F.col("home")).alias("name")
-        grouped = nodes.join(settle(sizes), "label").withColumn("group", F.struct("linked", name))
-        groups = settle(grouped.groupBy("group").agg(self._n_blocks.alias("n_blocks")))
-        placed = grouped.join(groups, "group").select(
+        grouped = with_summary(nodes, sizes, "label").withColumn("group", F.struct("linked", name))
+        groups = grouped.groupBy("group").agg(self._n_blocks.alias("n_blocks"))
+        placed = with_summary(grouped, groups, "group").select(
             "node", "label", "group", "n_blocks", F.xxhash64("group", _share(0)).alias("block")
         )
         entries = settle(buckets.select("node", "bucket").join(placed, "node"))
         present = entries.select("bucket", F.struct("group", "n_blocks").alias("other")).distinct()
         meetings = (
-            entries.join(settle(present), "bucket")
+            entries.join(present, "bucket")
             .where(~F.col("group.linked") | (F.col("group") != F.col("other.group")))
             .select("node", "label", "block", "other")
             .distinct()
@@ -163,11 +164,9 @@ class _Comparer:
             "tile long, node long, label long, partners binary",
         )
         complete = tasks.grouped(survivors.join(self._sets, "node"), "tile", "node")
-        links = settle(tasks.map_partitions(complete, self._minhash.confirm, "src long, dst long"))
-        labels = nodes.select(F.col("label").alias("node")).distinct()
-        merged = connected_components(labels, links).withColumnRenamed("node", "label")
-        renamed = nodes.join(merged, "label").withColumn("label", F.col("component"))
-        return settle(renamed.drop("component", "size"))
+        links = tasks.map_partitions(complete, self._minhash.confirm, "src long, dst long")
+        merged = nodes.join(merged_labels(links), "label", "left")
+        return settle(merged.withColumn("label", F.coalesce("smallest", "label")).drop("smallest"))
 
 
 def _share(deal: int) -> Column:

@@ -36,6 +36,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to an aggregate by the same ``key``, in a way that lets a hot key be split.
+
+    Adaptive execution splits a key only if both sides of the join come straight from a shuffle.
+    Passing the aggregate's key through a generator makes Spark shuffle that small side anew.
+    """
+    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any columns of the same names.
 

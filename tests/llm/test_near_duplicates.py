@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reviewlake.llm import near_duplicates
+from reviewlake.llm import components, near_duplicates
 from reviewlake.llm.minhash import MinHash, min_matches
+from reviewlake.session import small_table
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, lower_words, numbered, prose
 
@@ -40,8 +41,8 @@ def summary(result) -> dict:
 
 
 def test_components_match_brute_force(spark, tiny_dir, tmp_path):
-    at_the_threshold = [" ".join(map(str, range(start, start + n))) for start, n in
-                        [(0, 22), (0, 19), (100, 22), (100, 18)]]
+    stretches = [range(22), range(19), range(100, 122), range(100, 118)]
+    at_the_threshold = [" ".join(map(str, stretch)) for stretch in stretches]
     odd = [*ODD_TEXTS, *ODD_TEXTS, "two  words", "ÜNÏ", "ünï", ODD_TEXTS[-1] + " more"]
     rows = corpus.read_rows(tiny_dir) + numbered([*odd, *at_the_threshold], 1000)
     found = near_duplicates.duplicate_components(spark, corpus.write_corpus(tmp_path, rows))
@@ -62,6 +63,15 @@ def test_crowds_and_chains_across_many_blocks(spark):
     assert summary(found) == brute_force(rows, 5, 80)
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_labels_merge_alike_in_one_task_and_in_many(spark, monkeypatch, limit):
+    monkeypatch.setattr(components, "MAX_TASK_LINKS", limit)
+    chain = random.Random(0).sample(range(60), 60)
+    links = small_table(spark, [*zip(chain, chain[1:]), (71, 70), (71, 70)], "src long, dst long")
+    merged = dict(components.merged_labels(links).collect())
+    assert merged == dict.fromkeys(chain, 0) | {70: 70, 71: 70}
+
+
 @pytest.mark.parametrize("n_hashes", [32, 256])
 def test_pruning_bound_is_the_posterior_tail(n_hashes):
     rates = np.linspace(0, 1, 200_001)
