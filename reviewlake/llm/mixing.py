@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.expressions import WORD, let, quotient, text_or_empty
 from reviewlake.llm.tables import read_documents, settle, unwrapped, with_offsets, wrapped
-from reviewlake.operators.ranking import rank_all
+from reviewlake.operators.ranking import with_ordered_ids
 from reviewlake.session import shuffle_partitions
 
 # Weights by source, or weights that the sources take in turn in the order of their names.
@@ -27,7 +27,7 @@ RECIPE = {"weights": (5, 2, 1), "scale": 1.5, "max_epochs": 2}
 
 _PERMUTATION_STEPS = 16
 _DRAWS_PER_ROW = 1 << 14
-_SHARDS_PER_SECTION = 1 << 12
+_ROWS_PER_SECTION = 1 << 12
 _WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
@@ -136,8 +136,10 @@ def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         known = [F.when(name.eqNullSafe(s), float(weight)) for s, weight in weights.items()]
         return settle(sources.withColumn("weight", F.coalesce(*known, F.lit(0.0))))
-    in_turn = F.lit([float(weight) for weight in weights])[(F.col("rank") - 1) % len(weights)]
-    return rank_all(sources, [name.asc_nulls_last()]).withColumn("weight", in_turn)
+    ordered = with_ordered_ids(sources, [name.asc_nulls_last()], "id").withColumn("one", F.lit(1))
+    ranked = with_offsets(ordered, [], quotient(F.col("id"), _ROWS_PER_SECTION), ["id"], "one")
+    in_turn = F.lit([float(weight) for weight in weights])[F.col("offset") % len(weights)]
+    return settle(ranked.withColumn("weight", in_turn))
 
 
 def _targets(sources: DataFrame, scale: float, max_epochs: int) -> DataFrame:
@@ -184,7 +186,7 @@ def _section(hashed: Column, rows: DataFrame) -> Column:
 
 def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Every ``shard`` and ``slot``, with its ``block``, ``epoch`` and the words ``wanted``."""
-    section = quotient(F.col("shard"), _SHARDS_PER_SECTION)
+    section = quotient(F.col("shard"), _ROWS_PER_SECTION)
     runs = with_offsets(counts, ["stream"], section, ["shard"], "count").join(sources, "stream")
     draw = F.explode(F.sequence("offset", F.col("offset") + F.col("count") - 1))
     draws = runs.repartition("shard").withColumn("draw", draw)
