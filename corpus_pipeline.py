@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import mixing, near_duplicates, packing, quality, secrets
-from reviewlake.llm.tables import read_documents, settle
+from reviewlake.llm.tables import read_documents, shuffles_freed
+from reviewlake.scratch import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder. No documents give no pieces."""
-    docs = read_documents(spark, sf_dir)
+    docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with shuffles_freed(spark):
+            stored = store(stage(spark, docs, sf_dir))
+        if previous:
+            previous.release()
+        docs, previous = stored.rows, stored
     return docs
 
 
