@@ -8,9 +8,11 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake import scratch
 from reviewlake.lake.catalog import Catalog
@@ -64,7 +66,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Store deliveries as Parquet extracts, for the reports that examine raw data."""
-    if not (args.download or args.raw or args.next_raw or args.updates):
+    if not any([args.download, args.raw, args.next_raw, args.updates, args.dated, args.erasures]):
         raise UsageError("Name at least one delivery to extract")
     if args.download:
         downloads.store_download(spark, args.download, extract_path(args.data, "download_lines"))
@@ -75,6 +77,14 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
         extracts["raw_business_next"] = RawZone(spark, args.next_raw).read("business")
     if args.updates:
         extracts["review_updates"] = _read_updates(spark, args.updates)
+    if args.dated:
+        dated = (
+            RawZone(spark, raw).read("business").withColumn("delivery_date", F.to_date(F.lit(day)))
+            for day, raw in args.dated
+        )
+        extracts["business_deliveries"] = reduce(DataFrame.unionByName, dated)
+    if args.erasures:
+        extracts["erasure_requests"] = formats.read_csv(spark, args.erasures).select("user_id")
     for name, rows in extracts.items():
         formats.replace_table(rows, extract_path(args.data, name))
 
@@ -256,6 +266,8 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--raw", help="a raw zone")
     extract.add_argument("--next-raw", help="the raw zone with next month's businesses")
     extract.add_argument("--updates", help="JSON lines of new and edited reviews")
+    extract.add_argument("--dated", help="a business delivery, such as 2020-01-01=raw/", **pairs)
+    extract.add_argument("--erasures", help="a CSV file with the user_id of each request")
 
     command("audit", _audit, "raw")
     loads = {"build": _build, "load-activity": _load_activity, "load-businesses": _load_businesses}

@@ -139,8 +139,8 @@ class KeyedTable:
 
     def _open(self, folder: str, keys: DataFrame | None) -> DataFrame:
         """A folder's rows, or at least those in the buckets of ``keys``."""
-        paths = [folder]
-        names = files.names_in(self.spark, folder) if keys and folder.endswith(_SNAPSHOT) else []
+        paths, can_prune = [folder], keys is not None and folder.endswith(_SNAPSHOT)
+        names = files.names_in(self.spark, folder) if can_prune else []
         if stored := {int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET)}:
             wanted = keys.select(self._bucket(max(stored).bit_length() - 1)).distinct().collect()
             paths = [files.join(folder, f"{_BUCKET}={n}") for (n,) in wanted if n in stored]

@@ -90,7 +90,10 @@ def test_a_report_runs_on_the_built_lake(spark, site, tmp_path):
 
 def test_extracts_feed_the_reports_on_raw_data(spark, site, tiny_dir, tmp_path):
     deliveries = "--download", site / "download", "--raw", site / "raw", "--next-raw", site / "raw"
-    assert run("extract", tmp_path, *deliveries) == 0
+    dated = "--dated", f"2015-01-01={site / 'raw'}", "--erasures", site / "raw" / "tip"
+    assert run("extract", tmp_path, *deliveries, *dated) == 0
+    assert not REPORTS["reviews_as_of"](spark, str(tmp_path)).where("status = 'listed'").isEmpty()
+    assert not read_extract(spark, tmp_path, "erasure_requests").dropna(subset="user_id").isEmpty()
     stored, given = (read_extract(spark, data, "download_lines") for data in (tmp_path, tiny_dir))
     assert rows_of(stored) == rows_of(given)
     assert REPORTS["business_changes"](spark, str(tmp_path)).isEmpty()
