@@ -230,8 +230,9 @@ def _pieces(slots: DataFrame, placed: DataFrame, block_words: int) -> DataFrame:
     block_begin = F.col("block") * block_words
     first = F.greatest(begin, block_begin)
     stop = F.least(end, block_begin + F.least("wanted", F.lit(block_words)))
+    # Slots fan out of a small table, so Spark would misjudge them as small enough to broadcast.
     return (
-        blocks.join(slots, ["stream", "block"])
+        blocks.join(slots.hint("merge"), ["stream", "block"])
         .where(stop > first)
         .select(
             "shard",

@@ -85,7 +85,8 @@ def with_offsets(
     totals = rows.groupBy(keys).agg(F.sum(size).alias(size))
     starts = totals.select(*keys, _sum_before(size, group, ["_section"]).alias("_start"))
     within = rows.withColumn("offset", _sum_before(size, keys, order))
-    shifted = within.join(starts, keys).withColumn("offset", F.col("offset") + F.col("_start"))
+    joined = within.join(starts.hint("merge"), keys)
+    shifted = joined.withColumn("offset", F.col("offset") + F.col("_start"))
     return shifted.drop("_section", "_start")
 
 
