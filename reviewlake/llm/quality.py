@@ -44,6 +44,7 @@ DEFAULT_RULES = (
     Rule("capital_ratio", maximum=0.5),
     Rule("stop_word_ratio", minimum=0.02, from_words=50),
     Rule("blocked_word_ratio", maximum=0.002),
+    Rule("doubled_word_ratio", maximum=0.4),
     Rule("duplicate_line_ratio", maximum=0.4),
     Rule("bullet_line_ratio", maximum=0.9),
     Rule("ellipsis_line_ratio", maximum=0.3, from_words=50),
@@ -58,6 +59,7 @@ RATIOS = {
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "blocked_word_ratio": ("n_blocked_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "doubled_word_ratio": ("n_doubled_words", "n_words"),
     "duplicate_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -116,6 +118,7 @@ def _counts(
         "n_stop_words": _count_listed(words, stop_words),
         "n_blocked_words": _count_listed(words, blocked_words),
         "n_repeat_words": _count_repeated(words),
+        "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣▪]\s"),

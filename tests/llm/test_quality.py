@@ -47,6 +47,7 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
         "stop_word_ratio": re.sub(r"\b(the|of)\b", "wxyz", good),
         "mean_word_length": " ".join(word * 5 for word in words(good)),
         "non_letter_ratio": " ".join(map(str, range(1000, 1200))),
+        "doubled_word_ratio": " ".join(f"{word} {word}" for word in words(good)),
         "duplicate_line_ratio": good + "\nhome" * 5,
         "bullet_line_ratio": "\n".join(f"- {line}" for line in lines),
         "ellipsis_line_ratio": "...\n".join(lines),
