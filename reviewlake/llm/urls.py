@@ -11,11 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.llm import tasks
 from reviewlake.llm.expressions import ascii_lower
 from reviewlake.llm.tables import settle, unwrapped, wrapped
 from reviewlake.sources.extracts import read_whole_extract
@@ -33,6 +35,9 @@ COMPOUND_SUFFIXES = tuple(
 # How many labelled pages a level's prior may be worth, and its worth if the labels cannot tell.
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 1.0, 10.0, 200.0
 
+_GRID = np.linspace(-1, 1, 513)
+_SITES_AT_ONCE = 256
+
 _LEVELS = ["crawl", "suffix", "domain", "site"]
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -82,9 +87,10 @@ def judge_urls(
     evidence = outcomes.select(_site(_host()).alias("site"), "good").unionByName(
         parsed.select("site"), allowMissingColumns=True
     )
-    rated = parsed.join(site_reputation(evidence, suffixes), "site", "left")
+    sites = _with_bound(site_reputation(evidence, suffixes), confidence)
+    rated = parsed.join(sites, "site", "left")
 
-    rule, bound = _longest_fitting(rules), _upper_bound(confidence)
+    rule, bound = _longest_fitting(rules), F.col("bound")
     by_reputation = F.when(bound >= min_good_rate, ALLOW).otherwise(BLOCK)
     return unwrapped(
         rated,
@@ -92,7 +98,7 @@ def judge_urls(
         path=F.col("path"),
         rule=rule["name"],
         verdict=F.coalesce(rule["verdict"], by_reputation),
-        good_rate=_mean(),
+        good_rate=F.col("alpha") / (F.col("alpha") + F.col("beta")),
         good_rate_bound=bound,
     )
 
@@ -155,15 +161,33 @@ def _updated(tallies: DataFrame, mean: Column, strength: Column) -> DataFrame:
     )
 
 
-def _mean() -> Column:
-    return F.col("alpha") / (F.col("alpha") + F.col("beta"))
+def _with_bound(sites: DataFrame, confidence: float) -> DataFrame:
+    """Add the ``bound`` that a site's share of good pages stays below with this confidence."""
+    tasks.ship_library(sites.sparkSession)
+
+    @F.arrow_udf("double")
+    def quantile(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        parts = np.array_split(np.stack([alpha, beta]), len(alpha) // _SITES_AT_ONCE + 1, axis=1)
+        return pa.array(np.concatenate([beta_quantile(*part, confidence) for part in parts]))
+
+    return sites.withColumn("bound", quantile("alpha", "beta"))
 
 
-def _upper_bound(confidence: float) -> Column:
-    """The posterior's upper quantile, from its exact mean and variance as if it were normal."""
-    variance = _mean() * (1 - _mean()) / (F.col("alpha") + F.col("beta") + 1)
-    bound = _mean() + NormalDist().inv_cdf(confidence) * F.sqrt(variance)
-    return F.when(bound > 1, 1.0).otherwise(bound)
+def beta_quantile(alpha: np.ndarray, beta: np.ndarray, level: float) -> np.ndarray:
+    """A quantile of each ``Beta(alpha, beta)``, by integrating its density over the log-odds.
+
+    The grid is fine at the mode and widens into the tails, so it fits both the skewed posterior of
+    a host with two labels and the narrow one of a host with millions.
+    """
+    a, b = alpha[:, None], beta[:, None]
+    width = np.minimum(np.sqrt(1 / a + 1 / b), 1)
+    steps = _GRID * np.arcsinh(8 + 20 / np.minimum(a, b) / width)
+    log_odds = np.log(a / b) + width * np.sinh(steps)
+    log_rate = -np.logaddexp(0, -log_odds)
+    log_density = a * log_rate + b * (log_rate - log_odds)
+    mass = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * np.cosh(steps)
+    below = (mass.cumsum(axis=1) - mass / 2) / mass.sum(axis=1, keepdims=True)
+    return np.exp([np.interp(level, shares, rates) for shares, rates in zip(below, log_rate)])
 
 
 def _url_part(group: int) -> Column:

@@ -95,3 +95,15 @@ def test_posteriors_beat_raw_rates_and_their_bounds_cover(spark):
     assert shrunk < raw / 2
     covered = np.mean([rates[row.host] <= row.good_rate_bound for row in rows])
     assert covered == pytest.approx(0.95, abs=0.07)
+
+
+@pytest.mark.parametrize("level", [0.05, 0.5, 0.95, 0.999])
+def test_beta_quantiles_match_closed_forms_and_draws(level):
+    sizes, ones = np.array([0.01, 0.5, 1, 3, 200, 1e9]), np.ones(6)
+    assert urls.beta_quantile(sizes, ones, level) == pytest.approx(level ** (1 / sizes), abs=1e-3)
+    mirrored = 1 - (1 - level) ** (1 / sizes)
+    assert urls.beta_quantile(ones, sizes, level) == pytest.approx(mirrored, abs=1e-3)
+
+    alpha, beta = np.array([[0.5, 3], [0.2, 2.5], [7, 2], [40, 60], [3e8, 1e8]]).T
+    drawn = np.quantile(np.random.default_rng(0).beta(alpha, beta, (500_000, 5)), level, axis=0)
+    assert urls.beta_quantile(alpha, beta, level) == pytest.approx(drawn, abs=0.01)
