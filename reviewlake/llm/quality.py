@@ -136,16 +136,12 @@ def _count_listed(words: Column, listed: Collection[str]) -> Column:
 def _count_repeated(words: Column) -> Column:
     """The words that lie in a window of words which the text holds more than once.
 
-    Sorting brings equal windows together. Each repeated one then adds the words between its start
-    and the start of the next, up to its width.
+    Only windows that share a fingerprint are spelled out and compared. Each repeated one then adds
+    the words between its start and the start of the next, up to its width.
     """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return item["words"].isin(before["words"], after["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        return _window(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)), start)
 
     def covered(starts: Column) -> Column:
         added = F.transform(
@@ -153,16 +149,43 @@ def _count_repeated(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    def count(fingerprints: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(fingerprints, _window))
+        repeated = _starts_of_twins(F.transform(suspects, spelled))
+        all_differ = F.size(F.array_distinct(fingerprints)) == F.size(fingerprints)
+        return F.when(all_differ, 0).otherwise(let(repeated, covered))
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)),
-    )
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_fingerprints(words), count)).otherwise(0)
+
+
+def _fingerprints(words: Column) -> Column:
+    """A number per window, equal for equal windows. Each step doubles the words that it covers."""
+
+    def widened(prints: Column, reach: Column) -> Column:
+        n_left = F.size(prints) - reach
+        own, later = F.slice(prints, 1, n_left), F.slice(prints, reach + 1, n_left)
+        return F.zip_with(own, later, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(F.xxhash64(b)))
+
+    widths = [1 << step for step in range((REPEAT_WINDOW - 1).bit_length())]
+    reaches = F.lit([min(width, REPEAT_WINDOW - width) for width in widths])
+    return F.aggregate(reaches, F.transform(words, lambda word: F.xxhash64(word)), widened)
+
+
+def _window(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_twins(windows: Column) -> Column:
+    """The rising starts of the windows that share a key, which sorting brings together."""
+
+    def starts(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
+            return item["key"].isin(before["key"], after["key"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+    return let(F.sort_array(windows), starts)
 
 
 def _with_verdict(counts: Column, rules: Sequence[Rule]) -> Column:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.llm import quality
 from reviewlake.llm.quality import Rule
@@ -38,6 +39,17 @@ def test_counts_match_brute_force(spark, tiny_dir, tmp_path):
     assert not any(row.kept and row.base_failed for row in found.values())
 
 
+def test_repeats_stay_exact_when_all_fingerprints_collide(spark, monkeypatch):
+    fingerprints = quality._fingerprints
+    monkeypatch.setattr(
+        quality, "_fingerprints", lambda found: F.transform(fingerprints(found), lambda _: F.lit(0))
+    )
+    texts = [prose(seed, seed * 4, vocabulary=2) for seed in range(20)] + [prose(1, 100)]
+    found = by_id(quality.apply_rules(frame(spark, numbered(texts))))
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id].n_repeat_words == brute_force(text)[4]
+
+
 def test_each_kind_of_junk_breaks_its_rule(spark):
     good = prose(1, 200)
     lines = [prose(seed, 12) for seed in range(12)]
