@@ -27,16 +27,18 @@ def closure_risk(businesses: DataFrame, reviews: DataFrame, checkins: DataFrame)
     """``(b_id, is_closed, p_closed)`` for each business that is marked open or closed.
 
     Businesses are dealt into folds by id, and each fold is scored by a logistic regression that was
-    trained on the others. A wrong mark can therefore not vouch for itself.
+    trained on the others. A wrong mark can therefore not vouch for itself. A lone business has
+    no others to learn from, and gets 0.5.
     """
     fold = F.col("fold")
     facts = materialize(_facts(businesses, reviews, checkins))
     latest = F.percentile_approx(F.greatest("last_review", "last_visit"), _TODAY_QUANTILE)
-    today, folds = facts.agg(F.coalesce(latest, F.lit(0)), F.collect_set("fold")).first()
+    (today,) = facts.agg(F.coalesce(latest, F.lit(0))).first()
+    own_fold, folds = _deal(facts)
     examples = facts.select(
         "b_id",
         "is_closed",
-        "fold",
+        own_fold.alias("fold"),
         F.col("is_closed").cast("double").alias("label"),
         _features(today).alias("features"),
     )
@@ -52,6 +54,17 @@ def closure_risk(businesses: DataFrame, reviews: DataFrame, checkins: DataFrame)
     return reduce(DataFrame.unionByName, scored).select("b_id", "is_closed", p_closed)
 
 
+def _deal(facts: DataFrame) -> tuple[Column, list[int]]:
+    """Each business's fold, and the folds in use. Several that all share one are dealt again."""
+    hashed = F.xxhash64("b_id")
+    while True:
+        fold = F.pmod(hashed, N_FOLDS)
+        folds, several = facts.agg(F.collect_set(fold), F.min("b_id") != F.max("b_id")).first()
+        if len(folds) > 1 or not several:
+            return fold, folds
+        hashed = F.xxhash64(hashed, "b_id")
+
+
 def _facts(businesses: DataFrame, reviews: DataFrame, checkins: DataFrame) -> DataFrame:
     """One row per marked business, with the count and the first and last day of its activity."""
 
@@ -77,7 +90,6 @@ def _facts(businesses: DataFrame, reviews: DataFrame, checkins: DataFrame) -> Da
     marked = businesses.where(F.col("is_open").isin("0", "1")).select(
         "b_id",
         (F.col("is_open") == "0").alias("is_closed"),
-        F.pmod(F.xxhash64("b_id"), N_FOLDS).alias("fold"),
         valid_stars(decimal_number("star")).alias("star"),
         whole_number("review_count").alias("review_count"),
         F.col("hours").isNotNull().alias("has_hours"),

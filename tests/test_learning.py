@@ -171,6 +171,17 @@ def test_a_business_is_not_scored_by_its_own_mark(spark):
     assert risk_of_first("0") == pytest.approx(risk_of_first("1"))
 
 
+def test_businesses_whose_ids_share_a_fold_still_learn_from_each_other(spark):
+    ids = spark.range(200, numPartitions=1).withColumn("b_id", F.col("id").cast("string"))
+    is_open = (F.col("id") % 2).cast("string")
+    businesses = ids.where(F.pmod(F.xxhash64("b_id"), closures.N_FOLDS) == 0).withColumns(
+        {"is_open": is_open, "review_count": is_open, "star": F.lit("4"), "hours": F.lit("{}")}
+    )
+    no_activity = table_of(spark, schemas.REVIEW), table_of(spark, schemas.CHECKIN)
+    risks = closures.closure_risk(businesses, *no_activity).collect()
+    assert {(row.is_closed, row.p_closed > 0.5) for row in risks} == {(True, True), (False, False)}
+
+
 @on_any_input
 def test_segments_are_numbered_without_gaps(spark, data_dir):
     assigned = dict(segments.segment_users(spark, data_dir).collect())
