@@ -1,7 +1,7 @@
 """Sanitising personal data and the words that give it away, with built-in functions only.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers, and
-any terms that the caller names. Masking them is not enough if the words beside them identify them
+any terms that the caller names. Masking them is not enough if the words around them identify them
 anyway. A term ``t`` discloses the share ``PMI(c; t) / IC(c)`` of the information content of an
 entity ``c``, estimated from their co-occurrence in the whole corpus (after Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", JASIST 2016).
@@ -16,26 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.expressions import (
-    Cut,
     let,
     located,
     of_kinds,
     rewritten,
+    running,
     span_list,
     text_or_empty,
-    with_cutter,
 )
 from reviewlake.llm.tables import read_documents, settle, unwrapped, wrapped
 
 TERM, NAMED = "term", "named"
 
-# A term co-occurs with an entity if it lies within this many characters of a mention.
-CONTEXT_CHARS = 80
-
 # A term is generalised to this many leading characters, as a postal code is to its region.
 STEM_CHARS = 3
 
 _TERM_CHAR = r"[\p{L}\p{M}\p{N}]"
+_STEM_MARK = "…"
 _NO_SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -95,10 +92,10 @@ def sanitise(
 ) -> DataFrame:
     """Add ``personal_data``, the spans found in each whole ``text``, and the ``sanitised`` text.
 
-    A term reveals an entity if it discloses at least ``max_disclosure`` of it and stands beside it
-    in ``min_contexts`` different wordings, so copies of one text prove nothing. Throughout each
-    document that has it beside the entity, it is cut to its stem if the stem discloses less than
-    that, and removed otherwise. Documents without an entity never change.
+    A term reveals an entity if it discloses at least ``max_disclosure`` of it and occurs with it,
+    at any distance, in ``min_contexts`` different texts, so copies of one text prove nothing.
+    Throughout each document that holds the entity, it is cut to its stem if the stem discloses less
+    than that, and removed otherwise. Documents without an entity never change.
 
     Spans are ordered by kind, as in ``DETECTORS`` with terms last, then by start, in code points.
     A null or empty text has none and stays as it is. Other columns are not read, so null ids and
@@ -110,15 +107,16 @@ def sanitise(
     may_mention = text.rlike("|".join(dict.fromkeys(d.hint for d in detectors)))
 
     found = F.concat(*(_mentions(text, detector) for detector in detectors))
+    digest = F.unhex(F.sha2(text, 256))
     suspects = settle(
         rows.where(may_mention).withColumns(
-            {"mentions": found, "row_id": F.monotonically_increasing_id()}
+            {"mentions": found, "digest": digest, "row_id": F.monotonically_increasing_id()}
         )
     )
     revealing = _revealing_terms(docs, suspects, max_disclosure, min_contexts)
     entities = F.transform("mentions", lambda mention: mention.dropFields("entity"))
-    spans = F.concat(entities, _term_spans(text, F.col("replacements")))
-    marked = suspects.join(revealing, "row_id", "left").select("row", spans.alias("spans"))
+    spans = F.concat(entities, _term_spans(text, F.col("replacements"), entities))
+    marked = suspects.join(revealing, "digest", "left").select("row", spans.alias("spans"))
     clean = rows.where(~may_mention).withColumn("spans", F.array().cast(_NO_SPANS))
     return unwrapped(
         marked.unionByName(clean),
@@ -163,88 +161,115 @@ def _terms(text: Column) -> Column:
 
 
 def _stem(term: Column) -> Column:
-    return F.concat(F.substring(term, 1, STEM_CHARS), F.lit("…"))
+    return F.concat(F.substring(term, 1, STEM_CHARS), F.lit(_STEM_MARK))
 
 
 def _with_stems(terms: Column) -> Column:
     return let(terms, lambda plain: F.array_union(plain, F.transform(plain, _stem)))
 
 
-def _contexts(suspects: DataFrame) -> DataFrame:
-    """One row per mention: its ``row_id``, its ``entity`` and the whole ``terms`` around it."""
+def _disclosure(n_both: Column, n_entity: Column, n_docs: int) -> Column:
+    """``PMI / IC`` for a term in ``n_term`` documents, with probabilities as shares of them all."""
+    content = F.log(F.lit(n_docs) / n_entity)
+    return F.try_divide(content + F.log(n_both / F.col("n_term")), content)
+
+
+def _holders(suspects: DataFrame, n_docs: int, min_contexts: int) -> DataFrame:
+    """One row per ``entity`` and different text that holds it, whose first copy is ``row_id``.
+
+    No term can reveal an entity that is in too few texts, or one that is in every document and so
+    has no information to disclose. Those are left out.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = settle(
+        suspects.select("digest", "row_id", entity)
+        .groupBy("digest", "entity")
+        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies"))
+    )
+    entities = (
+        held.groupBy("entity")
+        .agg(F.sum("n_copies").alias("n_entity"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= min_contexts) & (F.col("n_entity") < n_docs))
+    )
+    return settle(held.join(settle(entities.drop("n_texts")), "entity"))
+
+
+def _pairs(
+    docs: DataFrame, suspects: DataFrame, n_docs: int, max_disclosure: float, min_contexts: int
+) -> DataFrame:
+    """Per different text, each ``entity`` with each ``term`` or stem that might reveal it.
+
+    The two share at most the documents of the rarer one. Pairs that would disclose too little even
+    then are left out, which never changes the result.
+    """
+
+    def may_reveal(n_entity: Column) -> Column:
+        return _disclosure(F.least(n_entity, F.col("n_term")), n_entity, n_docs) >= max_disclosure
 
-    def around(cut: Cut, mention: Column) -> Column:
-        start, end = mention["start"], mention["end"] + CONTEXT_CHARS
-        nearby = F.concat_ws(" ", cut(start, start + CONTEXT_CHARS), cut(end, end + CONTEXT_CHARS))
-        whole = F.regexp_replace(nearby, rf"^{_TERM_CHAR}++|{_TERM_CHAR}++\z", "")
-        return F.struct(mention["entity"].alias("entity"), _terms(whole).alias("terms"))
+    def each_term(column: str) -> Column:
+        return F.explode(_with_stems(_terms(text_or_empty(column)))).alias("term")
 
-    margin = F.lit(" " * CONTEXT_CHARS)
-    padded = F.concat(margin, "row.text", margin)
-    found = with_cutter(padded, lambda cut: F.transform("mentions", lambda m: around(cut, m)))
-    return suspects.select("row_id", F.inline(found))
+    holders = _holders(suspects, n_docs, min_contexts)
+    n_commonest = F.lit(holders.agg(F.max("n_entity")).first()[0]).cast("long")
+    terms = docs.select(each_term("text")).groupBy("term").agg(F.count("*").alias("n_term"))
+    candidates = settle(terms.where((F.col("n_term") >= min_contexts) & may_reveal(n_commonest)))
+    texts = suspects.where(F.size("mentions") > 0).join(holders, "row_id", "left_semi")
+    uses = settle(texts.select("row_id", each_term("row.text")).join(candidates, "term"))
+    return uses.join(holders, "row_id").where(may_reveal(F.col("n_entity")))
 
 
 def _revealing_terms(
     docs: DataFrame, suspects: DataFrame, max_disclosure: float, min_contexts: int
 ) -> DataFrame:
-    """Per ``row_id`` with revealing terms, the array of their ``replacements``."""
-    contexts = settle(_contexts(suspects))
-    disclosing = disclosures(docs, contexts, min_contexts)
-    unsafe = settle(disclosing.where(F.col("disclosure") >= max_disclosure).drop("disclosure"))
+    """Per ``digest`` of a text with revealing terms, the array of their ``replacements``."""
+    n_docs = docs.count()
+    pairs = _pairs(docs, suspects, n_docs, max_disclosure, min_contexts)
+    disclosure = _disclosure(F.col("n_both"), F.col("n_entity"), n_docs)
+    unsafe = settle(
+        pairs.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= min_contexts) & (disclosure >= max_disclosure))
+        .select("entity", "term")
+    )
     unsafe_stems = unsafe.select("entity", F.col("term").alias("stem"), F.lit("").alias("removed"))
     hits = (
-        contexts.select("row_id", "entity", F.explode("terms").alias("term"))
+        pairs.where(~F.col("term").endswith(_STEM_MARK))
         .join(unsafe, ["entity", "term"], "left_semi")
         .withColumn("stem", _stem(F.col("term")))
         .join(unsafe_stems, ["entity", "stem"], "left")
     )
     shorter = F.when(F.length("term") > STEM_CHARS, F.col("stem")).otherwise("")
-    strictest = hits.groupBy("row_id", "term").agg(
+    strictest = hits.groupBy("digest", "term").agg(
         F.min(F.coalesce("removed", shorter)).alias("replacement")
     )
-    by_row = F.collect_list(F.struct("term", "replacement")).alias("replacements")
-    return settle(strictest.groupBy("row_id").agg(by_row))
-
-
-def disclosures(docs: DataFrame, contexts: DataFrame, min_contexts: int) -> DataFrame:
-    """``PMI / IC`` for each ``entity`` and each ``term`` or stem seen beside it often enough.
-
-    Probabilities are shares of all documents. An entity that is in every document has no
-    information to disclose, and gets null.
-    """
-    near = contexts.select(
-        "row_id",
-        "entity",
-        F.xxhash64("terms").alias("wording"),
-        F.explode(_with_stems(F.col("terms"))).alias("term"),
-    )
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("row_id").alias("n_both"), F.count_distinct("wording").alias("n_wordings")
-    )
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row_id").alias("n_entity"))
-    uses = docs.select(F.explode(_with_stems(_terms(text_or_empty()))).alias("term"))
-    terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
-
-    content = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual = content + F.log(F.col("n_both") / F.col("n_term"))
-    supported = settle(pairs.where(F.col("n_wordings") >= min_contexts))
-    counted = supported.join(settle(terms), "term").join(settle(entities), "entity")
-    return counted.select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
+    by_text = F.collect_list(F.struct("term", "replacement")).alias("replacements")
+    return settle(strictest.groupBy("digest").agg(by_text))
 
 
-def _term_spans(text: Column, replacements: Column) -> Column:
+def _term_spans(text: Column, replacements: Column, entities: Column) -> Column:
     def spans(lookup: Column) -> Column:
         every = F.transform(
             located(text, f"{_TERM_CHAR}+"),
             lambda match: _span(TERM, match, F.try_element_at(lookup, F.lower(match["value"]))),
         )
-        return F.filter(every, lambda span: span["replacement"].isNotNull())
+        return _unmasked(F.filter(every, lambda span: span["replacement"].isNotNull()), entities)
 
     found = F.when(replacements.isNotNull(), let(F.map_from_entries(replacements), spans))
     return found.otherwise(F.array().cast(_NO_SPANS))
 
 
+def _unmasked(terms: Column, entities: Column) -> Column:
+    """The spans of terms, without those that the mask of an entity covers anyway."""
+
+    def uncovered(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda s: F.when(s["kind"] != TERM, s["end"]).otherwise(0))
+        masked_to = running(ends, F.greatest)
+        return let(masked_to, lambda reach: F.filter(ordered, lambda s, i: s["end"] > reach[i]))
+
+    both = F.concat(entities, terms)
+    return let(F.array_sort(both, lambda a, b: (a["start"] - b["start"]).cast("int")), uncovered)
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of entities by kind, their digest, and all ``spans``."""
     found, kinds = F.col("personal_data"), [detector.kind for detector in DETECTORS]

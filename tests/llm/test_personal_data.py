@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from reviewlake.llm import personal_data
 from tests.llm import corpus
@@ -68,6 +70,60 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [span.kind for span in found[0].personal_data] == ["email", "term", "term", "term"]
 
 
+def test_terms_reveal_an_entity_from_anywhere_in_a_document(spark):
+    def letter(seed: int, name: str, address: str, is_near: bool = False) -> str:
+        body = prose(seed, 200, 40)
+        return f"{body} {name} {address}" if is_near else f"{name} {body} {address}"
+
+    def letters(names: list[str], addresses: list[str]) -> list[str]:
+        far, seldom_near, mostly_near, (signer, signed) = zip(names, addresses)
+        return [
+            *(letter(i, *far) for i in range(4)),
+            *(letter(i, *seldom_near, i < 13) for i in range(10, 20)),
+            *(letter(i, *mostly_near, i < 29) for i in range(20, 30)),
+            *(letter(i, "of the " * 20 + signer, signed, True) for i in range(30, 34)),
+            *(prose(i, 200, 40) + " oak zyx quo" for i in range(40, 100)),
+        ]
+
+    names = ["Oakhollow", "Zyxgrad", "Quorvane", "Yarrowby"]
+    texts = letters(names, [f"{user}@example.com" for user in ("ann", "bob", "cat", "dan")])
+    found = by_id(personal_data.sanitise(frame(spark, numbered(texts))))
+    expected = letters(["oak…", "zyx…", "quo…", ""], ["[EMAIL]"] * 4)
+    assert [found[i].sanitised for i in range(len(texts))] == expected
+
+
+def test_term_spans_match_brute_force(spark):
+    rng = random.Random(0)
+    texts = []
+    for seed in range(150):
+        users = rng.sample(range(30), rng.randrange(3))
+        names = [f"name{user}" for user in [*users, rng.randrange(90)] if rng.random() < 0.8]
+        addresses = [f"name{user}@example.com" for user in users]
+        texts += [" ".join([*names, prose(seed, 40, 300), *addresses])] * rng.choice([1, 1, 4])
+    mentions = [list(re.finditer(KINDS["email"][0], text)) for text in texts]
+    words = [list(re.finditer(r"\w+", text)) for text in texts]
+    places = defaultdict(set)
+    for i in range(len(texts)):
+        for match in mentions[i] + words[i]:
+            places[match[0]].add(i)
+
+    def reveals(term: str, entity: str) -> bool:
+        both, content = places[term] & places[entity], math.log(len(texts) / len(places[entity]))
+        mutual = content + math.log(len(both) / len(places[term]))
+        return len({texts[i] for i in both}) >= 3 and mutual / content >= 0.9
+
+    expected = [
+        (i, *word.span())
+        for i in range(len(texts))
+        for word in words[i]
+        if any(reveals(word[0], m[0]) for m in mentions[i])
+        and not any(m.start() <= word.start() < m.end() for m in mentions[i])
+    ]
+    found = by_id(personal_data.sanitise(frame(spark, numbered(texts))))
+    spans = [(i, s) for i in range(len(texts)) for s in found[i].personal_data if s.kind == "term"]
+    assert expected and [(i, s.start, s.end) for i, s in spans] == expected
+
+
 def test_odd_rows_and_tables(spark):
     expected = {text: text for text in [*ODD_TEXTS, "1" * 200_000, "a" * 200_000 + "@"]}
     expected["a@b" + ".c" * 100_000] = "[EMAIL]"
