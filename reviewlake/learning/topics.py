@@ -24,8 +24,9 @@ from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_texts
 from reviewlake.learning import SEED
 from reviewlake.scratch import materialize, store
+from reviewlake.session import small_table
 
-N_BUCKETS = 2**13
+N_BUCKETS = 2**16
 WORDS_PER_LABEL = 8
 
 # The weight of a word that says nothing about a business; a telling word weighs up to 1.
@@ -67,33 +68,40 @@ def topic_mix(texts: DataFrame, n_topics: int, n_buckets: int = N_BUCKETS) -> Da
     )
     bucket = F.pmod(F.hash("word"), F.lit(n_buckets))
     masses = materialize(_masses(uses.dropna()).withColumn("bucket", bucket))
-    documents = _documents(uses.select("business_id").distinct(), masses, n_buckets)
+    businesses = uses.select("business_id").distinct()
     used = sorted(row.bucket for row in masses.select("bucket").distinct().collect())
     if not used:
         numbers = F.explode(F.sequence(F.lit(1), F.lit(n_topics))).alias("topic")
         alike = {"top_words": F.lit(""), "share": F.lit(1 / n_topics)}
-        return documents.select("business_id", numbers).withColumns(alike)
+        return businesses.select("business_id", numbers).withColumns(alike)
+    # Only buckets that hold a word become features, so empty ones cost no training time.
+    features = small_table(texts.sparkSession, list(enumerate(used)), "feature int, bucket int")
+    masses = masses.join(F.broadcast(features), "bucket")
+    documents = _documents(businesses, masses, len(used))
     k = FITTED_PER_TOPIC * n_topics
     model = LDA(k=k, docConcentration=[PRIOR_MASS] * k, **_TRAINING).fit(documents)
 
-    fitted = model.topicsMatrix().toArray()[used].T
+    fitted = model.topicsMatrix().toArray().T
     merged = _merge_topics(fitted, n_topics)
-    leading = [np.argsort(-fitted[members].sum(axis=0))[:WORDS_PER_LABEL] for members in merged]
-    names = _bucket_names(masses, [used[place] for places in leading for place in places])
 
-    def describe(index: int, members: list[int]) -> Column:
+    def share(members: list[int]) -> Column:
         mass, smoothed = F.col("mass"), sum(F.col("shares")[member] for member in members)
         own = F.greatest(smoothed * (mass + k * PRIOR_MASS) - len(members) * PRIOR_MASS, F.lit(0))
-        overall = float(fitted[members].sum() / fitted.sum())
+        return F.coalesce(own / mass, F.lit(float(fitted[members].sum() / fitted.sum())))
+
+    mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+    mixes = materialize(mixed.select("business_id", F.array(*map(share, merged)).alias("shares")))
+    labels = _labels(masses, mixes, np.array([fitted[members].sum(axis=0) for members in merged]))
+
+    def describe(index: int, label: str) -> Column:
         return F.struct(
             F.lit(index + 1).alias("topic"),
-            F.lit(", ".join(names[used[place]] for place in leading[index])).alias("top_words"),
-            F.coalesce(own / mass, F.lit(overall)).alias("share"),
+            F.lit(label).alias("top_words"),
+            F.col("shares")[index].alias("share"),
         )
 
-    mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
-    described = F.array(*(describe(*topic) for topic in enumerate(merged)))
-    return mixed.select("business_id", F.inline(described))
+    described = F.array(*(describe(*topic) for topic in enumerate(labels)))
+    return mixes.select("business_id", F.inline(described))
 
 
 def _masses(uses: DataFrame) -> DataFrame:
@@ -116,12 +124,12 @@ def _masses(uses: DataFrame) -> DataFrame:
     return uses.join(materialize(weights), "word").select("business_id", "word", mass.alias("mass"))
 
 
-def _documents(businesses: DataFrame, masses: DataFrame, n_buckets: int) -> DataFrame:
+def _documents(businesses: DataFrame, masses: DataFrame, n_features: int) -> DataFrame:
     """Each business's sparse ``features``, stored in MLlib's layout and read as vectors."""
     spark = masses.sparkSession
-    summed = masses.groupBy("business_id", "bucket").agg(F.sum("mass").alias("mass"))
-    entries = F.sort_array(F.collect_list(F.when(F.col("mass") > 0, F.struct("bucket", "mass"))))
-    vector = F.struct(F.lit(0), F.lit(n_buckets), entries["bucket"], entries["mass"]).cast(
+    summed = masses.groupBy("business_id", "feature").agg(F.sum("mass").alias("mass"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("mass") > 0, F.struct("feature", "mass"))))
+    vector = F.struct(F.lit(0), F.lit(n_features), entries["feature"], entries["mass"]).cast(
         VectorUDT.sqlType().simpleString()
     )
     grouped = businesses.join(summed, "business_id", "left").groupBy("business_id")
@@ -132,11 +140,28 @@ def _documents(businesses: DataFrame, masses: DataFrame, n_buckets: int) -> Data
     return spark.read.schema(schema).parquet(stored.path).repartition(n_tasks, "business_id")
 
 
-def _bucket_names(masses: DataFrame, buckets: list[int]) -> dict[int, str]:
-    """The word with the most mass in each of a few buckets."""
-    totals = masses.where(F.col("bucket").isin(buckets)).groupBy("bucket", "word").sum("mass")
-    heaviest = F.max(F.struct("sum(mass)", "word"))["word"]
-    return dict(totals.groupBy("bucket").agg(heaviest).collect())
+def _labels(masses: DataFrame, mixes: DataFrame, counts: np.ndarray) -> list[str]:
+    """Per row of a topic-by-feature matrix, its leading features by their heaviest word in it.
+
+    As in the model, a word's mass in a business is divided among the topics in proportion to the
+    topic's share of the business times the feature's rate in the topic.
+    """
+    leading = np.argsort(-counts)[:, :WORDS_PER_LABEL].tolist()
+    rates = counts / counts.sum(axis=1, keepdims=True)
+    rows = [(feature, rates[:, feature].tolist()) for feature in np.unique(leading).tolist()]
+    wanted = small_table(masses.sparkSession, rows, "feature int, rates array<double>")
+    total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b).alias("total")
+    within = (
+        masses.join(F.broadcast(wanted), "feature")
+        .join(mixes, "business_id")
+        .withColumn("odds", F.zip_with("shares", "rates", lambda share, rate: share * rate))
+        .select("feature", "word", "mass", total, F.posexplode("odds").alias("topic", "part"))
+        .groupBy("topic", "feature", "word")
+        .agg(F.sum(F.col("mass") * F.try_divide("part", "total")).alias("mass"))
+    )
+    heaviest = within.groupBy("topic", "feature").agg(F.max(F.struct("mass", "word"))["word"])
+    names = {(topic, feature): word for topic, feature, word in heaviest.collect()}
+    return [", ".join(names[topic, f] for f in features) for topic, features in enumerate(leading)]
 
 
 def _merge_topics(counts: np.ndarray, n_topics: int) -> list[list[int]]:

@@ -258,7 +258,27 @@ def test_topics_are_recovered_from_a_very_large_vocabulary(spark):
     main = mix.where("share > 0.8").collect()
     assert len(main) == 90
     for row in main:
-        assert sum(word[0] == row.business_id[0] for word in row.top_words.split(", ")) > 4
+        assert [word[0] for word in row.top_words.split(", ")] == [row.business_id[0]] * 8
+
+
+def test_a_shared_bucket_is_labelled_by_each_topics_own_word(spark):
+    endings = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    pool = spark.createDataFrame([(theme + end,) for theme in "xy" for end in endings], ["word"])
+    buckets = pool.groupBy(F.pmod(F.hash("word"), F.lit(topics.N_BUCKETS)))
+    ends = buckets.agg(F.min("word").alias("x"), F.max("word").alias("y"))
+    shared = ends.where("x < 'y' AND y > 'y'").orderBy("x").first()
+    themes = {theme: [shared[theme], *(theme + end for end in "klmnopq")] for theme in "xy"}
+    draw = np.random.default_rng(0)
+    texts = [
+        (f"{theme}-{number}", " ".join(draw.choice(vocabulary, 60)))
+        for theme, vocabulary in themes.items()
+        for number in range(30)
+    ]
+    mix = topics.topic_mix(spark.createDataFrame(texts, "business_id string, text string"), 2)
+    main = mix.where("share > 0.8").collect()
+    assert len(main) == 60
+    for row in main:
+        assert set(row.top_words.split(", ")) == set(themes[row.business_id[0]])
 
 
 @pytest.mark.parametrize(
