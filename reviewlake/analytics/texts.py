@@ -109,23 +109,31 @@ def top_terms(reviews: DataFrame, k: int) -> DataFrame:
 def frequent_phrases(reviews: DataFrame, min_share: float) -> DataFrame:
     """The two-word phrases that make up at least ``min_share`` of all phrases of their tone.
 
-    Every task feeds its phrases into one frequent-items sketch per tone, so no phrase is shuffled.
-    A count is off by less than a twentieth of ``min_share`` of the total.
+    One frequent-items sketch per tone proposes a bounded list of candidates, and a second pass
+    counts those exactly, so no other phrase is shuffled. The sketch is off by less than a twentieth
+    of ``min_share`` of the total, so a list of twice as many phrases as can qualify misses none.
     """
     tone = F.when(is_positive(), "positive").otherwise("critical").alias("tone")
     rated = distinct_texts(reviews.where(valid_stars().isNotNull()), tone)
     phrase = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1)).alias("phrase")
-    most = math.ceil(1 / min_share)
-    sketch = F.expr(f"approx_top_k(phrase, {most + 1}, {most * TRACKED_PER_PHRASE})")
-    leading = (
+    phrases = (
         rated.select("tone", words("text").alias("words"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .select("tone", phrase)
-        .groupBy("tone")
+    )
+    most = math.ceil(1 / min_share)
+    sketch = F.expr(f"approx_top_k(phrase, {2 * most}, {most * TRACKED_PER_PHRASE})")
+    candidates = materialize(
+        phrases.groupBy("tone")
         .agg(sketch.alias("leading"), F.count("phrase").alias("n_total"))
-        .select("tone", F.inline("leading").alias("phrase", "approx_count"), "n_total")
+        .select("tone", F.explode("leading.item").alias("phrase"), "n_total")
+    )
+    return (
+        phrases.join(F.broadcast(candidates), ["tone", "phrase"])
+        .groupBy("tone", "phrase")
+        .agg(F.count("*").alias("approx_count"), F.max("n_total").alias("n_total"))
+        .where(F.col("approx_count") / F.col("n_total") >= min_share)
     )
-    return leading.dropna().where(F.col("approx_count") >= F.col("n_total") * min_share)
 
 
 def sentiment_by_business(spark: SparkSession, data_dir: str) -> DataFrame:

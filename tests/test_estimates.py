@@ -58,3 +58,14 @@ def test_frequent_phrases_stand_out_of_more_than_the_sketch_can_hold(spark):
     ((tone, phrase, count, total),) = frequent_phrases(reviews, min_share=0.02).collect()
     assert (tone, phrase, total) == ("positive", "very good", 60_000)
     assert abs(count - 3000) <= 0.02 / 20 * total
+
+
+def test_phrases_at_the_cut_are_decided_by_their_exact_counts(spark):
+    number = F.col("id")
+    unique = F.concat(F.lit("the "), F.translate(number.cast("string"), "0123456789", "abcdefghij"))
+    # A sketch overestimates the phrases that first come when it is already full.
+    text = F.when(number >= 58_800, "very good").when(number > 57_600, "so so").otherwise(unique)
+    columns = {"review_id": number, "stars": F.lit(5.0), "text": text}
+    reviews = spark.range(60_000, numPartitions=1).withColumns(columns)
+    found = frequent_phrases(reviews, min_share=0.02).collect()
+    assert found == [("positive", "very good", 1200, 60_000)]
