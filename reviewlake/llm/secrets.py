@@ -63,7 +63,8 @@ _TARGET = re.compile(
 _OPERAND = re.compile(
     r"""
     (?:
-      [bfru]?(?P<quote>\"{3}|'{3}|["'`])(?P<quoted>(?:\\.|[^\\\n])*?)(?P=quote)
+      [bfru]?(?P<quote>(?P<multiline>\"{3}|'{3}|`)|["'])
+      (?P<quoted>(?(multiline)(?s:\\.|[^\\])*?|(?:\\.|[^\\\n])*?))(?P=quote)
     | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])+)(?P<call>[(\[])?
     )(?P<plus>[ \t]*\+)?
     """,
@@ -129,21 +130,36 @@ def assignments(text: str) -> list[Constant]:
 
     A value is a sum of quoted literals, bare literals and names. A name, also one interpolated
     into a literal, stands for the constant last assigned to it.
+
+    A literal in triple quotes or backticks runs across lines to its closing delimiter. It may hold
+    a script or a configuration file, so the assignments within it are read as well.
     """
     constants: list[Constant] = []
     latest: dict[str, int] = {}
+    taken: set[int] = set()
+    closers: set[int] = set()
     position = 0
     while target := _TARGET.search(text, position):
         constant = Constant(target[target.lastgroup], [], [])
-        position = target.end()
+        position, inside = target.end(), None
         opens_line = _opens_line(text, target)
         while operand := _next_operand(text, position):
+            # An operand belongs to one value, which keeps the second reading linear.
+            if operand.start() in taken:
+                break
+            taken.add(operand.start())
+            if "\n" in operand[0]:
+                if operand.start("quote") in closers:
+                    break
+                closers.add(operand.end("quoted"))
+                inside = inside or operand.start("quoted")
             _add_operand(constant, operand, latest, opens_line)
             position = operand.end()
             if not operand["plus"]:
                 break
         latest[constant.name] = len(constants)
         constants.append(constant)
+        position = inside or position
     return constants
 
 
@@ -220,7 +236,7 @@ def sensitivity(name: str) -> float:
 
 def _bits(literal: str) -> float:
     """Roughly the information in a literal: none in a stand-in, and little in plain words."""
-    if not literal or _STAND_IN.fullmatch(literal):
+    if not literal.strip() or _STAND_IN.fullmatch(literal.strip()):
         return 0.0
     alphabet = sum(size for pattern, size in _ALPHABETS.items() if re.search(pattern, literal))
     bits = len(set(literal)) * math.log2(alphabet)
