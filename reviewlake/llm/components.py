@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,24 +14,30 @@ from reviewlake.llm import tasks
 from reviewlake.llm.tables import settle
 from reviewlake.operators.graphs import connected_components
 
-# So many links fit the memory of one task. The limit chooses a plan and never changes the result.
+# A task contracts so many links at a time. That bounds its memory and never changes the result.
 MAX_TASK_LINKS = 1 << 19
 
 
 def merged_labels(links: DataFrame) -> DataFrame:
     """For each ``label`` among the ``src`` and ``dst`` of links, the ``smallest`` that it reaches.
 
-    Links are counted first. Beyond what one task may hold, the graph is contracted across the
-    cluster in a logarithmic number of passes.
+    Each task first contracts its own links to stars. Those are then merged across the cluster in a
+    logarithmic number of passes.
     """
-    links = settle(links)
-    if links.count() <= MAX_TASK_LINKS:
-        return tasks.map_partitions(links.repartition(1), _union_find, "label long, smallest long")
-    labels = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return connected_components(labels, links).drop("size").toDF("label", "smallest")
+    contract = partial(_stars, max_links=MAX_TASK_LINKS)
+    stars = settle(tasks.map_partitions(settle(links), contract, "src long, dst long"))
+    labels = stars.select(F.col("src").alias("node")).distinct()
+    return connected_components(labels, stars).drop("size").toDF("label", "smallest")
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _stars(batches: Iterable[pa.RecordBatch], max_links: int) -> Iterator[tuple]:
+    """Link every label, roots included, to the smallest that it reaches within a run of links."""
+    links = (ends for b in batches for ends in zip(b["src"].to_pylist(), b["dst"].to_pylist()))
+    for first in links:
+        yield from _union_find(chain([first], islice(links, max(max_links - 1, 0))))
+
+
+def _union_find(links: Iterable[tuple[int, int]]) -> Iterator[tuple]:
     parents: dict[int, int] = {}
 
     def root(label: int) -> int:
@@ -38,8 +46,7 @@ def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             label = parents[label]
         return label
 
-    for batch in batches:
-        for ends in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            smaller, larger = sorted(map(root, ends))
-            parents[larger] = smaller
+    for ends in links:
+        smaller, larger = sorted(map(root, ends))
+        parents[larger] = smaller
     return ((label, root(label)) for label in list(parents))

@@ -9,7 +9,7 @@ import pytest
 
 from reviewlake.llm import components, near_duplicates
 from reviewlake.llm.minhash import MinHash, min_matches
-from reviewlake.session import small_table
+from reviewlake.session import overridden, small_table
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, lower_words, numbered, prose
 
@@ -72,6 +72,21 @@ def test_labels_merge_alike_in_one_task_and_in_many(spark, monkeypatch, limit):
     assert merged == dict.fromkeys(chain, 0) | {70: 70, 71: 70}
 
 
+def test_even_few_links_are_contracted_in_several_tasks(spark, monkeypatch):
+    merge, contracted = components.connected_components, []
+
+    def recording(nodes, edges):
+        contracted.append(edges)
+        return merge(nodes, edges)
+
+    monkeypatch.setattr(components, "connected_components", recording)
+    links = spark.range(1600, numPartitions=4).selectExpr("id div 40 AS src", "id % 40 AS dst")
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        assert dict(components.merged_labels(links).collect()) == dict.fromkeys(range(40), 0)
+    (stars,) = contracted
+    assert (len(stars.inputFiles()), stars.count()) == (4, 4 * 40)
+
+
 @pytest.mark.parametrize("n_hashes", [32, 256])
 def test_pruning_bound_is_the_posterior_tail(n_hashes):
     rates = np.linspace(0, 1, 200_001)
