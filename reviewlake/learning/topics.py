@@ -7,23 +7,21 @@ buckets. That bounds the documents and the model however many reviews and words
 
 from __future__ import annotations
 
+import math
 from functools import cache
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewlake.functions.text import words
 from reviewlake.lake.catalog import Catalog
 from reviewlake.lake.tables import distinct_texts
-from reviewlake.learning import SEED
-from reviewlake.scratch import materialize, store
+from reviewlake.learning import lda
+from reviewlake.operators.skew import fits_broadcast
+from reviewlake.scratch import materialize
 from reviewlake.session import small_table
 
 N_BUCKETS = 2**16
@@ -43,15 +41,10 @@ FITTED_PER_TOPIC = 3
 # while they are still alike, and is taken out of the shares again afterwards.
 PRIOR_MASS = 1.0
 
-# Each step reads every document and all but replaces the last estimate, as in batch inference.
-_TRAINING = {
-    "seed": SEED,
-    "maxIter": 12,
-    "subsamplingRate": 1.0,
-    "learningDecay": 1e-6,
-    "topicConcentration": 0.01,
-    "optimizeDocConcentration": False,
-}
+_TRAINING = {"n_steps": 12, "document_prior": PRIOR_MASS, "topic_prior": 0.01}
+
+# A task counts the words of about this many texts. A business with more is shared among tasks.
+TEXTS_PER_TASK = 50_000
 
 
 def topic_mix(texts: DataFrame, n_topics: int, n_buckets: int = N_BUCKETS) -> DataFrame:
@@ -61,27 +54,20 @@ def topic_mix(texts: DataFrame, n_topics: int, n_buckets: int = N_BUCKETS) -> Da
     One whose texts hold no word gets the mix of all texts together. More buckets keep more words
     apart, and make every training step slower.
     """
-    uses = materialize(
-        texts.select("business_id", F.explode_outer(words("text")).alias("word"))
-        .groupBy("business_id", "word")
-        .count()
-    )
+    uses = materialize(_uses(texts))
     bucket = F.pmod(F.hash("word"), F.lit(n_buckets))
-    masses = materialize(_masses(uses.dropna()).withColumn("bucket", bucket))
-    businesses = uses.select("business_id").distinct()
-    used = sorted(row.bucket for row in masses.select("bucket").distinct().collect())
+    weights = materialize(_weights(uses.dropna(subset="word")).withColumn("bucket", bucket))
+    used = sorted(row.bucket for row in weights.select("bucket").distinct().collect())
     if not used:
         numbers = F.explode(F.sequence(F.lit(1), F.lit(n_topics))).alias("topic")
         alike = {"top_words": F.lit(""), "share": F.lit(1 / n_topics)}
-        return businesses.select("business_id", numbers).withColumns(alike)
+        return uses.select("business_id").distinct().select("*", numbers).withColumns(alike)
     # Only buckets that hold a word become features, so empty ones cost no training time.
     features = small_table(texts.sparkSession, list(enumerate(used)), "feature int, bucket int")
-    masses = masses.join(F.broadcast(features), "bucket")
-    documents = _documents(businesses, masses, len(used))
+    masses = _masses(uses, materialize(weights.join(F.broadcast(features), "bucket")))
+    documents = _documents(masses, n_buckets)
     k = FITTED_PER_TOPIC * n_topics
-    model = LDA(k=k, docConcentration=[PRIOR_MASS] * k, **_TRAINING).fit(documents)
-
-    fitted = model.topicsMatrix().toArray().T
+    fitted = lda.fit(documents, (k, len(used)), **_TRAINING)
     merged = _merge_topics(fitted, n_topics)
 
     def share(members: list[int]) -> Column:
@@ -89,7 +75,7 @@ def topic_mix(texts: DataFrame, n_topics: int, n_buckets: int = N_BUCKETS) -> Da
         own = F.greatest(smoothed * (mass + k * PRIOR_MASS) - len(members) * PRIOR_MASS, F.lit(0))
         return F.coalesce(own / mass, F.lit(float(fitted[members].sum() / fitted.sum())))
 
-    mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+    mixed = lda.with_shares(documents, fitted, PRIOR_MASS)
     mixes = materialize(mixed.select("business_id", F.array(*map(share, merged)).alias("shares")))
     labels = _labels(masses, mixes, np.array([fitted[members].sum(axis=0) for members in merged]))
 
@@ -104,40 +90,75 @@ def topic_mix(texts: DataFrame, n_topics: int, n_buckets: int = N_BUCKETS) -> Da
     return mixes.select("business_id", F.inline(described))
 
 
-def _masses(uses: DataFrame) -> DataFrame:
-    """Each word's ``mass`` in each business: a damped count times a weight.
+def _uses(texts: DataFrame) -> DataFrame:
+    """Each word's ``count`` in each business, and the business's ``length`` in words.
+
+    Texts are far fewer rows than their words, so they are brought together first and counted where
+    they land. Only the words of crowded businesses, which counting shrinks most, are shuffled.
+    """
+
+    def count(some: DataFrame) -> DataFrame:
+        word = F.explode_outer(words(F.when(F.col("business_id").isNotNull(), F.col("text"))))
+        counts = some.select("business_id", word.alias("word")).groupBy("business_id", "word")
+        length = F.sum(F.when(F.col("word").isNotNull(), F.col("count")))
+        return counts.count().withColumn("length", length.over(Window.partitionBy("business_id")))
+
+    sizes = materialize(texts.groupBy("business_id").count())
+    (n_texts,) = sizes.agg(F.sum("count")).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil((n_texts or 1) / TEXTS_PER_TASK / cores)
+    crowded = sizes.where(F.col("count") > TEXTS_PER_TASK).select(F.col("business_id").alias("_id"))
+    few, many = (
+        texts.join(F.broadcast(crowded), F.col("business_id").eqNullSafe(F.col("_id")), how)
+        for how in ("left_anti", "left_semi")
+    )
+    together = few.repartition(n_tasks, "business_id").sortWithinPartitions("business_id")
+    return count(together).union(count(many))
+
+
+def _weights(uses: DataFrame) -> DataFrame:
+    """Each word's ``weight``, which is how much it says about a business.
 
     The weight follows the word's dispersion, which is Pearson's chi-squared per business against an
     even spread over all text. That is near 1 for words like "really" or "Tuesday", which any review
     may hold and no stop list has, and high for words that bunch up in certain businesses.
     """
-    lengths = materialize(uses.groupBy("business_id").agg(F.sum("count").alias("length")))
-    n_words, n_businesses = lengths.agg(F.sum("length"), F.count("*")).first()
-    total, spread = F.sum("count"), F.count("*")
-    chi_squared = F.sum(F.pow("count", 2) / F.col("length")) * F.lit(n_words) / total - total
+    part = F.col("count") / F.col("length")
+    sums = materialize(
+        uses.groupBy("word").agg(
+            F.sum("count").alias("total"),
+            F.count("*").alias("spread"),
+            F.sum(part).alias("parts"),
+            F.sum(part * F.col("count")).alias("squares"),
+        )
+    )
+    # The parts of each business add up to 1, which counts the businesses without another pass.
+    n_words, n_businesses = sums.agg(F.sum("total"), F.round(F.sum("parts"))).first()
+    total, spread = F.col("total"), F.col("spread")
+    chi_squared = F.col("squares") * F.lit(n_words) / total - total
     bunched = 1 - n_businesses / F.greatest(chi_squared, F.lit(n_businesses))
     trust = (spread - 1) / (spread + HALF_TRUST_BUSINESSES - 2)
     is_plain = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
     weight = F.greatest(F.when(~is_plain, bunched**4 * trust), F.lit(MIN_WEIGHT))
-    weights = uses.join(lengths, "business_id").groupBy("word").agg(weight.alias("weight"))
+    return sums.select("word", weight.alias("weight"))
+
+
+def _masses(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add each word's ``feature`` and its ``mass`` in the business: a damped count, weighted."""
+    lookup = F.broadcast(vocabulary) if fits_broadcast(vocabulary) else vocabulary
     mass = F.col("weight") * F.log2(F.col("count") + 1)
-    return uses.join(materialize(weights), "word").select("business_id", "word", mass.alias("mass"))
+    return uses.join(lookup, "word", "left").withColumn("mass", mass)
 
 
-def _documents(businesses: DataFrame, masses: DataFrame, n_features: int) -> DataFrame:
-    """Each business's sparse ``features``, stored in MLlib's layout and read as vectors."""
-    spark = masses.sparkSession
-    summed = masses.groupBy("business_id", "feature").agg(F.sum("mass").alias("mass"))
-    entries = F.sort_array(F.collect_list(F.when(F.col("mass") > 0, F.struct("feature", "mass"))))
-    vector = F.struct(F.lit(0), F.lit(n_features), entries["feature"], entries["mass"]).cast(
-        VectorUDT.sqlType().simpleString()
-    )
-    grouped = businesses.join(summed, "business_id", "left").groupBy("business_id")
-    stored = store(grouped.agg(vector.alias("features"), F.sum("mass").alias("mass")))
-    schema = StructType.fromDDL("business_id string, mass double").add("features", VectorUDT())
-    # A document is a few bytes but much arithmetic, so file sizes would give too few tasks.
-    n_tasks = max(len(stored.rows.inputFiles()), spark.sparkContext.defaultParallelism)
-    return spark.read.schema(schema).parquet(stored.path).repartition(n_tasks, "business_id")
+def _documents(masses: DataFrame, n_buckets: int) -> DataFrame:
+    """One document per business, with at most ``n_buckets`` entries.
+
+    The model takes two entries of one feature as their sum, so only long documents need summing.
+    """
+    is_long = F.col("length") > n_buckets
+    short = masses.where(~is_long | F.isnull("length")).select("business_id", "feature", "mass")
+    summed = masses.where(is_long).groupBy("business_id", "feature").sum("mass")
+    return lda.documents_of(short.union(summed), "business_id")
 
 
 def _labels(masses: DataFrame, mixes: DataFrame, counts: np.ndarray) -> list[str]:
