@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -146,13 +147,24 @@ def replay(
         return inbox
 
     inboxes = side_by_side(spark, prepare, tables)
-    # Every partition has its own state store to load and commit, so a short history gets few.
     n_bytes = sum(files.size_in_bytes(spark, inbox.path) for inbox in inboxes)
-    worthwhile = 2 + n_bytes // _REPLAY_BYTES_PER_PARTITION
-    mode = RunMode(state_partitions=min(worthwhile, shuffle_partitions(spark)))
+    mode = RunMode(state_partitions=_replay_partitions(spark, n_bytes))
     for batch in range(n_batches):
         for inbox in inboxes:
             held = files.join(inbox.path, "_held", f"batch={batch}")
             if files.exists(spark, held):
                 files.move(spark, held, files.join(inbox.path, f"batch-{batch}"))
         start(*[inbox.stream() for inbox in inboxes], mode).awaitTermination()
+
+
+def _replay_partitions(spark: SparkSession, n_bytes: int) -> int:
+    """How many partitions share the state of a history of this size.
+
+    Every partition has its own state stores to load and commit, so a short history gets few. Every
+    task also sends the driver metrics for the stores of all partitions, which costs the square of
+    their number. Beyond one per core they therefore grow with the root of the size, in full waves.
+    """
+    worthwhile = 2 + n_bytes // _REPLAY_BYTES_PER_PARTITION
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(math.sqrt(worthwhile) / cores)
+    return min(worthwhile, waves * cores, shuffle_partitions(spark))

@@ -6,13 +6,15 @@ import json
 import os
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewlake.lake.tables import business_table
-from reviewlake.sources import schemas
+from reviewlake.session import overridden
+from reviewlake.sources import files, schemas
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.activity import LiveSessions, LiveTipPairs, LiveWeeklyVisits
 from reviewlake.streaming.reviews import LiveRatings, LiveReviews, LiveVersions
@@ -183,3 +185,15 @@ def test_a_replay_delivers_each_row_once_in_three_adaptive_batches(spark, tmp_pa
     replay(start, [spark.range(100)])
     assert list(batches) == [1, 2, 3] and all(batches.values())
     assert sorted(number for batch in batches.values() for number in batch) == list(range(100))
+
+
+def test_state_partitions_grow_with_the_root_of_a_long_history(spark, monkeypatch):
+    def partitions(n_bytes: int) -> int:
+        start = Mock()
+        monkeypatch.setattr(files, "size_in_bytes", lambda *_: n_bytes)
+        with overridden(spark, {"spark.sql.shuffle.partitions": "1000000"}):
+            replay(start, [spark.range(3)])
+        return start.call_args.args[-1].state_partitions
+
+    short, long = partitions(10**10), partitions(10**12)
+    assert spark.sparkContext.defaultParallelism <= short < long <= 10 * short
