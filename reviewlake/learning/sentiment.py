@@ -6,6 +6,8 @@ Texts become hashed sets of their words and two-word phrases, so "wasn't bad" is
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
@@ -24,6 +26,9 @@ from reviewlake.scratch import store
 
 N_FEATURES = 2**16
 
+# Training keeps 12 bytes per term of a task's texts and reads them again in every step.
+TERMS_PER_TASK = 4_000_000
+
 # Standardising would let rare phrases escape the penalty, so features are left as they are.
 _TRAINING = {"maxIter": 10, "regParam": 1e-4, "standardization": False}
 
@@ -41,8 +46,18 @@ def with_features(texts: DataFrame) -> DataFrame:
 def _fit(estimator: Estimator, training: DataFrame, label: Column) -> Model | None:
     """The trained model, or None without examples. Texts are turned into features only once."""
     examples = with_features(training).select("features", label.cast("double").alias("label"))
-    with store(examples) as stored:
-        return None if stored.isEmpty() else estimator.fit(stored)
+    n_terms = F.size(F.unwrap_udt("features")["values"])
+    sized = examples.withColumns({"n_terms": n_terms, "example": F.monotonically_increasing_id()})
+    with store(sized) as stored:
+        return None if stored.isEmpty() else estimator.fit(_spread(stored))
+
+
+def _spread(examples: DataFrame) -> DataFrame:
+    """Deal examples into full waves of tasks by their terms, which file sizes far understate."""
+    (n_terms,) = examples.agg(F.sum(F.greatest("n_terms", F.lit(1)))).first()
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_terms / TERMS_PER_TASK / cores)
+    return examples.repartition(waves * cores, "example").select("features", "label")
 
 
 def classify_texts(training: DataFrame, texts: DataFrame) -> DataFrame:

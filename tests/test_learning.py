@@ -70,6 +70,19 @@ def test_sentiment_copes_with_a_single_rating(spark):
     assert {row.predicted_stars for row in sentiment.rate_texts(training, texts).collect()} == {5.0}
 
 
+def test_no_training_task_grows_with_the_number_of_texts(spark, monkeypatch):
+    class TermCounter:
+        def fit(self, examples):
+            rows = examples.select(F.spark_partition_id().alias("task"), "features").collect()
+            return np.bincount([r.task for r in rows], [r.features.numNonzeros() for r in rows])
+
+    monkeypatch.setattr(sentiment, "TERMS_PER_TASK", 1500, raising=False)
+    for n_texts in (3000, 9000):
+        texts = spark.range(n_texts, numPartitions=1).select(F.lit("not bad").alias("text"))
+        terms = sentiment._fit(TermCounter(), texts, F.lit(4))
+        assert terms.sum() == 3 * n_texts and terms.max() < 2000
+
+
 @on_any_input
 def test_every_tip_with_text_is_scored(spark, data_dir):
     scored = sentiment.learn_tip_sentiment(spark, data_dir).toPandas()
