@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
@@ -34,7 +35,12 @@ from reviewlake.sources import files
 # At most this many of the most frequent words are spread over all shards.
 MAX_SPREAD_WORDS = 1 << 20
 
+# So many of the most frequent words, and all spread ones, go by their rank instead of their hash.
+# A small number compresses well in a shuffle, which a hash does not.
+RANKED_WORDS = 1 << 16
+
 _END = np.uint64(0)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_BYTES = 1 << 22
 _MERGE_ROWS = 1 << 21
 
@@ -54,11 +60,19 @@ class NGramModel:
     n_words: int
     spread_words: np.ndarray
     spread_counts: np.ndarray
+    ranked_words: np.ndarray
+
+    def ngrams_of(self, texts: pa.Array) -> tuple[NGrams, np.ndarray]:
+        """The n-gram at each token, with frequent words by rank, and the tokens per text."""
+        (heads, tails), lengths = _ngrams(texts, self.order)
+        short_hashes = (self.ranked_words >> 32).astype(np.uint32)
+        tails = _by_rank(tails, short_hashes)
+        return NGrams(_by_rank(heads, self.ranked_words), tails), lengths
 
     def route(self, ngrams: NGrams) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that holds some of the n-grams, with their rows in rising order."""
-        is_spread = self.whole_counts(ngrams.heads, 0) > 0
-        shards = (ngrams.heads + ngrams.tails[0] * is_spread) % self.n_shards
+        is_spread = ngrams.heads < len(self.spread_words)
+        shards = (_rehashed(ngrams.heads) + _rehashed(ngrams.tails[0]) * is_spread) % self.n_shards
         rows = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
         starts = np.flatnonzero(tasks.run_starts(shards[rows]))
         return zip(shards[rows[starts]].tolist(), np.split(rows, starts[1:]))
@@ -147,15 +161,20 @@ def score(docs: DataFrame, model: NGramModel, waves: int = 3) -> DataFrame:
 def _lay_out(
     texts: DataFrame, order: int, concentration: float, shard_tokens: int, folder: str
 ) -> NGramModel:
-    """Size the model from exact word counts, and pick the words too frequent for one shard."""
+    """Size the model from exact word counts, and pick the words to rank and those to spread."""
     counted = tasks.map_partitions(texts, _count_words, "word array<long>, n array<long>")
     tallies = counted.select(F.inline(F.arrays_zip("word", "n"))).groupBy("word")
     with store(tallies.agg(F.sum("n").alias("n"))) as words:
         n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        frequent = words.where((F.col("n") > shard_tokens // 16) | (F.col("word") == int(_END)))
-        spread = frequent.orderBy(F.desc("n"), "word").limit(MAX_SPREAD_WORDS).collect()
-    hashes, counts = np.array(spread or [(int(_END), 0)], np.int64).T
-    in_order = np.argsort(hashes.view(np.uint64))
+        spread_above = shard_tokens // 16
+        # Only a fixed number of words can exceed a fixed share, however large the corpus is.
+        is_frequent = F.col("n") > min(spread_above, n_tokens // MAX_SPREAD_WORDS)
+        frequent = words.where(is_frequent | (F.col("word") == int(_END)))
+        leading = frequent.orderBy(F.desc("n"), "word").limit(MAX_SPREAD_WORDS).collect()
+    hashes, counts = np.array(leading or [(int(_END), 0)], np.int64).T
+    n_spread = max(np.count_nonzero(counts > spread_above), 1)
+    spread = _rehashed(np.arange(n_spread, dtype=np.uint64))
+    in_order = np.argsort(spread)
     filesystem, location = files.resolve(texts.sparkSession, folder)
     filesystem.mkdirs(location)
     return NGramModel(
@@ -165,8 +184,9 @@ def _lay_out(
         n_shards=n_tokens // shard_tokens + 1,
         n_tokens=n_tokens,
         n_words=n_words,
-        spread_words=hashes.view(np.uint64)[in_order],
+        spread_words=spread[in_order],
         spread_counts=counts[in_order],
+        ranked_words=hashes[: max(RANKED_WORDS, n_spread)].astype(np.uint64),
     )
 
 
@@ -187,6 +207,23 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[NGrams, np.ndarray]:
     return NGrams(heads, tails), counts + 1
 
 
+def _by_rank(hashes: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Replace the hashes that are in ``ranked`` by their places there.
+
+    Any other hash that is as small as a rank takes a value that the ranked words have given up,
+    so the results are equal exactly where the hashes are.
+    """
+    ranks = np.arange(len(ranked), dtype=ranked.dtype)
+    old, new = pd.unique(np.append(ranked, ranks)), pd.unique(np.append(ranks, ranked))
+    places = pd.Index(old).get_indexer(hashes.ravel()).reshape(hashes.shape)
+    return np.where(places < 0, hashes, new[places])
+
+
+def _rehashed(words: np.ndarray) -> np.ndarray:
+    """Spread ranks as evenly as hashes, for routing and tries. An odd factor merges no words."""
+    return words * _ODD_FACTOR.astype(words.dtype)
+
+
 def _packed(content: bytes | np.ndarray) -> bytes:
     return zstandard.compress(content, 1)
 
@@ -195,6 +232,11 @@ def _unpacked(content: bytes, dtype) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(content), dtype)
 
 
+def _received(content: bytes, order: int) -> NGrams:
+    """The n-grams of a message as the shards know them."""
+    return NGrams(*map(_rehashed, NGrams.from_bytes(zstandard.decompress(content), order)))
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for block in tasks.text_blocks(batches, _BLOCK_BYTES):
         yield np.unique_counts(_ngrams(block["text"], 1)[0].heads.view(np.int64))
@@ -202,7 +244,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tuple]:
     for block in tasks.text_blocks(batches, _BLOCK_BYTES):
-        ngrams, counts = _ngrams(block["text"], model.value.order)[0].tallied()
+        ngrams, counts = model.value.ngrams_of(block["text"])[0].tallied()
         for shard, rows in model.value.route(ngrams):
             yield shard, _packed(ngrams.take(rows).to_bytes()), _packed(counts[rows])
 
@@ -213,7 +255,7 @@ def _build_shards(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterat
     for shard, rows in tasks.groups(batches, "shard"):
         parts, counts, unmerged = [], [], 0
         for row in rows:
-            parts.append(NGrams.from_bytes(zstandard.decompress(row["ngrams"]), layout.order))
+            parts.append(_received(row["ngrams"], layout.order))
             counts.append(_unpacked(row["counts"], np.int64))
             unmerged += len(counts[-1])
             if unmerged > max(_MERGE_ROWS, len(counts[0])):
@@ -229,7 +271,7 @@ def _ask(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tuple]
     """Per block, a message with its ids and lengths, and one per shard with its n-grams there."""
     first_block = TaskContext.get().partitionId() << 32
     for number, block in enumerate(tasks.text_blocks(batches, _BLOCK_BYTES), first_block):
-        ngrams, lengths = _ngrams(block["text"], model.value.order)
+        ngrams, lengths = model.value.ngrams_of(block["text"])
         any_shard = hash((number,)) % model.value.n_shards
         yield number, any_shard, block["doc_id"].to_pylist(), None, _packed(lengths)
         for shard, rows in model.value.route(ngrams):
@@ -247,7 +289,7 @@ def _answer(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tup
 
 
 def _look_up(question: bytes, trie: Trie, model: NGramModel) -> bytes:
-    asked = NGrams.from_bytes(zstandard.decompress(question), model.order)
+    asked = _received(question, model.order)
     found, codes = trie.look_up(asked)
     # A spread word is absent from the shards that hold none of its followers.
     counts = model.whole_counts(asked.heads, found)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reviewlake.llm import ngram_model
+from reviewlake.llm import ngram_model, tasks
 from reviewlake.llm.ngram_trie import STEPS_PER_DECADE, EliasFano
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, lower_words, numbered, prose
@@ -112,3 +112,47 @@ def test_odd_rows_and_tables(spark):
     assert ngram_model.score(frame(spark, []), model, waves=1).count() == 0
     blank = ngram_model.score(docs, ngram_model.train(frame(spark, [])), waves=1)
     assert {(row.n_known, row.base_score, row.score) for row in blank.collect()} == {(0, 0, 0)}
+
+
+@pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
+def test_ranks_tell_apart_the_same_words_as_hashes(dtype):
+    # Two frequent words share a hash, and both frequent and rare words have hashes like ranks.
+    ranked = np.array([900, 2, 900, 0, np.iinfo(dtype).max, 77], dtype)
+    hashes = np.union1d(np.arange(1000, dtype=dtype), ranked)
+    assert ngram_model._by_rank(ranked, ranked).tolist() == [0, 1, 0, 2, 3, 4]
+    assert np.array_equal(np.sort(ngram_model._by_rank(hashes, ranked)), hashes)
+
+
+def test_scores_do_not_depend_on_which_words_are_ranked(spark, monkeypatch):
+    rows = numbered([*ODD_TEXTS, *(prose(seed, 200, 900) for seed in range(20))])
+    docs = frame(spark, [*rows, *rows[-3:], document(None, "a b"), document(None, None)])
+    found = []
+    for n_ranked in (1, 100, ngram_model.RANKED_WORDS):
+        monkeypatch.setattr(ngram_model, "RANKED_WORDS", n_ranked)
+        model = ngram_model.train(docs.where("doc_id % 4 > 0"), shard_tokens=2000)
+        assert len(model.ranked_words) <= max(n_ranked, len(model.spread_words))
+        found.append(Counter(ngram_model.score(docs, model, waves=1).collect()))
+    assert found[0] == found[1] == found[2] and found[0].total() == len(rows) + 5
+
+
+@pytest.fixture(scope="module")
+def long_docs(spark):
+    return frame(spark, numbered([prose(seed, 4000, 900) for seed in range(50)])).coalesce(1)
+
+
+@pytest.fixture
+def shuffled_bytes(monkeypatch) -> list[int]:
+    """Collects the size of each table of messages that is sent to its shards or blocks."""
+    grouped, sizes = tasks.grouped, []
+
+    def measure_and_group(rows, key):
+        sizes.append(rows.toArrow().nbytes)
+        return grouped(rows, key)
+
+    monkeypatch.setattr(tasks, "grouped", measure_and_group)
+    return sizes
+
+
+def test_frequent_words_take_little_room_in_a_shuffle(long_docs, shuffled_bytes):
+    model = ngram_model.train(long_docs)
+    assert shuffled_bytes[-1] / model.n_tokens < 3.5
