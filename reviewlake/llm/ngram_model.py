@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import tasks
-from reviewlake.llm.ngram_trie import PROBABILITIES, NGrams, Trie, context_weights, quantised
+from reviewlake.llm.ngram_trie import (
+    CERTAIN,
+    PROBABILITIES,
+    NGrams,
+    Trie,
+    context_weights,
+    quantised,
+)
 from reviewlake.llm.tables import in_fold, read_documents, settle, shuffles_freed
 from reviewlake.scratch import new_folder, store
 from reviewlake.sources import files
@@ -44,7 +51,9 @@ _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_BYTES = 1 << 22
 _MERGE_ROWS = 1 << 21
 
-_MESSAGES = "block long, shard int, doc_ids array<long>, places binary, content binary"
+# A block's header has its ids, its tokens per text as ``counts`` and each token's shard as
+# ``content``. A question's content is n-grams, and its answer has their words' counts and codes.
+_MESSAGES = "block long, shard int, doc_ids array<long>, counts binary, content binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -69,13 +78,15 @@ class NGramModel:
         tails = _by_rank(tails, short_hashes)
         return NGrams(_by_rank(heads, self.ranked_words), tails), lengths
 
-    def route(self, ngrams: NGrams) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that holds some of the n-grams, with their rows in rising order."""
+    def route(self, ngrams: NGrams) -> np.ndarray:
+        """The shard that holds each of the n-grams."""
         is_spread = ngrams.heads < len(self.spread_words)
         shards = (_rehashed(ngrams.heads) + _rehashed(ngrams.tails[0]) * is_spread) % self.n_shards
-        rows = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
-        starts = np.flatnonzero(tasks.run_starts(shards[rows]))
-        return zip(shards[rows[starts]].tolist(), np.split(rows, starts[1:]))
+        return shards.astype(self.shard_type)
+
+    @property
+    def shard_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_shards)
 
     def whole_counts(self, words: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
         """The corpus counts of the spread words, of which a shard sees only a part."""
@@ -224,6 +235,13 @@ def _rehashed(words: np.ndarray) -> np.ndarray:
     return words * _ODD_FACTOR.astype(words.dtype)
 
 
+def _rows_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with its rows in rising order."""
+    rows = np.argsort(shards, kind="stable")
+    starts = np.flatnonzero(tasks.run_starts(shards[rows]))
+    return zip(shards[rows[starts]].tolist(), np.split(rows, starts[1:]))
+
+
 def _packed(content: bytes | np.ndarray) -> bytes:
     return zstandard.compress(content, 1)
 
@@ -245,7 +263,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 def _count_ngrams(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tuple]:
     for block in tasks.text_blocks(batches, _BLOCK_BYTES):
         ngrams, counts = model.value.ngrams_of(block["text"])[0].tallied()
-        for shard, rows in model.value.route(ngrams):
+        for shard, rows in _rows_by_shard(model.value.route(ngrams)):
             yield shard, _packed(ngrams.take(rows).to_bytes()), _packed(counts[rows])
 
 
@@ -268,15 +286,15 @@ def _build_shards(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterat
 
 
 def _ask(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tuple]:
-    """Per block, a message with its ids and lengths, and one per shard with its n-grams there."""
+    """Per block, a header, and for each shard a question with the block's n-grams there."""
     first_block = TaskContext.get().partitionId() << 32
     for number, block in enumerate(tasks.text_blocks(batches, _BLOCK_BYTES), first_block):
         ngrams, lengths = model.value.ngrams_of(block["text"])
+        shards = model.value.route(ngrams)
         any_shard = hash((number,)) % model.value.n_shards
-        yield number, any_shard, block["doc_id"].to_pylist(), None, _packed(lengths)
-        for shard, rows in model.value.route(ngrams):
-            gaps = np.diff(rows, prepend=0).astype(np.uint32)
-            yield number, shard, None, _packed(gaps), _packed(ngrams.take(rows).to_bytes())
+        yield number, any_shard, block["doc_id"].to_pylist(), _packed(lengths), _packed(shards)
+        for shard, rows in _rows_by_shard(shards):
+            yield number, shard, None, None, _packed(ngrams.take(rows).to_bytes())
 
 
 def _answer(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tuple]:
@@ -284,34 +302,45 @@ def _answer(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tup
         trie = model.value.open_shard(shard)
         for message in messages:
             if message["doc_ids"] is None:
-                message["content"] = _look_up(message["content"], trie, model.value)
+                message |= _look_up(message["content"], trie, model.value)
             yield tuple(message.values())
 
 
-def _look_up(question: bytes, trie: Trie, model: NGramModel) -> bytes:
+def _look_up(question: bytes, trie: Trie, model: NGramModel) -> dict[str, bytes]:
+    """An answer, without the first code: a single word's weight follows from its count."""
     asked = _received(question, model.order)
     found, codes = trie.look_up(asked)
     # A spread word is absent from the shards that hold none of its followers.
     counts = model.whole_counts(asked.heads, found)
-    absent = counts > found
-    codes[0, 0, absent] = quantised(context_weights(counts[absent], model.concentration))
-    return _packed(counts.tobytes() + codes.tobytes())
+    return {"counts": _packed(counts), "content": _packed(np.vstack(codes)[1:])}
 
 
 def _combine(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[tuple]:
     for _, messages in tasks.groups(batches, "block"):
         header, *answers = sorted(messages, key=lambda message: message["doc_ids"] is None)
-        lengths = _unpacked(header["content"], np.int64)
-        counts = np.empty(lengths.sum(), np.int64)
-        codes = np.empty((model.value.order - 1, 2, len(counts)), np.uint8)
-        for answer in answers:
-            rows = np.cumsum(_unpacked(answer["places"], np.uint32), dtype=np.intp)
-            counted, coded = np.split(_unpacked(answer["content"], np.uint8), [8 * len(rows)])
-            counts[rows], codes[..., rows] = counted.view(np.int64), coded.reshape(-1, 2, len(rows))
+        lengths = _unpacked(header["counts"], np.int64)
+        shards = _unpacked(header["content"], model.value.shard_type)
+        counts, codes = _in_token_order(answers, shards, model.value)
         totals = _text_scores(counts, codes, lengths, model.value)
         yield from zip(header["doc_ids"], lengths.tolist(), *(total.tolist() for total in totals))
 
 
+def _in_token_order(
+    answers: list[dict], shards: np.ndarray, model: NGramModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's counts and codes. Each shard has answered in the order in which it was asked."""
+    rows_of = dict(_rows_by_shard(shards))
+    counts = np.empty(len(shards), np.int64)
+    codes = np.full((2 * (model.order - 1), len(shards)), CERTAIN, np.uint8)
+    for answer in answers:
+        rows = rows_of[answer["shard"]]
+        counts[rows] = _unpacked(answer["counts"], np.int64)
+        codes[1:, rows] = _unpacked(answer["content"], np.uint8).reshape(-1, len(rows))
+    is_known = counts > 0
+    codes[0, is_known] = quantised(context_weights(counts[is_known], model.concentration))
+    return counts, codes.reshape(-1, 2, len(shards))
+
+
 def _text_scores(
     counts: np.ndarray, codes: np.ndarray, lengths: np.ndarray, model: NGramModel
 ) -> list[np.ndarray]:

@@ -156,3 +156,9 @@ def shuffled_bytes(monkeypatch) -> list[int]:
 def test_frequent_words_take_little_room_in_a_shuffle(long_docs, shuffled_bytes):
     model = ngram_model.train(long_docs)
     assert shuffled_bytes[-1] / model.n_tokens < 3.5
+
+
+def test_answers_repeat_nothing_that_their_block_can_work_out(long_docs, shuffled_bytes):
+    model = ngram_model.train(long_docs, shard_tokens=10_000)
+    ngram_model.score(long_docs, model, waves=1)
+    assert shuffled_bytes[-1] / model.n_tokens < 3.5
