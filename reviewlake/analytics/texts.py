distinctive_terms: look up common words without shuffling them

Symptom: distinctive_terms held 134 MB in one ranking task on only 0.05 GB of reviews, and that grows with the number of businesses until it spills.
Evidence: All 3,985,085 business and word pairs were shuffled by word (135 MB). A common word's rows, about one per business, met in one task, which sorted them for the join and again for the ranking.
Fix: Broadcast the counts of the 10,000 most widespread words, a fixed size, and shuffle only the pairs of the other words. Results do not change.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 781 -> 661 s, shuffle 3.67 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 3.24 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 942 -> 303 MB; at 6 GB of input CPU 3670 -> 2830 s, shuffle 27.18 -> 24.97 GB, spill 7.55 -> 0.00 GB, read 16.85 -> 24.15 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1661 -> 605 MB; with hot keys, at 1 GB of input CPU 712 -> 765 s, shuffle 3.32 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 3.10 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 875 -> 269 MB.

@@ -23,6 +23,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch tracks this many phrases for each one that can reach the wanted share.
 TRACKED_PER_PHRASE = 64
 
+# So many of the words that the most businesses share are looked up without a shuffle.
+BROADCAST_WORDS = 10_000
+
 
 def all_texts(reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """Reviews and tips as one table, whose ``source`` tells them apart."""
@@ -100,12 +103,24 @@ def top_terms(reviews: DataFrame, k: int) -> DataFrame:
     spread = materialize(uses.groupBy("word").agg(F.count("*").alias("n_businesses")))
     n_documents = uses.select(F.count_distinct("business_id")).scalar()
     score = F.col("n_uses") * F.log(n_documents / F.col("n_businesses"))
-    scored = uses.join(spread, "word").withColumn("score", score)
+    scored = _with_spread(uses, spread).withColumn("score", score)
     # Rounding to six decimals lets mathematically equal scores tie, so that the word decides.
     order = [F.rint(F.col("score") * 1e6).desc(), "word"]
     return top_k_per_group(scored, ["business_id"], order, k)
 
 
+def _with_spread(uses: DataFrame, spread: DataFrame) -> DataFrame:
+    """Add each word's ``n_businesses``.
+
+    A common word has a row for nearly every business, and a shuffle by word would have one task
+    sort them all. So a fixed number of common words are broadcast, and only the rest are shuffled.
+    """
+    leading = spread.orderBy(F.desc("n_businesses"), "word").limit(BROADCAST_WORDS)
+    common = F.broadcast(materialize(leading))
+    others = uses.join(common, "word", "left_anti")
+    return uses.join(common, "word").unionByName(others.join(spread, "word"))
+
+
 def frequent_phrases(reviews: DataFrame, min_share: float) -> DataFrame:
     """The two-word phrases that make up at least ``min_share`` of all phrases of their tone.
 

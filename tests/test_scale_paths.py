@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.analytics import categories
+from reviewlake.analytics import categories, texts
 from reviewlake.operators import copies, density, overlap, proximity, ranking, skew
 from reviewlake.session import overridden
 from reviewlake.sources.extracts import EXTRACTS, extract_path
-from tests.support import REPORTS, check_report, final_plan
+from tests.support import REPORTS, check_report, final_plan, rows_of, table_of
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -26,6 +27,7 @@ NOTHING_IS_SMALL = {
         "bias_adjusted_ratings",
         "business_neighbourhoods",
         "category_pairs",
+        "distinctive_terms",
         "duplicate_listings",
         "friend_communities",
         "friend_components",
@@ -52,6 +54,7 @@ def test_results_stay_exact_when_hot_keys_are_split(spark, awkward_dir, monkeypa
     monkeypatch.setattr(copies, "CHUNK_ROWS", 3)
     monkeypatch.setattr(ranking, "MAX_WINDOW_K", 8)
     monkeypatch.setattr(categories, "CHUNK_CATEGORIES", 2)
+    monkeypatch.setattr(texts, "BROADCAST_WORDS", 3)
     with overridden(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "17"}):
         check_report(spark, name, awkward_dir)
 
@@ -126,3 +129,24 @@ def test_row_by_row_reports_need_neither_a_shuffle_nor_python(spark, tiny_dir, n
 @pytest.mark.parametrize(("name", "call"), [("scan_json", "from_json"), ("busiest_hours", "RLIKE")])
 def test_each_value_is_parsed_once(spark, tiny_dir, name, call):
     assert final_plan(REPORTS[name](spark, tiny_dir)).count(f"{call}(") == 1
+
+
+def test_common_words_are_taken_out_before_the_shuffle_by_word(spark, tiny_dir):
+    with overridden(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(REPORTS["distinctive_terms"](spark, tiny_dir))
+    assert re.search(r"Exchange hashpartitioning\(word(.*\n){2}.*Broadcast.*LeftAnti", plan)
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 1, 100])
+def test_terms_of_null_empty_and_repeated_reviews(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(texts, "BROADCAST_WORDS", n_broadcast)
+    # These reviews are made up for the test.
+    written = [("1", "a", "Tea, tea & jam"), (None, "b", "jam"), ("2", "b", "pie")] * 2
+    written += [("3", None, "pie"), ("4", "c", None), ("5", "d", ""), ("6", "e", "42")]
+    rows = [dict(zip(["review_id", "business_id", "text"], row)) for row in written]
+    assert rows_of(texts.top_terms(table_of(spark, EXTRACTS["raw_review"], *rows), 5)) == [
+        ("a", 1, "tea", 2, 1, pytest.approx(2 * math.log(2))),
+        ("a", 2, "jam", 1, 2, 0),
+        ("b", 1, "pie", 1, 1, pytest.approx(math.log(2))),
+        ("b", 2, "jam", 2, 2, 0),
+    ]
