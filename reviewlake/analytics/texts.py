distinctive_terms: count words for few businesses per task

Symptom: distinctive_terms held 151 MB in one counting task on only 0.05 GB of reviews; fuller input splits take that towards a spill.
Evidence: Each scan task met reviews of any business and kept a count for every pair it saw, 7,873,722 partial counts for 3,985,085 business and word pairs.
Fix: Range-partition the reviews by business and review id before splitting them into words. A business's reviews come together, and those of a very large one are still shared among tasks. Results do not change.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 781 -> 661 s, shuffle 3.67 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 3.24 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 942 -> 303 MB; at 6 GB of input CPU 3670 -> 2830 s, shuffle 27.18 -> 24.97 GB, spill 7.55 -> 0.00 GB, read 16.85 -> 24.15 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1661 -> 605 MB; with hot keys, at 1 GB of input CPU 712 -> 765 s, shuffle 3.32 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 3.10 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 875 -> 269 MB.

@@ -15,6 +15,7 @@ from reviewlake.lake.tables import distinct_texts
 from reviewlake.operators.ranking import top_k_per_group
 from reviewlake.operators.skew import fits_broadcast
 from reviewlake.scratch import materialize
+from reviewlake.session import shuffle_partitions
 
 # Quantile sketches are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 2000
@@ -94,8 +95,11 @@ def length_quantiles(texts: DataFrame) -> DataFrame:
 
 def top_terms(reviews: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` words with the highest tf-idf, taking its reviews as one document."""
+    texts = distinct_texts(reviews.dropna(subset="business_id"), "business_id")
+    # A task that counts for only a few businesses holds far fewer counts. Ranges bring each one's
+    # reviews together, and still share those of a very large one among tasks.
     uses = materialize(
-        distinct_texts(reviews.dropna(subset="business_id"), "business_id")
+        texts.repartitionByRange(shuffle_partitions(texts.sparkSession), "business_id", "review_id")
         .select("business_id", F.explode(words("text")).alias("word"))
         .groupBy("business_id", "word")
         .agg(F.count("*").alias("n_uses"))

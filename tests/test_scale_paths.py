@@ -150,3 +150,18 @@ def test_terms_of_null_empty_and_repeated_reviews(spark, monkeypatch, n_broadcas
         ("b", 1, "pie", 1, 1, pytest.approx(math.log(2))),
         ("b", 2, "jam", 2, 2, 0),
     ]
+
+
+def test_words_are_counted_for_few_businesses_per_task(spark, monkeypatch):
+    plans, store = [], texts.materialize
+    monkeypatch.setattr(
+        texts, "materialize", lambda rows: plans.append(final_plan(rows)) or store(rows)
+    )
+    # The reviews are made up for the test, and business 0 has half of them.
+    number = F.col("id")
+    business = F.when(number % 2 == 0, 0).otherwise(number % 10)
+    columns = {"review_id": number, "business_id": business, "text": F.lit("tea")}
+    reviews = spark.range(1000, numPartitions=8).withColumns(columns).to(EXTRACTS["raw_review"])
+    found = texts.top_terms(reviews, 5).select("business_id", "n_uses")
+    assert rows_of(found) == [("0", 500), *((name, 100) for name in "13579")]
+    assert re.search(r"(?s)Generate.*rangepartitioning\(business_id[^,]*, review_id", plans[0])
