restart_lake_build: parse clean review and user files once

Symptom: restart_lake_build read 3,172,340 rows for 0.07 GB of input. Every lake build had the same double read.
Evidence: All 606,000 review and user lines were scanned and parsed twice, once for their table and once for the quarantine, even if no line was refused.
Fix: Note which files hold refused lines while the table is written, and read only those again. If Spark skips that scan because a join is empty, all files are searched as before. The observation runs in a clone of the session, because it would leave the caller's unserializable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 4.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1894 -> 1600 s, shuffle 5.93 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 40.50 -> 25.29 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 544 -> 485 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,18 +10,19 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.lake import tables
 from reviewlake.quality.landing import MissingInputError, require_landed
 from reviewlake.quality.stored_tables import require_populated
-from reviewlake.session import side_by_side
+from reviewlake.session import cloned, side_by_side
 from reviewlake.sources import files
 from reviewlake.sources.formats import replace_table
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.sources.schemas import DATASETS, FORMATS
+from reviewlake.sources.screening import FaultyFiles
 
 # The raw datasets behind each table.
 INPUTS = {
@@ -51,7 +52,7 @@ class BuildOptions:
     keeps JSON fields that the declared schemas lack, at the price of an extra pass. ``split_csv``
     names the datasets whose CSV files have no value that spans lines, so that many tasks can share
     each. ``check_inputs`` may be turned off for a raw zone that was screened as it was staged.
-    ``write`` stores one table and returns it.
+    ``write`` stores one table, in a single action, and returns it.
     """
 
     resume: bool = False
@@ -128,6 +129,17 @@ def _run(
     inputs = dict(zip(required, opened))
     built: dict[str, DataFrame] = {}
 
+    def write(name: str, path: str) -> DataFrame:
+        return options.write(define_table(name, inputs.get, built.get("business")), path)
+
+    def write_screened(name: str, path: str) -> DataFrame:
+        # Observing rows leaves a session unserializable, which would break the caller's ML models.
+        faults, apart = FaultyFiles(), replace(raw, spark=cloned(spark))
+        inputs[name], refused = apart.read_screened(name, faults)
+        written = write(name, path)
+        _quarantine(faults.narrow(refused), files.join(lake_root, QUARANTINE, name))
+        return written
+
     def build(name: str) -> DataFrame:
         path = files.join(lake_root, name)
         origin = [raw.infer_schemas, *((fingerprints[d], d in raw.split_csv) for d in INPUTS[name])]
@@ -135,11 +147,8 @@ def _run(
             log.info("Keeping %s, which is up to date", name)
             return spark.read.parquet(path)
         log.info("Writing %s", name)
-        steps = [lambda: options.write(define_table(name, inputs.get, built.get("business")), path)]
-        if options.check_inputs and FORMATS.get(name) == "json":
-            inputs[name], refused = raw.read_screened(name)
-            steps.append(lambda: _quarantine(refused, files.join(lake_root, QUARANTINE, name)))
-        written, *_ = side_by_side(spark, lambda step: step(), steps)
+        is_screened = options.check_inputs and FORMATS.get(name) == "json"
+        written = write_screened(name, path) if is_screened else write(name, path)
         mark_finished(spark, path, origin)
         return written
 

@@ -37,6 +37,11 @@ def create_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cloned(spark: SparkSession) -> SparkSession:
+    """Another session with the same settings, whose state does not reach the caller's."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

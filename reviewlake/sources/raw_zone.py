@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reviewlake.sources import files, formats
 from reviewlake.sources.schemas import DATASETS, FORMATS
-from reviewlake.sources.screening import screen
+from reviewlake.sources.screening import FaultyFiles, screen
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,16 @@ class RawZone:
         schema = None if self.infer_schemas else DATASETS[dataset]
         return formats.read_json_lines(self.spark, paths, schema)
 
-    def read_screened(self, dataset: str) -> tuple[DataFrame, DataFrame]:
+    def read_screened(
+        self, dataset: str, faults: FaultyFiles | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """A JSON dataset's rows, and apart from them the lines that are malformed or have no id."""
         schema = self.read(dataset).drop("_corrupt_record").schema
         missing = [field for field in DATASETS[dataset] if field.name not in schema.names]
         text = self.spark.read.text(self.locate(dataset), recursiveFileLookup=True)
         lines = text.select("_metadata.file_name", text["value"].alias("line"))
-        accepted, quarantined = screen(lines, dataset, StructType([*schema, *missing]))
+        fields = StructType([*schema, *missing])
+        accepted, quarantined = screen(lines, dataset, fields, faults=faults)
         return accepted.select("record.*").to(schema), quarantined
 
     def land(self, dataset: str, rows: DataFrame) -> None:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +23,36 @@ class Screened(NamedTuple):
     quarantined: DataFrame
 
 
+class FaultyFiles:
+    """The files that hold refused lines, as seen by the first action on the accepted ones."""
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, lines: DataFrame, is_refused: Column) -> DataFrame:
+        """The same lines, noting the ``file_name`` of the refused ones as they pass."""
+        names = F.collect_set(F.when(is_refused, F.col("file_name"))).alias("names")
+        return lines.observe(self._observation, names, F.count("*").alias("n_lines"))
+
+    def narrow(self, lines: DataFrame) -> DataFrame:
+        """The lines of those files alone. Call it once the action has ended.
+
+        Spark may skip a join's input when either side is empty. It then reports no lines, or
+        nothing at all, and every file has to be searched.
+        """
+        try:
+            seen = self._observation.get
+        except Py4JJavaError:
+            return lines
+        return lines.where(F.col("file_name").isin(seen["names"])) if seen.get("n_lines") else lines
+
+
 def screen(
-    lines: DataFrame, dataset: str, schema: StructType | None = None, strict: bool = False
+    lines: DataFrame,
+    dataset: str,
+    schema: StructType | None = None,
+    strict: bool = False,
+    faults: FaultyFiles | None = None,
 ) -> Screened:
     """Accept each ``line`` that is one JSON object, fits the schema and has the dataset's own id.
 
@@ -41,7 +70,8 @@ def screen(
         .otherwise("not_an_object")
     )
     explained = json_lines.parse_as_text(refused, []).select(*lines.columns, reason.alias("reason"))
-    return Screened(parsed.where(is_accepted), explained)
+    watched = faults.watch(parsed, ~is_accepted) if faults else parsed
+    return Screened(watched.where(is_accepted), explained)
 
 
 def _has_id(name: str, must_be_text: bool) -> Column:

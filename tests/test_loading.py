@@ -10,6 +10,8 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from reviewlake.lake.attributes import flatten_attributes
@@ -100,6 +102,51 @@ def test_a_build_quarantines_and_counts_unloadable_lines(spark, tiny_dir, tmp_pa
     assert "2 lines could not be loaded" in caplog.text
 
 
+def test_only_files_with_faults_are_read_again(spark, tiny_dir, tmp_path, monkeypatch):
+    raw = from_extracts.land_extracts(spark, tiny_dir, schemas.DATASETS)
+    late = Path(raw.folder("review"), "day 2", "50% more.json")
+    late.parent.mkdir()
+    late.write_text('{"review_id": "r"}\n\n{"review_id": null}\n{"review_id": null}\n')
+    quarantine, n_read = builds._quarantine, {}
+
+    def measure_and_quarantine(lines, path):
+        lines.collect()
+        scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_read[Path(path).name] = scan.metrics().apply("numOutputRows").value()
+        quarantine(lines, path)
+
+    monkeypatch.setattr(builds, "_quarantine", measure_and_quarantine)
+    builds.load_all(spark, raw.root, str(tmp_path))
+    assert n_read == {"user": 0, "review": 4}
+    kept = spark.read.parquet(str(tmp_path / "quarantine" / "*")).drop("file_name")
+    assert rows_of(kept) == [("", "not_an_object"), *[('{"review_id": null}', "no_id")] * 2]
+
+    late.write_text('{"review_id": "r"}\n')
+    builds.load_businesses(spark, raw.root, str(tmp_path))
+    emptied = spark.read.parquet(str(tmp_path / "quarantine" / "review"))
+    assert emptied.columns == ["file_name", "line", "reason"] and emptied.isEmpty()
+
+
+@pytest.mark.parametrize("enabled", ["true", "false"])
+@pytest.mark.parametrize("empty", ["business", "review"])
+def test_lines_are_quarantined_even_if_nothing_is_joined(spark, tmp_path, empty, enabled):
+    rows = {"business": "b,,\n", "review": '{"review_id": "r", "business_id": "b"}\n', empty: ""}
+    (tmp_path / "business.csv").write_text("business_id,name,categories\n" + rows["business"])
+    (tmp_path / "review.json").write_text(rows["review"] + "broken\n")
+    settings = {"spark.sql.adaptive.enabled": enabled, "spark.sql.codegen.wholeStage": enabled}
+    with overridden(spark, settings), pytest.raises(TableCheckError):
+        builds.load_businesses(spark, str(tmp_path), str(tmp_path / "lake"))
+    kept = spark.read.parquet(str(tmp_path / "lake" / "quarantine" / "review"))
+    assert rows_of(kept) == [("review.json", "broken", "not_an_object")]
+
+
+def test_models_still_work_in_a_session_that_built_a_lake(spark, tiny_dir):
+    from_extracts.build_lake(spark, tiny_dir)
+    labelled = spark.range(4).withColumn("label", F.col("id") % 2)
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(labelled)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
 def test_a_refresh_without_restaurants_still_reports_its_businesses(spark, tmp_path):
     tables = {"raw_business": [{"business_id": "a"}], "raw_business_next": [{"business_id": "b"}]}
     found = from_extracts.monthly_refresh(spark, write_extracts(tmp_path, tables))
