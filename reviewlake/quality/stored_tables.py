restart_lake_build: count stored tables from their Parquet footers

Symptom: restart_lake_build still read 2,566,340 rows for 0.07 GB of input.
Evidence: The closing report stepped over every row of the six tables, without reading a column, to get totals that the Parquet footers hold.
Fix: Let Spark push the count down to the footers while it inspects the tables, and restore the session's settings afterwards. Missing, empty and unreadable tables are reported as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 4.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1894 -> 1600 s, shuffle 5.93 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 40.50 -> 25.29 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 544 -> 485 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.session import side_by_side, small_table
+from reviewlake.session import overridden, side_by_side, small_table
 from reviewlake.sources import files
 
 SUCCESS, FAIL, MISSING = "SUCCESS", "FAIL", "MISSING"
@@ -18,6 +18,12 @@ SUCCESS, FAIL, MISSING = "SUCCESS", "FAIL", "MISSING"
 _REPORT_SCHEMA = "table_name string, n_columns int, n_rows bigint, status string"
 _NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
+# Spark's newer Parquet reader adds up the row counts in the footers instead of stepping over rows.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -64,7 +70,8 @@ def report_of(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
 
 
 def _inspect_all(spark: SparkSession, lake_root: str, names: Sequence[str]) -> list[_Finding]:
-    return side_by_side(spark, lambda name: _inspect(spark, lake_root, name), names)
+    with overridden(spark, _COUNT_FROM_FOOTERS):
+        return side_by_side(spark, lambda name: _inspect(spark, lake_root, name), names)
 
 
 def _inspect(spark: SparkSession, lake_root: str, name: str) -> _Finding:

@@ -160,6 +160,24 @@ def test_the_landing_audit_counts_only_data(spark, tmp_path):
     assert found == [("review", 0, 0, False), ("tip", 0, 0, False), ("user", 2, 7, True)]
 
 
+def test_tables_are_counted_from_their_footers(spark, tmp_path, monkeypatch):
+    tips = table_of(spark, schemas.TIP, {}, {}, {"text": ""}, {"text": ""}).repartition(3)
+    replace_table(tips, str(tmp_path / "plain"))
+    replace_table(tips.withColumn("year", F.lit(2020)), str(tmp_path / "split"), ["year"])
+    count, plans = type(tips).count, []
+
+    def explain_and_count(rows):
+        plans.append(final_plan(rows.groupBy().count()))
+        return count(rows)
+
+    monkeypatch.setattr(type(tips), "count", explain_and_count)
+    settings = spark.conf.getAll
+    report = check_tables(spark, str(tmp_path), ["plain", "split"])
+    assert rows_of(report) == [("plain", 5, 4, "SUCCESS"), ("split", 6, 4, "SUCCESS")]
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans] == [True, True]
+    assert spark.conf.getAll == settings
+
+
 def test_one_bad_table_hides_no_other(spark, tmp_path):
     replace_table(spark.range(2), str(tmp_path / "full"))
     replace_table(spark.range(0), str(tmp_path / "empty"))
