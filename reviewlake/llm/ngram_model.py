@@ -181,8 +181,8 @@ def _lay_out(
         # Only a fixed number of words can exceed a fixed share, however large the corpus is.
         is_frequent = F.col("n") > min(spread_above, n_tokens // MAX_SPREAD_WORDS)
         frequent = words.where(is_frequent | (F.col("word") == int(_END)))
-        leading = frequent.orderBy(F.desc("n"), "word").limit(MAX_SPREAD_WORDS).collect()
-    hashes, counts = np.array(leading or [(int(_END), 0)], np.int64).T
+        leading = frequent.orderBy(F.desc("n"), "word").limit(MAX_SPREAD_WORDS).toArrow()
+    hashes, counts = np.array(leading.columns if n_words else [[int(_END)], [0]], np.int64)
     n_spread = max(np.count_nonzero(counts > spread_above), 1)
     spread = _rehashed(np.arange(n_spread, dtype=np.uint64))
     in_order = np.argsort(spread)
