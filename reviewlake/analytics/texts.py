distinctive_terms: count in at least one task per input split

Symptom: With few shuffle partitions on a large input, a counting task of distinctive_terms held more than a scan task used to.
Evidence: The number of ranges followed the session's setting alone, so it could be far below the number of input splits.
Fix: Use the larger of the two, so the tasks grow in number with the reviews.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 781 -> 661 s, shuffle 3.67 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 3.24 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 942 -> 303 MB; at 6 GB of input CPU 3670 -> 2830 s, shuffle 27.18 -> 24.97 GB, spill 7.55 -> 0.00 GB, read 16.85 -> 24.15 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1661 -> 605 MB; with hot keys, at 1 GB of input CPU 712 -> 765 s, shuffle 3.32 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 3.10 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 875 -> 269 MB.

@@ -96,10 +96,11 @@ def length_quantiles(texts: DataFrame) -> DataFrame:
 def top_terms(reviews: DataFrame, k: int) -> DataFrame:
     """Each business's ``k`` words with the highest tf-idf, taking its reviews as one document."""
     texts = distinct_texts(reviews.dropna(subset="business_id"), "business_id")
+    n_tasks = max(shuffle_partitions(reviews.sparkSession), reviews.rdd.getNumPartitions())
     # A task that counts for only a few businesses holds far fewer counts. Ranges bring each one's
     # reviews together, and still share those of a very large one among tasks.
     uses = materialize(
-        texts.repartitionByRange(shuffle_partitions(texts.sparkSession), "business_id", "review_id")
+        texts.repartitionByRange(n_tasks, "business_id", "review_id")
         .select("business_id", F.explode(words("text")).alias("word"))
         .groupBy("business_id", "word")
         .agg(F.count("*").alias("n_uses"))

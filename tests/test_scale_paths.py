@@ -161,7 +161,8 @@ def test_words_are_counted_for_few_businesses_per_task(spark, monkeypatch):
     number = F.col("id")
     business = F.when(number % 2 == 0, 0).otherwise(number % 10)
     columns = {"review_id": number, "business_id": business, "text": F.lit("tea")}
-    reviews = spark.range(1000, numPartitions=8).withColumns(columns).to(EXTRACTS["raw_review"])
+    reviews = spark.range(1000, numPartitions=20).withColumns(columns).to(EXTRACTS["raw_review"])
     found = texts.top_terms(reviews, 5).select("business_id", "n_uses")
     assert rows_of(found) == [("0", 500), *((name, 100) for name in "13579")]
     assert re.search(r"(?s)Generate.*rangepartitioning\(business_id[^,]*, review_id", plans[0])
+    assert re.search(r"rangepartitioning\(.*, 20\)", plans[0])
